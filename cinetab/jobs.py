@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from cinetab.functions import text
 from cinetab.operators import relational as rel
 from cinetab.operators.validation import judge_any_lines, require_valid
-from cinetab.plans import catalogue, exports, ingest, profiles, quality
-from cinetab.sources import read_catalogue, read_dump_lines, read_table, read_table_in_file_order
+from cinetab.plans import approx, catalogue, drop_reports, exports, ingest, network, prediction, profiles, quality
+from cinetab.session import new_work_dir
+from cinetab.sources import (
+    dump_stream_path,
+    read_catalogue,
+    read_dump_lines,
+    read_dump_stream,
+    read_table,
+    read_table_in_file_order,
+)
+from cinetab.streaming import dump_stream
 from cinetab.sources.dump import drop_literal
 
 
@@ -229,6 +238,65 @@ def export_title_basics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.title_basics_lines(_titles(spark, data_dir))
 
 
+def run_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the first drop, then the four reports, written to a
+    fresh folder under the checkpoint root; returns (report, rows, path)."""
+    return drop_reports.run_all_tasks(read_dump_lines(spark, data_dir), new_work_dir(spark, "drop-reports"))
+
+
+# Networks, sketches and models ------------------------------------------------------------
+
+
+def crew_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.crew_collaboration_components(_crew(spark, data_dir))
+
+
+def separation_from_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.separation_from_person(_people(spark, data_dir))
+
+
+def approx_runtime_quantiles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_runtime_quantiles_per_genre(_titles(spark, data_dir))
+
+
+def approx_people_per_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_people_per_start_year(_people(spark, data_dir), _titles(spark, data_dir))
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prediction.rating_prediction(_titles(spark, data_dir), _ratings(spark, data_dir))
+
+
+# Streaming -----------------------------------------------------------------------------------
+
+
+def stream_ingest_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the dump lines into typed tables and a quarantine under a
+    fresh folder; returns the per-(file, drop) counts once all available
+    lines are processed."""
+    work = new_work_dir(spark, "stream-ingest")
+    lines = read_dump_stream(spark, dump_stream_path(data_dir))
+    dump_stream.start_ingest(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return dump_stream.ingest_counts(spark, f"{work}/out")
+
+
+def stream_merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert streamed rating lines into the ratings table; returns the
+    table once all available lines are processed."""
+    work = new_work_dir(spark, "stream-ratings")
+    lines = read_dump_stream(spark, dump_stream_path(data_dir))
+    for query in dump_stream.start_rating_upsert(lines, f"{work}/out", f"{work}/checkpoint"):
+        query.awaitTermination()
+    return dump_stream.current_ratings(_ratings(spark, data_dir), f"{work}/out")
+
+
+def stream_genre_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-genres")
+    lines = read_dump_stream(spark, dump_stream_path(data_dir))
+    dump_stream.start_genre_runtime_stats(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return dump_stream.genre_runtime_stats_result(spark, f"{work}/out")
+
+
 # Single operators over whole tables ----------------------------------------------------------
 
 

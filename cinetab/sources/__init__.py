@@ -10,6 +10,7 @@ from cinetab.sources.catalogue import (
 from cinetab.sources.dump import (
     FIRST_DROP,
     drop_literal,
+    dump_stream_path,
     lines_of_drop,
     lines_of_file,
     read_dump_lines,
@@ -21,6 +22,7 @@ __all__ = [
     "Catalogue",
     "FIRST_DROP",
     "drop_literal",
+    "dump_stream_path",
     "lines_of_drop",
     "lines_of_file",
     "read_catalogue",

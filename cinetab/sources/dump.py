@@ -30,6 +30,15 @@ def read_dump_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(DUMP_LINES).parquet(table_path(base_dir, "dump_lines"))
 
 
+def dump_stream_path(base_dir: str) -> str:
+    """A stream source path for the ``dump_lines`` table under ``base_dir``.
+
+    The glob matches the table whether it is a single file or a folder of
+    part files (the usual layout at scale, read file by file).
+    """
+    return table_path(base_dir, "dump_lines")[:-1] + "[t]"
+
+
 def read_dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Dump lines as a stream from Parquet files landing under ``path``.
 
