@@ -6,19 +6,30 @@ links, not k^2 edges, so a title credited to thousands of people or a key
 named in a tenth of all lists costs one link per member.
 
 Each round is a few joins and hash aggregations with partial aggregation
-(a hot group is reduced map-side). Rounds end with a reliable checkpoint in
-the session's checkpoint folder, which cuts the lineage so a lost executor
-only recomputes the last round.
+(a hot group is reduced map-side). The state of every round is persisted,
+then written as a reliable checkpoint in the session's checkpoint folder
+(from the persisted copy, so the round is computed once); that cuts the
+lineage, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetab.session import checkpoint_root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved as a reliable checkpoint."""
+    checkpoint_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
 def connected_components(links: DataFrame, member: str, group: str, *, max_rounds: int = 100) -> DataFrame:
     """(member, component): each member's component under "shares a group".
 
@@ -27,27 +38,25 @@ def connected_components(links: DataFrame, member: str, group: str, *, max_round
     of its members and gives every member the smallest label of its groups,
     then jumps each label to its own label (``L(L(x))``), which halves long
     chains. A member's label never increases and always names a member of
-    the same component, so the loop ends when no label changes.
+    the same component, so the loop ends when no label changes; the round's
+    table carries a changed flag, so the check is a scan of one column.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    links = links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
+    links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
+    labels = cut_lineage(links.select("m").distinct().withColumn("label", F.col("m")))
     for _ in range(max_rounds):
         group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
         member_min = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("nl"))
         stepped = labels.join(member_min, "m", "left").select(
-            "m", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "m", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         jump = stepped.select(F.col("m").alias("label"), F.col("label").alias("jl"))
         jumped = stepped.join(jump, "label", "left").select(
-            "m", F.least("label", F.coalesce("jl", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "m").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            "m", F.least("label", F.coalesce("jl", "label")).alias("label"), "old"
+        )
+        flagged = jumped.select("m", "label", (F.col("label") != F.col("old")).alias("changed"))
+        new_labels = cut_lineage(flagged)
+        labels = new_labels.select("m", "label")
+        if new_labels.where("changed").isEmpty():
             return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
@@ -64,25 +73,25 @@ def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame, *
     members (a one-column DataFrame), which are at distance 0.
 
     Breadth-first by frontier: each round expands only the members reached
-    in the previous round, visits each group once, and keeps only members
-    not reached before.
+    in the previous round (their groups, then those groups' members) and
+    keeps the members not reached before. A group is expanded at most twice
+    (when first met, and once more from the members it brought in, which
+    adds nothing), so no table of visited groups has to be kept. Each
+    distance is its own saved table, so a round saves only its frontier.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    links = links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint()
-    reached = start.select(F.col(start.columns[0]).alias("m")).distinct().withColumn("distance", F.lit(0)).checkpoint()
-    seen_groups = spark.createDataFrame([], "g string")
-    frontier = reached.select("m")
+    links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
+    frontier = cut_lineage(start.select(F.col(start.columns[0]).alias("m")).distinct())
+    layers = [frontier.withColumn("distance", F.lit(0))]
+    reached = frontier
     for d in range(1, max_rounds + 1):
-        new_groups = (
-            links.join(frontier, "m", "left_semi").select("g").distinct().join(seen_groups, "g", "left_anti")
-        ).checkpoint()
-        if new_groups.limit(1).count() == 0:
-            return reached.select(F.col("m").alias(member), "distance")
-        seen_groups = seen_groups.unionByName(new_groups).checkpoint()
-        new_members = (
-            links.join(new_groups, "g", "left_semi").select("m").distinct().join(reached.select("m"), "m", "left_anti")
-        )
-        frontier = new_members.checkpoint()
-        reached = reached.unionByName(frontier.withColumn("distance", F.lit(d))).checkpoint()
+        groups = links.join(frontier, "m", "left_semi").select("g").distinct()
+        new_members = links.join(groups, "g", "left_semi").select("m").distinct().join(reached, "m", "left_anti")
+        frontier = cut_lineage(new_members)
+        if frontier.isEmpty():
+            result = layers[0]
+            for layer in layers[1:]:
+                result = result.unionByName(layer)
+            return result.select(F.col("m").alias(member), "distance")
+        layers.append(frontier.withColumn("distance", F.lit(d)))
+        reached = reached.unionByName(frontier)
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
