@@ -126,14 +126,17 @@ def judge_file_lines(lines: DataFrame, file: str, *, keep: list[str] | None = No
     )
 
 
-def judge_any_lines(lines: DataFrame, *, file_col: str = "file") -> DataFrame:
+def judge_any_lines(lines: DataFrame, *, file_col: str = "file", keep_fields: bool = False) -> DataFrame:
     """Judge lines of mixed files by the rules of each line's own file.
 
-    Adds ``failure``; an unknown file name counts as a failure.
+    Adds ``failure`` (an unknown file name counts as a failure) and, with
+    ``keep_fields``, the split ``fields`` for typing valid lines later with
+    ``typed_columns``.
     """
     keep = list(lines.columns)
     split = _split_once(lines, keep)
-    return split.select(*keep, failure_code(FIELD_SPECS, F.col("_fields"), F.col(file_col)).alias("failure"))
+    fields = [F.col("_fields").alias("fields")] if keep_fields else []
+    return split.select(*keep, *fields, failure_code(FIELD_SPECS, F.col("_fields"), F.col(file_col)).alias("failure"))
 
 
 def with_reason(judged: DataFrame) -> DataFrame:

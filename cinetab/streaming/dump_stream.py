@@ -25,11 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinetab.operators.relational import explode_genres, filter_not_null, runtime_stats
-from cinetab.operators.validation import judge_any_lines
-from cinetab.plans.ingest import judge_drops, latest_updates, quarantined_rows, upsert, valid_rows
-from cinetab.schemas import FILE_OF_TABLE
-
-TABLES = tuple(FILE_OF_TABLE)
+from cinetab.operators.validation import field_index_of, judge_any_lines, reason_of, typed_columns
+from cinetab.plans.ingest import LINE_COLUMNS, judge_drops, latest_updates, quarantined_rows, upsert, valid_rows
+from cinetab.schemas import FIELD_SPECS, FILE_OF_TABLE
 
 
 def _batch_dir(root: str, name: str, batch_id: int) -> str:
@@ -48,29 +46,37 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Route one micro-batch: typed rows per table, invalid lines to the
-    quarantine, and per-(file, drop) counts. The batch is persisted once
-    and read by each of the six writes."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine, and per-(file, drop) counts. Lines are split and judged
+    once; the judged batch is persisted and each of the six writes reads it.
+    """
+    judged = judge_any_lines(batch, keep_fields=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for table in TABLES:
-            judged = judge_drops(batch, table)
-            valid_rows(judged, table).write.mode("overwrite").parquet(_batch_dir(out_dir, table, batch_id))
-        quarantine = None
-        for table in TABLES:
-            q = quarantined_rows(judge_drops(batch, table))
-            quarantine = q if quarantine is None else quarantine.unionByName(q)
-        quarantine.write.mode("overwrite").parquet(_batch_dir(out_dir, "quarantine", batch_id))
-        judged = judge_any_lines(batch)
         header = F.col("line_no") == 0
+        valid = ~header & F.col("failure").isNull()
+        for table, file in FILE_OF_TABLE.items():
+            rows = judged.where((F.col("file") == file) & valid).select(
+                *typed_columns(FIELD_SPECS[file], F.col("fields")), *LINE_COLUMNS
+            )
+            rows.write.mode("overwrite").parquet(_batch_dir(out_dir, table, batch_id))
+        quarantine = judged.where(~header & F.col("failure").isNotNull()).select(
+            "line_id",
+            "file",
+            "drop_time",
+            "line_no",
+            "line",
+            reason_of("failure").alias("reason"),
+            field_index_of("failure").alias("field_index"),
+        )
+        quarantine.write.mode("overwrite").parquet(_batch_dir(out_dir, "quarantine", batch_id))
         counts = judged.groupBy("file", "drop_time").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(header, 1)).alias("headers"),
-            F.count(F.when(~header & F.col("failure").isNull(), 1)).alias("valid"),
+            F.count(F.when(valid, 1)).alias("valid"),
             F.count(F.when(~header & F.col("failure").isNotNull(), 1)).alias("invalid"),
         )
         counts.write.mode("overwrite").parquet(_batch_dir(out_dir, "counts", batch_id))
     finally:
-        batch.unpersist()
+        judged.unpersist()
 
 
 def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
