@@ -358,24 +358,25 @@ GROUP BY genre
 
 
 def _recent_title_rows(titles: DataFrame, years: tuple[int, int]) -> DataFrame:
-    """(tconst, rows): how many title rows of each key start in the range.
-
-    Pre-aggregating makes the key unique, so the join with known-for
-    elements emits at most one row per element.
-    """
-    return filter_year_range(titles, *years).groupBy("tconst").agg(F.count(F.lit(1)).alias("rows"))
+    """(tconst): one row per title row starting in the range."""
+    return filter_year_range(titles, *years).select("tconst")
 
 
 def count_per_person(
     titles: DataFrame, people: DataFrame, *, years: tuple[int, int] = RECENT_YEARS
 ) -> DataFrame:
     """(nconst, name, title_count) before any threshold: matches of known-for
-    elements against title rows in the range, summed per (nconst, name)."""
+    elements against title rows in the range, summed per (nconst, name).
+
+    Both join inputs are plain shuffles of rows (no aggregate in between),
+    so adaptive execution can split the partition of a title named in a
+    large share of all lists; each match is one joined row, counted after.
+    """
     named = filter_not_null(people, "primaryName", "knownForTitles")
     elements = explode_known_for(named, keep=["nconst", "primaryName"])
     matched = elements.join(_recent_title_rows(titles, years), "tconst")
     return matched.groupBy("nconst", "primaryName").agg(
-        F.sum("rows").cast("int").alias("title_count")
+        F.count(F.lit(1)).cast("int").alias("title_count")
     ).select("nconst", F.col("primaryName").alias("name"), "title_count")
 
 
@@ -423,16 +424,22 @@ def count_known_for_matches(
     """Per person row: known-for elements that are recent title keys.
 
     Every row is kept (0 for null, empty or unmatched lists) and judged
-    alone. A row identity taken at the scan keeps repeated rows apart; the
-    key set is distinct, so the left join never multiplies elements.
+    alone; a row identity taken at the scan keeps repeated rows apart.
+    Elements are joined with the raw title rows in range (both inputs plain
+    shuffles, so a hot title's partition can be split), a repeated title row
+    is folded back per element position, and the flags are summed per row.
+    Both aggregations run on the rows' own partitioning (one shuffle).
     """
     rows = people.select(
         F.monotonically_increasing_id().alias("_row"), "nconst", "primaryName", "knownForTitles"
     )
-    elements = rows.select("_row", "nconst", "primaryName", F.explode_outer("knownForTitles").alias("tconst"))
-    keys = recent_title_keys(titles, years=years).withColumn("_hit", F.lit(1))
-    matched = elements.join(keys, "tconst", "left")
-    return matched.groupBy("_row", "nconst", "primaryName").agg(
+    elements = rows.select(
+        "_row", "nconst", "primaryName", F.posexplode_outer("knownForTitles").alias("_pos", "tconst")
+    )
+    hits = _recent_title_rows(titles, years).withColumn("_hit", F.lit(1))
+    matched = elements.join(hits, "tconst", "left").repartition("_row")
+    per_element = matched.groupBy("_row", "nconst", "primaryName", "_pos").agg(F.max("_hit").alias("_hit"))
+    return per_element.groupBy("_row", "nconst", "primaryName").agg(
         F.count("_hit").cast("int").alias("match_count")
     ).select("nconst", "primaryName", "match_count")
 

@@ -148,12 +148,16 @@ GROUP BY profession
 def people_known_for_by_decade(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Per (person, decade): distinct known-for titles released that decade.
 
-    A key whose title rows disagree on the year counts in each decade.
+    A key whose title rows disagree on the year counts in each decade. Raw
+    elements are joined with raw title rows (both plain shuffles, so a hot
+    title's partition can be split) and repeats are folded afterwards, keyed
+    by (person, decade, title).
     """
+    elements = people.select("nconst", F.explode("knownForTitles").alias("tconst"))
     decades = titles.where(F.col("startYear").isNotNull()).select(
         "tconst", decade_start("startYear").alias("decade")
-    ).distinct()
-    linked = known_for_links(people).join(decades, "tconst")
+    )
+    linked = elements.join(decades, "tconst").select("nconst", "decade", "tconst").distinct()
     return linked.groupBy("nconst", "decade").agg(F.count(F.lit(1)).alias("titles"))
 
 

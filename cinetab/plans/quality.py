@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetab.operators.relational import crew_credits, filter_title_type
-from cinetab.plans.profiles import known_for_links
 
 
 def repeated_keys_of(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """(table_name, key_value, rows, distinct_rows) for keys on 2+ rows.
 
-    Rows are hash-partitioned by key once; grouping by every column and then
-    by the key both reuse that partitioning, so the table is shuffled a
-    single time. Grouping treats nulls as equal, NaN as equal to NaN, and
-    compares lists element by element.
+    Two aggregations: by every column (exact repeats collapse map-side and a
+    key with many different rows is spread over tasks by the hash of whole
+    rows), then by key with partial counts, so even a key holding a large
+    share of the table never lands whole in one task. Grouping treats nulls
+    as equal, NaN as equal to NaN, and compares lists element by element.
     """
-    by_key = df.repartition(key)
-    per_row = by_key.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     counted = per_row.groupBy(key).agg(
         F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -57,10 +56,10 @@ FROM (SELECT *, count(*) AS n FROM name_basics GROUP BY ALL) GROUP BY nconst HAV
 
 def dangling_known_for_titles(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Distinct (nconst, tconst) known-for references to keys with no title
-    row. Anti-joined against distinct title keys, so each link is tested
-    once."""
-    keys = titles.select("tconst").distinct()
-    return known_for_links(people).join(keys, "tconst", "left_anti").select("nconst", "tconst")
+    row. The anti-join takes raw rows on both sides (it never multiplies),
+    so a hot title's partition can be split; pairs are made distinct after."""
+    elements = people.select("nconst", F.explode("knownForTitles").alias("tconst"))
+    return elements.join(titles.select("tconst"), "tconst", "left_anti").select("nconst", "tconst").distinct()
 
 
 DANGLING_KNOWN_FOR_TITLES_SQL = """
@@ -72,12 +71,13 @@ WHERE NOT EXISTS (SELECT 1 FROM title_basics t WHERE t.tconst = k.tconst)
 
 def dangling_crew_people(crew: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct (tconst, nconst, role) crew credits naming nobody in the
-    people table; role is 'director' or 'writer'."""
+    people table; role is 'director' or 'writer'. The anti-join runs on raw
+    credits and raw people keys, so a prolific person's partition can be
+    split; credits are made distinct after."""
     credits = crew_credits(crew).select(
         "tconst", "nconst", F.when(F.col("directed") == 1, "director").otherwise("writer").alias("role")
-    ).distinct()
-    keys = people.select("nconst").distinct()
-    return credits.join(keys, "nconst", "left_anti").select("tconst", "nconst", "role")
+    )
+    return credits.join(people.select("nconst"), "nconst", "left_anti").select("tconst", "nconst", "role").distinct()
 
 
 DANGLING_CREW_PEOPLE_SQL = """

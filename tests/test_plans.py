@@ -43,7 +43,8 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The final adaptive plan, after running the DataFrame itself."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -86,3 +87,42 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         a = spark_rows(build(cat.titles, cat.ratings, cat.people))
         b = spark_rows(build(spread_titles, cat.ratings.coalesce(1), spread_people))
         assert_same_multiset(a, b)
+
+
+def test_hot_key_join_is_split_and_exact(spark):
+    """One title is named by a third of all person rows (names made up for
+    the test); with broadcasting off, the join's hot partition is split
+    across tasks and the counts stay exact."""
+    from cinetab.schemas import NAME_BASICS, TITLE_BASICS
+
+    people_rows = []
+    for i in range(6000):
+        titles = ["tthot", f"tt{i}"] if i % 3 == 0 else [f"tt{i}", f"tt{i + 1}"]
+        people_rows.append((f"nm{i}", f"Person {i % 500}", None, None, None, titles))
+    title_rows = [(f"tt{i}", "movie", f"T{i}", None, 0, 2015, None, 90, ["Drama"]) for i in range(6001)]
+    title_rows.append(("tthot", "movie", "Hot", None, 0, 2012, None, 90, ["Drama"]))
+    people = spark.createDataFrame(people_rows, NAME_BASICS)
+    titles = spark.createDataFrame(title_rows, TITLE_BASICS)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2048",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = catalogue.count_per_person(titles, people.repartition(8))
+        got = {n: c for n, _, c in spark_rows(df)}
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan, plan
+    assert len(got) == 6000 and all(c == 2 for c in got.values())
