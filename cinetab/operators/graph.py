@@ -78,13 +78,16 @@ def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame, *
     (when first met, and once more from the members it brought in, which
     adds nothing), so no table of visited groups has to be kept. Each
     distance is its own saved table, so a round saves only its frontier.
+    The round's groups are saved too: the join of all links with them is
+    keyed by group (where a hot group sits), and a saved input keeps that
+    join eligible for adaptive skew splitting.
     """
     links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
     frontier = cut_lineage(start.select(F.col(start.columns[0]).alias("m")).distinct())
     layers = [frontier.withColumn("distance", F.lit(0))]
     reached = frontier
     for d in range(1, max_rounds + 1):
-        groups = links.join(frontier, "m", "left_semi").select("g").distinct()
+        groups = cut_lineage(links.join(frontier, "m", "left_semi").select("g").distinct())
         new_members = links.join(groups, "g", "left_semi").select("m").distinct().join(reached, "m", "left_anti")
         frontier = cut_lineage(new_members)
         if frontier.isEmpty():
