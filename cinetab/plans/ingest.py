@@ -56,6 +56,23 @@ def load_drop_strict(dump: DataFrame, table: str, drop: dt.datetime | str | None
     return load_strict(lines_of_drop(dump, file, drop), file)
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with ``df`` in one Spark job.
+
+    Files become visible only when the job commits; a job that fails (an
+    invalid line in a strict load, a lost driver) leaves no committed
+    table, and a rerun replaces whatever a stopped run left, so exactly one
+    complete table remains. ``df`` must not read from ``path`` itself.
+    """
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_drop_strict(dump: DataFrame, table: str, path: str, drop: dt.datetime | str | None = None) -> None:
+    """Strictly load one table's file of a drop and write the typed table;
+    any invalid line fails the job before anything is committed."""
+    write_table(load_drop_strict(dump, table, drop), path)
+
+
 def judge_drops(dump: DataFrame, table: str) -> DataFrame:
     """Non-header lines of one table's file across all drops, judged and
     parsed; ``failure`` is null for valid lines."""

@@ -291,3 +291,18 @@ def test_write_quarantined_splits_outcomes(spark, sf001, scratch):
     assert set(bad.columns) >= {"reason", "field_index", "line"}
     ingest.write_quarantined(dump, "title_ratings", table, quarantine)
     assert spark.read.parquet(table).count() == valid
+
+
+def test_strict_write_commits_only_valid_drops(spark, sf001, scratch):
+    dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
+    out = os.path.join(scratch, "ratings")
+    later = dt.datetime(2026, 12, 2, 4, tzinfo=UTC)
+    with pytest.raises(Exception, match="invalid"):
+        ingest.write_drop_strict(dump, "title_ratings", out, later)
+    assert not os.path.exists(os.path.join(out, "_SUCCESS"))
+    ingest.write_drop_strict(dump, "title_ratings", out)
+    ingest.write_drop_strict(dump, "title_ratings", out)
+    written = spark.read.parquet(out)
+    expected = ingest.load_drop_strict(dump, "title_ratings")
+    assert_same_multiset(spark_rows(written), spark_rows(expected))
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
