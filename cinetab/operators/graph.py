@@ -36,10 +36,12 @@ def connected_components(links: DataFrame, member: str, group: str, *, max_round
     ``component`` is the smallest member of the component. Labels start as
     the members themselves; each round takes, per group, the smallest label
     of its members and gives every member the smallest label of its groups,
-    then jumps each label to its own label (``L(L(x))``), which halves long
-    chains. A member's label never increases and always names a member of
-    the same component, so the loop ends when no label changes; the round's
-    table carries a changed flag, so the check is a scan of one column.
+    then jumps each new label to the label that member had at the start of
+    the round (``L(L'(x))``, read from the saved table, so the round is not
+    computed twice), which shortens long chains. A member's label never
+    increases and always names a member of the same component, so the loop
+    ends when no label changes; the round's table carries a changed flag,
+    so the check is a scan of one column.
     """
     links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
     labels = cut_lineage(links.select("m").distinct().withColumn("label", F.col("m")))
@@ -49,7 +51,7 @@ def connected_components(links: DataFrame, member: str, group: str, *, max_round
         stepped = labels.join(member_min, "m", "left").select(
             "m", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        jump = stepped.select(F.col("m").alias("label"), F.col("label").alias("jl"))
+        jump = labels.select(F.col("m").alias("label"), F.col("label").alias("jl"))
         jumped = stepped.join(jump, "label", "left").select(
             "m", F.least("label", F.coalesce("jl", "label")).alias("label"), "old"
         )
