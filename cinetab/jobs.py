@@ -313,51 +313,119 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.filter_not_null(_titles(spark, data_dir), "runtimeMinutes", "genres")
 
 
+FILTER_NOT_NULL_SQL = """
+SELECT * FROM title_basics WHERE runtimeMinutes IS NOT NULL AND genres IS NOT NULL
+"""
+
+
 def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.filter_year_range(_titles(spark, data_dir), *catalogue.POPULAR_YEARS)
 
 
+FILTER_YEAR_RANGE_SQL = """
+SELECT * FROM title_basics WHERE startYear BETWEEN 1990 AND 2018
+"""
+
+
 def filter_title_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.filter_title_type(_titles(spark, data_dir), "movie")
 
 
+FILTER_TITLE_TYPE_SQL = """
+SELECT * FROM title_basics WHERE titleType = 'movie'
+"""
+
+
 def filter_rating_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.filter_rating_votes(
         _ratings(spark, data_dir), catalogue.POPULAR_MIN_RATING, catalogue.POPULAR_MIN_VOTES
     )
 
 
+FILTER_RATING_VOTES_SQL = """
+SELECT * FROM title_ratings
+WHERE averageRating >= CAST(7.5 AS FLOAT) AND NOT isnan(averageRating) AND numVotes >= 500000
+"""
+
+
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = _titles(spark, data_dir)
     return titles.select("tconst", F.col("primaryTitle").alias("title"), "startYear")
 
 
+PROJECT_COLUMNS_SQL = """
+SELECT tconst, primaryTitle AS title, startYear FROM title_basics
+"""
+
+
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.explode_genres(_titles(spark, data_dir))
 
 
+EXPLODE_GENRES_SQL = """
+SELECT tconst, unnest(genres) AS genre FROM title_basics WHERE genres IS NOT NULL
+"""
+
+
 def explode_known_for(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.explode_known_for(_people(spark, data_dir))
 
 
+EXPLODE_KNOWN_FOR_SQL = """
+SELECT nconst, unnest(knownForTitles) AS tconst FROM name_basics WHERE knownForTitles IS NOT NULL
+"""
+
+
 def join_on_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.join_on_title(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
+JOIN_ON_TITLE_SQL = """
+SELECT b.*, r.averageRating, r.numVotes FROM title_basics b JOIN title_ratings r ON b.tconst = r.tconst
+"""
+
+
 def count_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.count_per_person(_titles(spark, data_dir), _people(spark, data_dir))
 
 
+COUNT_PER_PERSON_SQL = """
+SELECT p.nconst, p.primaryName AS name, CAST(count(*) AS INTEGER) AS title_count
+FROM (SELECT nconst, primaryName, unnest(knownForTitles) AS tconst FROM name_basics
+      WHERE primaryName IS NOT NULL AND knownForTitles IS NOT NULL) p
+JOIN title_basics b ON p.tconst = b.tconst
+WHERE b.startYear BETWEEN 2010 AND 2021
+GROUP BY p.nconst, p.primaryName
+"""
+
+
 def filter_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = catalogue.count_per_person(_titles(spark, data_dir), _people(spark, data_dir))
     return rel.filter_min_count(counts, catalogue.RECENT_MIN_TITLES)
 
 
+FILTER_MIN_COUNT_SQL = """
+SELECT p.nconst, p.primaryName AS name, CAST(count(*) AS INTEGER) AS title_count
+FROM (SELECT nconst, primaryName, unnest(knownForTitles) AS tconst FROM name_basics
+      WHERE primaryName IS NOT NULL AND knownForTitles IS NOT NULL) p
+JOIN title_basics b ON p.tconst = b.tconst
+WHERE b.startYear BETWEEN 2010 AND 2021
+GROUP BY p.nconst, p.primaryName HAVING count(*) >= 2
+"""
+
+
 def grouped_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = rel.filter_not_null(_titles(spark, data_dir), "runtimeMinutes")
     return rel.grouped_runtime_stats(titles, ["titleType"], with_count=True)
 
 
+GROUPED_RUNTIME_STATS_SQL = """
+SELECT titleType, CAST(avg(runtimeMinutes) AS FLOAT) AS avg_runtime, min(runtimeMinutes) AS min_runtime,
+       max(runtimeMinutes) AS max_runtime, count(*) AS contributions
+FROM title_basics WHERE runtimeMinutes IS NOT NULL GROUP BY titleType
+"""
+
+
 def best_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest-rated title per genre over every rated title row."""
     rated = rel.join_on_title(
@@ -368,6 +436,15 @@ def best_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.best_per_group(entries, ["genre"], rel.rating_rank_order()).select("genre", "title", "averageRating")
 
 
+BEST_PER_GROUP_SQL = """
+SELECT genre, title, averageRating
+FROM (SELECT unnest(b.genres) AS genre, b.primaryTitle AS title, r.averageRating
+      FROM title_basics b JOIN title_ratings r ON b.tconst = r.tconst
+      WHERE b.primaryTitle IS NOT NULL AND b.genres IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY isnan(averageRating), averageRating DESC, title) = 1
+"""
+
+
 def sort_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated 1900-1999 movie entry as (decade, genre, title), sorted."""
     titles = rel.filter_not_null(
@@ -382,6 +459,15 @@ def sort_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.orderBy("decade", "genre", "title")
 
 
+SORT_DECADE_GENRE_SQL = """
+SELECT CAST(startYear // 10 % 10 AS INTEGER) AS decade, unnest(genres) AS genre, primaryTitle AS title
+FROM title_basics
+WHERE titleType = 'movie' AND startYear BETWEEN 1900 AND 1999 AND primaryTitle IS NOT NULL AND genres IS NOT NULL
+  AND tconst IN (SELECT tconst FROM title_ratings)
+ORDER BY decade, genre, title
+"""
+
+
 def decode_null_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_dump_lines(spark, data_dir)
     return lines.select("line_id", F.transform(text.split_fields("line"), text.decode_null_marker).alias("fields"))
@@ -408,3 +494,9 @@ def cast_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def decade_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = _titles(spark, data_dir)
     return titles.select("tconst", "startYear", text.decade_digit("startYear").alias("decade"))
+
+
+DECADE_BUCKET_SQL = """
+SELECT tconst, startYear, CAST(((startYear // 10) % 10 + 10) % 10 AS INTEGER) AS decade FROM title_basics
+"""
+

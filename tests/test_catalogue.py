@@ -234,3 +234,27 @@ def test_last_rating_variant_uses_one_rating_per_title(spark, sf001):
                 best[k] = cand
     expected = [(d, g, best[(d, g)][2]) for (d, g) in sorted(best, key=lambda k: (k[0], k[1].encode("utf-8")))]
     assert rows(jobs.best_title_by_decade_genre_last_rating(spark, sf001)) == expected
+
+
+OPERATOR_JOBS = [
+    "filter_not_null",
+    "filter_year_range",
+    "filter_title_type",
+    "filter_rating_votes",
+    "project_columns",
+    "explode_genres",
+    "explode_known_for",
+    "join_on_title",
+    "count_per_person",
+    "filter_min_count",
+    "grouped_runtime_stats",
+    "best_per_group",
+    "sort_decade_genre",
+    "decade_bucket",
+]
+
+
+@pytest.mark.parametrize("name", OPERATOR_JOBS)
+def test_operator_jobs_match_duckdb(spark, sf001, name):
+    expected = duck_rows(duck(sf001), getattr(jobs, f"{name.upper()}_SQL"))
+    assert_same_multiset(rows(getattr(jobs, name)(spark, sf001)), expected)
