@@ -169,8 +169,10 @@ def late_dump_lines(dump: DataFrame) -> DataFrame:
     A line's lag is the number of later drops whose first arrival (smallest
     line_id, any file) precedes it. The first arrivals are one aggregate row
     per drop; each drop gets the sorted list of first arrivals of the drops
-    after it, and a line's lag is how many of those are below its line_id -
-    an equi-join on drop_time, never a comparison of every pair of lines.
+    after it (a window over that aggregate, which holds one row per drop, so
+    its size follows the calendar, not the data), and a line's lag is how
+    many of those are below its line_id - an equi-join on drop_time, never
+    a comparison of every pair of lines.
     """
     firsts = dump.groupBy("drop_time").agg(F.min("line_id").alias("first_id"))
     later = Window.orderBy(F.col("drop_time").desc()).rowsBetween(Window.unboundedPreceding, -1)
