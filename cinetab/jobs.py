@@ -88,6 +88,10 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.genre_rating_summary(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
+def genre_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.genre_trend_by_year(_titles(spark, data_dir), _ratings(spark, data_dir))
+
+
 def people_with_recent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.people_with_recent_titles(_titles(spark, data_dir), _people(spark, data_dir))
 

@@ -354,6 +354,45 @@ GROUP BY genre
 """
 
 
+def genre_trend_by_year(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per (genre, startYear): rated titles, their mean rating and votes.
+
+    Entries pair every title row with genres and a start year with every
+    rating row of its key, once per genre element; NaN ratings count toward
+    votes only. Aggregated per (genre, year, title) first, then per
+    (genre, year), so distinct titles need no row expansion.
+    """
+    pairs = join_on_title(
+        titles.where(F.col("genres").isNotNull() & F.col("startYear").isNotNull()).select(
+            "tconst", "startYear", "genres"
+        ),
+        ratings.select("tconst", "averageRating", "numVotes"),
+    )
+    entries = pairs.select(F.explode("genres").alias("genre"), "startYear", "tconst", "averageRating", "numVotes")
+    rating = F.when(~F.isnan("averageRating"), F.col("averageRating").cast("double"))
+    per_title = entries.groupBy("genre", "startYear", "tconst").agg(
+        F.sum(rating).alias("rating_sum"),
+        F.count(rating).alias("rating_n"),
+        F.sum(F.col("numVotes").cast("long")).alias("votes"),
+    )
+    return per_title.groupBy("genre", "startYear").agg(
+        F.count(F.lit(1)).alias("rated_titles"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_n")).alias("mean_rating"),
+        F.sum("votes").cast("long").alias("total_votes"),
+    )
+
+
+GENRE_TREND_BY_YEAR_SQL = """
+SELECT genre, startYear, count(DISTINCT tconst) AS rated_titles,
+       avg(CASE WHEN NOT isnan(rating) THEN CAST(rating AS DOUBLE) END) AS mean_rating,
+       CAST(sum(votes) AS BIGINT) AS total_votes
+FROM (SELECT unnest(b.genres) AS genre, b.startYear, b.tconst, r.averageRating AS rating,
+             CAST(r.numVotes AS BIGINT) AS votes
+      FROM title_basics b JOIN title_ratings r ON b.tconst = r.tconst
+      WHERE b.genres IS NOT NULL AND b.startYear IS NOT NULL)
+GROUP BY genre, startYear
+"""
+
 # People known for recent titles ------------------------------------------------------------
 
 

@@ -169,6 +169,7 @@ ORACLES = {
         catalogue.RATED_MOVIE_STATS_BY_DECADE_GENRE_SQL,
     ),
     "genre_rating_summary": (jobs.genre_rating_summary, catalogue.GENRE_RATING_SUMMARY_SQL),
+    "genre_trend_by_year": (jobs.genre_trend_by_year, catalogue.GENRE_TREND_BY_YEAR_SQL),
     "people_with_recent_titles": (jobs.people_with_recent_titles, catalogue.PEOPLE_WITH_RECENT_TITLES_SQL),
     "people_with_recent_titles_per_row": (
         jobs.people_with_recent_titles_per_row,
