@@ -306,3 +306,36 @@ def test_strict_write_commits_only_valid_drops(spark, sf001, scratch):
     expected = ingest.load_drop_strict(dump, "title_ratings")
     assert_same_multiset(spark_rows(written), spark_rows(expected))
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_run_all_tasks_writes_the_four_reports(spark, sf001, scratch):
+    from cinetab.plans import catalogue, drop_reports
+
+    dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
+    out = os.path.join(scratch, "drop")
+    summary = {r.report: (r.rows, r.path) for r in drop_reports.run_all_tasks(dump, out).collect()}
+    assert set(summary) == set(drop_reports.REPORTS)
+    titles = ingest.load_drop_strict(dump, "title_basics")
+    ratings = ingest.load_drop_strict(dump, "title_ratings")
+    people = ingest.load_drop_strict(dump, "name_basics")
+    expected = {
+        "genre_runtime_stats": catalogue.genre_runtime_stats(titles),
+        "popular_top_rated_titles": catalogue.popular_top_rated_titles(titles, ratings),
+        "best_title_by_decade_genre": catalogue.best_title_by_decade_genre(titles, ratings),
+        "people_with_recent_titles": catalogue.people_with_recent_titles(titles, people),
+    }
+    for name, df in expected.items():
+        rows, path = summary[name]
+        written = spark_rows(spark.read.parquet(path))
+        assert rows == len(written)
+        assert_same_multiset(written, spark_rows(df))
+
+
+def test_run_all_tasks_stops_on_a_bad_line(spark, sf001, scratch):
+    from cinetab.plans import drop_reports
+
+    dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
+    out = os.path.join(scratch, "drop")
+    with pytest.raises(Exception, match="invalid"):
+        drop_reports.run_all_tasks(dump, out, dt.datetime(2026, 12, 3, 4, tzinfo=UTC))
+    assert not os.path.exists(os.path.join(out, "reports"))
