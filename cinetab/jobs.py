@@ -16,6 +16,7 @@ from cinetab.operators.validation import judge_any_lines, require_valid
 from cinetab.plans import approx, catalogue, drop_reports, exports, ingest, network, prediction, profiles, quality
 from cinetab.session import new_work_dir
 from cinetab.sources import (
+    drop_literal,
     dump_stream_path,
     read_catalogue,
     read_dump_lines,
@@ -24,7 +25,6 @@ from cinetab.sources import (
     read_table_in_file_order,
 )
 from cinetab.streaming import dump_stream
-from cinetab.sources.dump import drop_literal
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
