@@ -118,6 +118,7 @@ def test_empty_tables_give_empty_results(spark):
 
 
 def test_lookup_rating_takes_last_row_in_file_order(spark, scratch):
+    # ratings made up for the test, written as one file in this row order
     path = f"{scratch}/title_ratings.parquet"
     spark.createDataFrame(
         [("e01", 3.0, 5), ("e02", 6.0, 5), ("e01", 9.5, 7), ("e01", 4.0, 9)], TITLE_RATINGS
@@ -137,6 +138,7 @@ def test_genre_pair_counts_union_of_rows(spark):
 
 
 def test_repeated_keys_counts_distinct_rows_with_nan(spark):
+    # keys and values made up for the test
     ratings = spark.createDataFrame(
         [("a", float("nan"), 1), ("a", float("nan"), 1), ("a", 2.0, 1), ("b", 1.0, 1)], TITLE_RATINGS
     )

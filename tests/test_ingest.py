@@ -39,6 +39,7 @@ def lines_df(spark, file, lines):
 
 
 def test_scan_tsv_edge_lines(spark):
+    # lines made up for the test, including damaged ones
     lines = ["a\tb", "a\t\tb", "a\tb\t\t", "", "\t\t", '"q"\t \t\\N\r', "\ta"]
     got = sorted(spark_rows(ingest.scan_tsv(lines_df(spark, "x", lines))))
     assert got == [(i, jvm_split(line, "\t")) for i, line in enumerate(lines)]

@@ -81,6 +81,7 @@ def test_separation_matches_bfs(spark, sf001):
 
 
 def test_separation_source_without_list(spark):
+    # people made up for the test
     people = spark.createDataFrame(
         [("a", "A", None, None, None, None), ("b", "B", None, None, None, ["x"])], NAME_BASICS
     )

@@ -70,6 +70,7 @@ def test_restart_resumes_and_late_lines_lose(spark, scratch):
 
 
 def test_ingest_restart_counts_each_line_once(spark, scratch):
+    # dump lines made up for the test; one crew line is short a field
     d1 = dt.datetime(2026, 12, 1, 4, tzinfo=UTC)
     landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
     _land(spark, [(0, "title.crew.tsv", d1, 1, "tt1\tnm1\t\\N"), (1, "title.ratings.tsv", d1, 1, "tt1\t1\t1")], landing, "f1")
