@@ -110,17 +110,19 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001, odd_dir, which):
             assert ok, (g, q, v)
 
 
-def test_approx_people_per_year_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_approx_people_per_year_within_five_percent(spark, sf001, sf01, which):
+    data_dir = sf001 if which == "sf0.01" else sf01
     years = defaultdict(set)
-    for r in table(sf001, "title_basics"):
+    for r in table(data_dir, "title_basics"):
         if r["startYear"] is not None:
             years[r["tconst"]].add(r["startYear"])
     exact = defaultdict(set)
-    for r in table(sf001, "name_basics"):
+    for r in table(data_dir, "name_basics"):
         for e in r["knownForTitles"] or []:
             for y in years.get(e, ()):
                 exact[y].add(r["nconst"])
-    got = dict(spark_rows(jobs.approx_people_per_start_year(spark, sf001)))
+    got = dict(spark_rows(jobs.approx_people_per_start_year(spark, data_dir)))
     assert set(got) == set(exact)
     for y, people in exact.items():
         assert abs(got[y] - len(people)) <= 0.05 * len(people), (y, got[y], len(people))
