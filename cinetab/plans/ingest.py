@@ -253,3 +253,126 @@ def merge_title_drops(titles: DataFrame, dump: DataFrame) -> DataFrame:
     cols = field_names("title.basics.tsv")[1:]
     updates = latest_updates(load_quarantined(dump, "title_basics"), "tconst", cols)
     return upsert(titles.select("tconst", *cols), updates, "tconst")
+
+
+# DuckDB statements over the dump_lines table. The shared prefix splits each
+# line (``f``, 1-based fields) and judges it by its file's rules (``failure``:
+# null when valid, else the reason and the 1-based field index).
+_INT_FIELD = r"(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL)"
+_FLOAT_FIELD = r"regexp_full_match({f}, '[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)')"
+
+DUMP_JUDGE_SQL_PREFIX = (
+    r"""
+WITH s AS (
+  SELECT *, CASE WHEN line = '' THEN ['']
+                 WHEN regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS f
+  FROM dump_lines),
+j AS (
+  SELECT *, CASE file
+    WHEN 'title.ratings.tsv' THEN CASE
+      WHEN len(f) <> 3 THEN 'field_count'
+      WHEN f[1] = '\N' THEN 'null_required 1'
+      WHEN f[2] = '\N' THEN 'null_required 2'
+      WHEN NOT """
+    + _FLOAT_FIELD.format(f="f[2]")
+    + r""" THEN 'bad_number 2'
+      WHEN f[3] = '\N' THEN 'null_required 3'
+      WHEN NOT """
+    + _INT_FIELD.format(f="f[3]")
+    + r""" THEN 'bad_number 3'
+    END
+    WHEN 'title.basics.tsv' THEN CASE
+      WHEN len(f) <> 9 THEN 'field_count'
+      WHEN f[1] = '\N' THEN 'null_required 1'
+      WHEN f[5] = '\N' THEN 'null_required 5'
+      WHEN NOT """
+    + _INT_FIELD.format(f="f[5]")
+    + r""" THEN 'bad_number 5'
+      WHEN f[6] <> '\N' AND NOT """
+    + _INT_FIELD.format(f="f[6]")
+    + r""" THEN 'bad_number 6'
+      WHEN f[7] <> '\N' AND NOT """
+    + _INT_FIELD.format(f="f[7]")
+    + r""" THEN 'bad_number 7'
+      WHEN f[8] <> '\N' AND NOT """
+    + _INT_FIELD.format(f="f[8]")
+    + r""" THEN 'bad_number 8'
+    END
+    WHEN 'title.crew.tsv' THEN CASE
+      WHEN len(f) <> 3 THEN 'field_count'
+      WHEN f[1] = '\N' THEN 'null_required 1'
+    END
+    WHEN 'name.basics.tsv' THEN CASE
+      WHEN len(f) <> 6 THEN 'field_count'
+      WHEN f[1] = '\N' THEN 'null_required 1'
+      WHEN f[3] <> '\N' AND NOT """
+    + _INT_FIELD.format(f="f[3]")
+    + r""" THEN 'bad_number 3'
+      WHEN f[4] <> '\N' AND NOT """
+    + _INT_FIELD.format(f="f[4]")
+    + r""" THEN 'bad_number 4'
+    END
+    ELSE 'unknown_file'
+  END AS failure
+  FROM s)"""
+)
+
+SCAN_TSV_SQL = DUMP_JUDGE_SQL_PREFIX + """
+SELECT line_id, f AS fields FROM s
+"""
+
+INVALID_DUMP_LINES_SQL = DUMP_JUDGE_SQL_PREFIX + """
+SELECT line_id, file, drop_time, line_no, split_part(failure, ' ', 1) AS reason,
+       TRY_CAST(NULLIF(split_part(failure, ' ', 2), '') AS INTEGER) AS field_index
+FROM j WHERE failure IS NOT NULL
+"""
+
+DUMP_DROP_SUMMARY_SQL = DUMP_JUDGE_SQL_PREFIX + """
+SELECT file, drop_time, count(*) AS lines, count(*) FILTER (WHERE line_no = 0) AS headers,
+       count(*) FILTER (WHERE line_no <> 0 AND failure IS NULL) AS valid,
+       count(*) FILTER (WHERE line_no <> 0 AND failure IS NOT NULL) AS invalid,
+       count(DISTINCT line) AS distinct_lines
+FROM j GROUP BY file, drop_time
+"""
+
+LOAD_TITLE_RATINGS_QUARANTINED_SQL = DUMP_JUDGE_SQL_PREFIX + """
+SELECT f[1] AS tconst, CAST(f[2] AS FLOAT) AS averageRating, CAST(f[3] AS INTEGER) AS numVotes,
+       drop_time, line_no, line_id
+FROM j WHERE file = 'title.ratings.tsv' AND line_no <> 0 AND failure IS NULL
+"""
+
+LOAD_TITLE_BASICS_QUARANTINED_SQL = DUMP_JUDGE_SQL_PREFIX + r"""
+SELECT f[1] AS tconst, NULLIF(f[2], '\N') AS titleType, NULLIF(f[3], '\N') AS primaryTitle,
+       NULLIF(f[4], '\N') AS originalTitle, CAST(f[5] AS INTEGER) AS isAdult,
+       CAST(NULLIF(f[6], '\N') AS INTEGER) AS startYear, CAST(NULLIF(f[7], '\N') AS INTEGER) AS endYear,
+       CAST(NULLIF(f[8], '\N') AS INTEGER) AS runtimeMinutes,
+       CASE WHEN f[9] = '\N' THEN NULL
+            WHEN f[9] = '' THEN ['']
+            WHEN regexp_replace(f[9], ',+$', '') = '' THEN []::VARCHAR[]
+            ELSE string_split(regexp_replace(f[9], ',+$', ''), ',') END AS genres,
+       drop_time, line_no, line_id
+FROM j WHERE file = 'title.basics.tsv' AND line_no <> 0 AND failure IS NULL
+"""
+
+MERGE_RATING_DROPS_SQL = DUMP_JUDGE_SQL_PREFIX + """,
+u AS (
+  SELECT f[1] AS tconst, CAST(f[2] AS FLOAT) AS averageRating, CAST(f[3] AS INTEGER) AS numVotes, drop_time
+  FROM j WHERE file = 'title.ratings.tsv' AND line_no <> 0 AND failure IS NULL
+  QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY drop_time DESC, line_no DESC) = 1)
+SELECT tconst, averageRating, numVotes, CAST(NULL AS TIMESTAMPTZ) AS updated_at
+FROM title_ratings WHERE tconst NOT IN (SELECT tconst FROM u)
+UNION ALL
+SELECT tconst, averageRating, numVotes, drop_time FROM u
+"""
+
+NEW_TITLES_PER_DROP_SQL = DUMP_JUDGE_SQL_PREFIX + """,
+r AS (SELECT f[1] AS tconst, drop_time FROM j
+      WHERE file = 'title.basics.tsv' AND line_no <> 0 AND failure IS NULL),
+firsts AS (SELECT tconst, min(drop_time) AS d FROM r GROUP BY tconst),
+new AS (SELECT d, count(*) AS n FROM firsts
+        WHERE tconst NOT IN (SELECT tconst FROM title_basics) GROUP BY d)
+SELECT r.drop_time, coalesce(any_value(new.n), 0) AS new_titles, count(*) AS records
+FROM r LEFT JOIN new ON r.drop_time = new.d
+GROUP BY r.drop_time
+"""

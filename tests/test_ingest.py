@@ -340,3 +340,22 @@ def test_run_all_tasks_stops_on_a_bad_line(spark, sf001, scratch):
     with pytest.raises(Exception, match="invalid"):
         drop_reports.run_all_tasks(dump, out, dt.datetime(2026, 12, 3, 4, tzinfo=UTC))
     assert not os.path.exists(os.path.join(out, "reports"))
+
+
+INGEST_SQL = [
+    "scan_tsv",
+    "invalid_dump_lines",
+    "dump_drop_summary",
+    "load_title_ratings_quarantined",
+    "load_title_basics_quarantined",
+    "merge_rating_drops",
+    "new_titles_per_drop",
+]
+
+
+@pytest.mark.parametrize("name", INGEST_SQL)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_ingest_jobs_match_duckdb(spark, sf001, odd_dir, name, which):
+    data_dir = sf001 if which == "sf0.01" else odd_dir
+    expected = duck_rows(duck(data_dir), getattr(ingest, f"{name.upper()}_SQL"))
+    assert_same_multiset(spark_rows(getattr(jobs, name)(spark, data_dir)), expected)
