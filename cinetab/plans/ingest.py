@@ -376,3 +376,77 @@ SELECT r.drop_time, coalesce(any_value(new.n), 0) AS new_titles, count(*) AS rec
 FROM r LEFT JOIN new ON r.drop_time = new.d
 GROUP BY r.drop_time
 """
+
+_LIST_FIELD = (
+    r"CASE WHEN {f} = '\N' THEN NULL WHEN {f} = '' THEN [''] "
+    r"WHEN regexp_replace({f}, ',+$', '') = '' THEN []::VARCHAR[] "
+    r"ELSE string_split(regexp_replace({f}, ',+$', ''), ',') END"
+)
+_TEXT_FIELD = r"NULLIF({f}, '\N')"
+_INT_VALUE = r"CAST(NULLIF({f}, '\N') AS INTEGER)"
+
+_TITLE_BASICS_COLUMNS = ", ".join(
+    [
+        "f[1] AS tconst",
+        _TEXT_FIELD.format(f="f[2]") + " AS titleType",
+        _TEXT_FIELD.format(f="f[3]") + " AS primaryTitle",
+        _TEXT_FIELD.format(f="f[4]") + " AS originalTitle",
+        _INT_VALUE.format(f="f[5]") + " AS isAdult",
+        _INT_VALUE.format(f="f[6]") + " AS startYear",
+        _INT_VALUE.format(f="f[7]") + " AS endYear",
+        _INT_VALUE.format(f="f[8]") + " AS runtimeMinutes",
+        _LIST_FIELD.format(f="f[9]") + " AS genres",
+    ]
+)
+_TITLE_RATINGS_COLUMNS = "f[1] AS tconst, CAST(f[2] AS FLOAT) AS averageRating, CAST(f[3] AS INTEGER) AS numVotes"
+_TITLE_CREW_COLUMNS = ", ".join(
+    ["f[1] AS tconst", _LIST_FIELD.format(f="f[2]") + " AS directors", _LIST_FIELD.format(f="f[3]") + " AS writers"]
+)
+_NAME_BASICS_COLUMNS = ", ".join(
+    [
+        "f[1] AS nconst",
+        _TEXT_FIELD.format(f="f[2]") + " AS primaryName",
+        _INT_VALUE.format(f="f[3]") + " AS birthYear",
+        _INT_VALUE.format(f="f[4]") + " AS deathYear",
+        _LIST_FIELD.format(f="f[5]") + " AS primaryProfession",
+        _LIST_FIELD.format(f="f[6]") + " AS knownForTitles",
+    ]
+)
+_FIRST_DROP = "TIMESTAMPTZ '2026-12-01 04:00:00+00'"
+
+LOAD_TITLE_BASICS_SQL = DUMP_JUDGE_SQL_PREFIX + f"""
+SELECT {_TITLE_BASICS_COLUMNS} FROM j WHERE file = 'title.basics.tsv' AND drop_time = {_FIRST_DROP}
+"""
+
+LOAD_TITLE_RATINGS_SQL = DUMP_JUDGE_SQL_PREFIX + f"""
+SELECT {_TITLE_RATINGS_COLUMNS} FROM j WHERE file = 'title.ratings.tsv' AND drop_time = {_FIRST_DROP}
+"""
+
+LOAD_TITLE_CREW_SQL = DUMP_JUDGE_SQL_PREFIX + f"""
+SELECT {_TITLE_CREW_COLUMNS} FROM j WHERE file = 'title.crew.tsv' AND drop_time = {_FIRST_DROP}
+"""
+
+LOAD_NAME_BASICS_SQL = DUMP_JUDGE_SQL_PREFIX + f"""
+SELECT {_NAME_BASICS_COLUMNS} FROM j WHERE file = 'name.basics.tsv' AND drop_time = {_FIRST_DROP}
+"""
+
+LOAD_TITLE_CREW_QUARANTINED_SQL = DUMP_JUDGE_SQL_PREFIX + f"""
+SELECT {_TITLE_CREW_COLUMNS}, drop_time, line_no, line_id
+FROM j WHERE file = 'title.crew.tsv' AND line_no <> 0 AND failure IS NULL
+"""
+
+LOAD_NAME_BASICS_QUARANTINED_SQL = DUMP_JUDGE_SQL_PREFIX + f"""
+SELECT {_NAME_BASICS_COLUMNS}, drop_time, line_no, line_id
+FROM j WHERE file = 'name.basics.tsv' AND line_no <> 0 AND failure IS NULL
+"""
+
+MERGE_TITLE_DROPS_SQL = DUMP_JUDGE_SQL_PREFIX + f""",
+u AS (
+  SELECT {_TITLE_BASICS_COLUMNS}, drop_time AS updated_at
+  FROM j WHERE file = 'title.basics.tsv' AND line_no <> 0 AND failure IS NULL
+  QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY drop_time DESC, line_no DESC) = 1)
+SELECT *, CAST(NULL AS TIMESTAMPTZ) AS updated_at
+FROM title_basics WHERE tconst NOT IN (SELECT tconst FROM u)
+UNION ALL
+SELECT * FROM u
+"""

@@ -350,6 +350,13 @@ INGEST_SQL = [
     "load_title_basics_quarantined",
     "merge_rating_drops",
     "new_titles_per_drop",
+    "load_title_basics",
+    "load_title_ratings",
+    "load_title_crew",
+    "load_name_basics",
+    "load_title_crew_quarantined",
+    "load_name_basics_quarantined",
+    "merge_title_drops",
 ]
 
 
