@@ -64,9 +64,14 @@ def connected_components(links: DataFrame, member: str, group: str, *, max_round
 
 
 def component_sizes(components: DataFrame, member: str) -> DataFrame:
-    """Adds ``size``: members per component (one aggregation and a join on
-    the component key, whose per-key side is a single row)."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    """Adds ``size``: members per component.
+
+    One aggregation (partial counts, so a giant component costs one row per
+    task), saved, then joined back on the component key. Saving the sizes
+    keeps the join's inputs plain shuffles, so the giant component's
+    partition can be split by adaptive skew handling.
+    """
+    sizes = cut_lineage(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return components.join(sizes, "component").select(member, "component", "size")
 
 
