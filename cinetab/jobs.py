@@ -226,6 +226,10 @@ def new_titles_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.new_titles_per_drop(_titles(spark, data_dir), read_dump_lines(spark, data_dir))
 
 
+def rating_changes_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.rating_changes_per_drop(read_dump_lines(spark, data_dir))
+
+
 def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_rating_drops(_ratings(spark, data_dir), read_dump_lines(spark, data_dir))
 

@@ -219,6 +219,44 @@ def new_titles_per_drop(titles: DataFrame, dump: DataFrame) -> DataFrame:
     )
 
 
+def rating_changes_per_drop(dump: DataFrame) -> DataFrame:
+    """Per title and drop: the published rating and votes, the previous
+    drop's values for that title, and the change in votes.
+
+    Valid rating lines of every drop are reduced to one per (title, drop) -
+    the highest line number - so a title's history holds at most one entry
+    per drop however many lines repeat it; the history is then sorted by
+    drop time per title and read back with the previous entry, using array
+    functions (no window over an unbounded partition).
+    """
+    rows = load_quarantined(dump, "title_ratings")
+    per_drop = rows.groupBy("tconst", "drop_time").agg(
+        F.max_by(F.struct("averageRating", "numVotes"), "line_no").alias("v")
+    )
+    history = per_drop.groupBy("tconst").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    "drop_time",
+                    F.col("v.averageRating").alias("averageRating"),
+                    F.col("v.numVotes").alias("numVotes"),
+                )
+            )
+        ).alias("h")
+    )
+    steps = history.select("tconst", "h", F.posexplode("h").alias("i", "e"))
+    previous = F.get(F.col("h"), F.col("i") - 1)
+    return steps.select(
+        "tconst",
+        F.col("e.drop_time").alias("drop_time"),
+        F.col("e.averageRating").alias("averageRating"),
+        F.col("e.numVotes").alias("numVotes"),
+        previous["averageRating"].alias("previous_rating"),
+        previous["numVotes"].alias("previous_votes"),
+        (F.col("e.numVotes").cast("long") - previous["numVotes"].cast("long")).alias("vote_change"),
+    )
+
+
 # Upserts ------------------------------------------------------------------------
 
 
@@ -450,3 +488,14 @@ FROM title_basics WHERE tconst NOT IN (SELECT tconst FROM u)
 UNION ALL
 SELECT * FROM u
 """
+
+RATING_CHANGES_PER_DROP_SQL = DUMP_JUDGE_SQL_PREFIX + """,
+r AS (
+  SELECT f[1] AS tconst, CAST(f[2] AS FLOAT) AS averageRating, CAST(f[3] AS INTEGER) AS numVotes, drop_time
+  FROM j WHERE file = 'title.ratings.tsv' AND line_no <> 0 AND failure IS NULL
+  QUALIFY row_number() OVER (PARTITION BY f[1], drop_time ORDER BY line_no DESC) = 1)
+SELECT tconst, drop_time, averageRating, numVotes,
+       lag(averageRating) OVER w AS previous_rating, lag(numVotes) OVER w AS previous_votes,
+       CAST(numVotes AS BIGINT) - lag(numVotes) OVER w AS vote_change
+FROM r WINDOW w AS (PARTITION BY tconst ORDER BY drop_time)
+"""

@@ -350,6 +350,7 @@ INGEST_SQL = [
     "load_title_basics_quarantined",
     "merge_rating_drops",
     "new_titles_per_drop",
+    "rating_changes_per_drop",
     "load_title_basics",
     "load_title_ratings",
     "load_title_crew",
