@@ -259,6 +259,10 @@ def crew_collaboration_components(spark: SparkSession, data_dir: str) -> DataFra
     return network.crew_collaboration_components(_crew(spark, data_dir))
 
 
+def crew_components_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.crew_components_by_decade(_crew(spark, data_dir), _titles(spark, data_dir))
+
+
 def separation_from_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.separation_from_person(_people(spark, data_dir))
 

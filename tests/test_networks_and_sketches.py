@@ -141,3 +141,37 @@ def test_rating_prediction_scores_every_title(spark, sf001):
     got = spark_rows(out.select("tconst", "predicted_rating"))
     assert {k for k, _ in got} == keys and len(got) == len(keys)
     assert all(p is not None and not math.isnan(p) for _, p in got)
+
+
+def test_components_by_decade_match_union_find(spark, sf001):
+    decades = defaultdict(set)
+    for r in table(sf001, "title_basics"):
+        if r["startYear"] is not None:
+            decades[r["tconst"]].add(r["startYear"] // 10 * 10)
+    by_group = defaultdict(set)
+    for r in table(sf001, "title_crew"):
+        for d in decades.get(r["tconst"], ()):
+            for p in (r["directors"] or []) + (r["writers"] or []):
+                by_group[(d, r["tconst"])].add(p)
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for (d, _), people in by_group.items():
+        people = sorted(people)
+        for p in people:
+            find((d, p))
+        for p in people[1:]:
+            a, b = find((d, people[0])), find((d, p))
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for node in parent:
+        members[find(node)].append(node)
+    expected = {node: (min(ms)[1], len(ms)) for ms in members.values() for node in ms}
+    got = {(d, n): (c, s) for d, n, c, s in spark_rows(jobs.crew_components_by_decade(spark, sf001))}
+    assert got == expected
