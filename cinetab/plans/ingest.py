@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetab.functions.text import split_fields
@@ -29,7 +29,7 @@ from cinetab.operators.validation import (
     require_valid,
 )
 from cinetab.schemas import FIELD_SPECS, FILE_OF_TABLE
-from cinetab.sources.dump import lines_of_drop, lines_of_file
+from cinetab.sources.dump import lines_of_drop, lines_of_file, read_tsv_lines
 
 LINE_COLUMNS = ["drop_time", "line_no", "line_id"]
 
@@ -50,6 +50,12 @@ def load_strict(lines: DataFrame, file: str) -> DataFrame:
     return require_valid(judged, context=file).select(*field_names(file))
 
 
+def load_tsv_strict(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Strict load of headerless tab-separated text files at ``path`` (a
+    file, folder or glob) holding one table's lines, as published."""
+    return load_strict(read_tsv_lines(spark, path), FILE_OF_TABLE[table])
+
+
 def load_drop_strict(dump: DataFrame, table: str, drop: dt.datetime | str | None = None) -> DataFrame:
     """Strict load of one table's file from one drop (default: the first)."""
     file = FILE_OF_TABLE[table]

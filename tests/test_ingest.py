@@ -18,7 +18,6 @@ from line_rules import parse as py_parse
 from cinetab import jobs
 from cinetab.plans import exports, ingest
 from cinetab.schemas import DUMP_LINES, FILE_OF_TABLE
-from cinetab.sources import read_tsv_lines
 
 UTC = dt.timezone.utc
 
@@ -197,7 +196,7 @@ def test_tsv_files_round_trip(spark, sf001, scratch):
     ratings = spark.read.parquet(os.path.join(sf001, "title_ratings.parquet"))
     path = os.path.join(scratch, "ratings_tsv")
     exports.write_lines(exports.title_ratings_lines(ratings), path)
-    back = ingest.load_strict(read_tsv_lines(spark, path), "title.ratings.tsv")
+    back = ingest.load_tsv_strict(spark, path, "title_ratings")
     assert_same_multiset(spark_rows(back), spark_rows(ratings), digits=7)
 
 
