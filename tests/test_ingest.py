@@ -366,3 +366,31 @@ def test_ingest_jobs_match_duckdb(spark, sf001, odd_dir, name, which):
     data_dir = sf001 if which == "sf0.01" else odd_dir
     expected = duck_rows(duck(data_dir), getattr(ingest, f"{name.upper()}_SQL"))
     assert_same_multiset(spark_rows(getattr(jobs, name)(spark, data_dir)), expected)
+
+
+def test_tsv_files_keep_carriage_returns_and_blank_lines(spark, scratch):
+    # lines made up for the test, written as raw bytes
+    ok_path = os.path.join(scratch, "ok.tsv")
+    with open(ok_path, "wb") as fh:
+        fh.write(b"t1\t7.5\t10\t\nt2\tNaN\t+3\nt3\t8.0\t5\n")
+    rows = sorted(spark_rows(ingest.load_tsv_strict(spark, ok_path, "title_ratings")), key=lambda r: r[0])
+    assert [(r[0], r[2]) for r in rows] == [("t1", 10), ("t2", 3), ("t3", 5)]
+    assert math.isnan(rows[1][1])
+
+    crlf_path = os.path.join(scratch, "crlf.tsv")
+    with open(crlf_path, "wb") as fh:
+        fh.write(b"t1\t7.5\t10\r\n")
+    with pytest.raises(Exception, match="bad_number at field 3"):
+        ingest.load_tsv_strict(spark, crlf_path, "title_ratings").collect()
+
+    blank_path = os.path.join(scratch, "blank.tsv")
+    with open(blank_path, "wb") as fh:
+        fh.write(b"t1\t7.5\t10\n\nt2\t7.5\t10\n")
+    with pytest.raises(Exception, match="field_count"):
+        ingest.load_tsv_strict(spark, blank_path, "title_ratings").count()
+
+    names_path = os.path.join(scratch, "names.tsv")
+    with open(names_path, "wb") as fh:
+        fh.write('n1\t"Al" Léon\t\\N\t\\N\t\\N\tt1,t2\r\n'.encode("utf-8"))
+    (row,) = spark_rows(ingest.load_tsv_strict(spark, names_path, "name_basics"))
+    assert row == ("n1", '"Al" Léon', None, None, None, ["t1", "t2\r"])
