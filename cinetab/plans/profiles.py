@@ -174,16 +174,15 @@ GROUP BY k.nconst, d.decade
 def genre_pair_counts(titles: DataFrame) -> DataFrame:
     """Distinct titles carrying each unordered pair of different genres.
 
-    A title's genre set is the union of the lists on all its rows.
-    (title, genre) pairs are made distinct first - keyed by both, so even a
-    title repeated on a large share of rows is spread and reduced map-side -
-    and only then collected per title, so a collected set is bounded by the
-    genre vocabulary, not by the title's row count. Pairs are formed inside
-    each sorted set with array functions and counted with partial
+    A title's genre set is the union of the lists on all its rows, built
+    with a set aggregate: partial aggregation dedupes genres map-side, so a
+    title repeated on a large share of rows sends at most one set per task,
+    bounded by the genre vocabulary, not by its row count. Pairs are formed
+    inside each sorted set with array functions and counted with partial
     aggregation.
     """
-    title_genres = titles.select("tconst", F.explode("genres").alias("genre")).distinct()
-    sets = title_genres.groupBy("tconst").agg(F.array_sort(F.collect_list("genre")).alias("g"))
+    title_genres = titles.select("tconst", F.explode("genres").alias("genre"))
+    sets = title_genres.groupBy("tconst").agg(F.array_sort(F.collect_set("genre")).alias("g"))
     pairs = sets.select(
         F.explode(
             F.flatten(
