@@ -47,72 +47,88 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime mean, minimum and maximum per genre over all titles."""
     return catalogue.genre_runtime_stats(_titles(spark, data_dir))
 
 
 def genre_runtime_stats_by_title_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime mean, minimum, maximum and contributions per title type and genre."""
     return catalogue.genre_runtime_stats_by_title_type(_titles(spark, data_dir))
 
 
 def popular_top_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of 1990-2018 movies rated at least 7.5 from at least 500,000 votes."""
     return catalogue.popular_top_rated_titles(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
 def popular_top_rated_titles_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popular-titles report with each title row once, however many passing ratings."""
     return catalogue.popular_top_rated_titles_distinct_ids(
         _titles(spark, data_dir), _ratings(spark, data_dir)
     )
 
 
 def best_title_by_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-rated movie per decade digit and genre, 1900-1999, sorted."""
     return catalogue.best_title_by_decade_genre(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
 def best_title_by_decade_genre_last_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best movie per decade and genre, using each title's last rating row in file order."""
     return catalogue.best_title_by_decade_genre_last_rating(
         _titles(spark, data_dir), read_table_in_file_order(spark, data_dir, "title_ratings")
     )
 
 
 def lookup_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated title row with its key's last rating row in file order."""
     return catalogue.lookup_rating(
         _titles(spark, data_dir), read_table_in_file_order(spark, data_dir, "title_ratings")
     )
 
 
 def rated_movie_stats_by_decade_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean rating and votes of each best-movie candidate pool."""
     return catalogue.rated_movie_stats_by_decade_genre(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rated titles, plain and vote-weighted mean rating, total votes."""
     return catalogue.genre_rating_summary(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
 def genre_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and start year: rated titles, mean rating and total votes."""
     return catalogue.genre_trend_by_year(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
 def people_with_recent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named people known for at least two titles starting 2010-2021, with the count."""
     return catalogue.people_with_recent_titles(_titles(spark, data_dir), _people(spark, data_dir))
 
 
 def people_with_recent_titles_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent-titles report judging each person row alone against recent keys."""
     return catalogue.people_with_recent_titles_per_row(_titles(spark, data_dir), _people(spark, data_dir))
 
 
 def count_known_for_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person row, known-for elements that are keys of titles starting 2010-2021."""
     return catalogue.count_known_for_matches(_titles(spark, data_dir), _people(spark, data_dir))
 
 
 def semi_join_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title rows whose key has a rating of at least 7.5 from 500,000 votes."""
     return catalogue.semi_join_rated(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
 def distinct_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct keys of titles starting 2010-2021."""
     return catalogue.recent_title_keys(_titles(spark, data_dir))
 
 
 def genres_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title row with its genre list, a missing list made empty."""
     return catalogue.genres_or_empty_table(_titles(spark, data_dir))
 
 
@@ -120,30 +136,37 @@ def genres_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crew_with_recent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directors and writers credited on two or more 2010-2021 movies, by role."""
     return profiles.crew_with_recent_movies(_crew(spark, data_dir), _titles(spark, data_dir))
 
 
 def titles_per_crew_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crew person: distinct titles directed, written and either."""
     return profiles.titles_per_crew_member(_crew(spark, data_dir))
 
 
 def known_for_title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known-for key: distinct people listing it and whether the title exists."""
     return profiles.known_for_title_popularity(_people(spark, data_dir), _titles(spark, data_dir))
 
 
 def title_type_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles and rows per title type and start year."""
     return profiles.title_type_year_counts(_titles(spark, data_dir))
 
 
 def profession_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people listing each profession."""
     return profiles.profession_counts(_people(spark, data_dir))
 
 
 def people_known_for_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person and decade: distinct known-for titles of that decade."""
     return profiles.people_known_for_by_decade(_people(spark, data_dir), _titles(spark, data_dir))
 
 
 def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles carrying each pair of genres."""
     return profiles.genre_pair_counts(_titles(spark, data_dir))
 
 
@@ -151,23 +174,28 @@ def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys on more than one row of any typed table, with rows and distinct rows."""
     cat = read_catalogue(spark, data_dir)
     return quality.repeated_keys(cat.titles, cat.ratings, cat.crew, cat.people)
 
 
 def dangling_known_for_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-for references to title keys that do not exist."""
     return quality.dangling_known_for_titles(_people(spark, data_dir), _titles(spark, data_dir))
 
 
 def dangling_crew_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crew credits naming people absent from the people table."""
     return quality.dangling_crew_people(_crew(spark, data_dir), _people(spark, data_dir))
 
 
 def ratings_without_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows whose title key has no title row."""
     return quality.ratings_without_titles(_ratings(spark, data_dir), _titles(spark, data_dir))
 
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of movies without any rating row."""
     return quality.unrated_movies(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
@@ -175,74 +203,92 @@ def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dump line split into its tab-separated fields."""
     return ingest.scan_tsv(read_dump_lines(spark, data_dir))
 
 
 def load_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the first drop's title file; fails on any invalid line."""
     return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_basics")
 
 
 def load_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the first drop's ratings file; fails on any invalid line."""
     return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_ratings")
 
 
 def load_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the first drop's crew file; fails on any invalid line."""
     return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_crew")
 
 
 def load_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the first drop's people file; fails on any invalid line."""
     return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "name_basics")
 
 
 def load_title_basics_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid title lines of every drop, headers skipped, bad lines set aside."""
     return ingest.load_quarantined(read_dump_lines(spark, data_dir), "title_basics")
 
 
 def load_title_ratings_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings lines of every drop, headers skipped, bad lines set aside."""
     return ingest.load_quarantined(read_dump_lines(spark, data_dir), "title_ratings")
 
 
 def load_title_crew_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid crew lines of every drop, headers skipped, bad lines set aside."""
     return ingest.load_quarantined(read_dump_lines(spark, data_dir), "title_crew")
 
 
 def load_name_basics_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid people lines of every drop, headers skipped, bad lines set aside."""
     return ingest.load_quarantined(read_dump_lines(spark, data_dir), "name_basics")
 
 
 def invalid_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dump line the strict loaders would reject, with the first reason."""
     return ingest.invalid_dump_lines(read_dump_lines(spark, data_dir))
 
 
 def dump_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and drop: lines, headers, valid, invalid and distinct lines."""
     return ingest.dump_drop_summary(read_dump_lines(spark, data_dir))
 
 
 def late_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and drop: lines arriving after lines of a later drop."""
     return ingest.late_dump_lines(read_dump_lines(spark, data_dir))
 
 
 def new_titles_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop: title records and titles seen there for the first time."""
     return ingest.new_titles_per_drop(_titles(spark, data_dir), read_dump_lines(spark, data_dir))
 
 
 def rating_changes_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title and drop: rating and votes next to the previous drop's values."""
     return ingest.rating_changes_per_drop(read_dump_lines(spark, data_dir))
 
 
 def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings table after applying every drop, newest drop winning per title."""
     return ingest.merge_rating_drops(_ratings(spark, data_dir), read_dump_lines(spark, data_dir))
 
 
 def merge_title_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title table after applying every drop, newest drop winning per title."""
     return ingest.merge_title_drops(_titles(spark, data_dir), read_dump_lines(spark, data_dir))
 
 
 def export_title_ratings_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings table as headerless dump-format lines."""
     return exports.title_ratings_lines(_ratings(spark, data_dir))
 
 
 def export_title_basics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title table as headerless dump-format lines."""
     return exports.title_basics_lines(_titles(spark, data_dir))
 
 
@@ -256,26 +302,32 @@ def run_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crew_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of crew people who share a credited title."""
     return network.crew_collaboration_components(_crew(spark, data_dir))
 
 
 def crew_components_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crew collaboration components within each decade's titles."""
     return network.crew_components_by_decade(_crew(spark, data_dir), _titles(spark, data_dir))
 
 
 def separation_from_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of separation from one person through shared known-for titles."""
     return network.separation_from_person(_people(spark, data_dir))
 
 
 def approx_runtime_quantiles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of runtime per genre."""
     return approx.approx_runtime_quantiles_per_genre(_titles(spark, data_dir))
 
 
 def approx_people_per_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct people known for a title of each start year."""
     return approx.approx_people_per_start_year(_people(spark, data_dir), _titles(spark, data_dir))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted rating for every title from a model trained on rated titles."""
     return prediction.rating_prediction(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
@@ -303,6 +355,7 @@ def stream_merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_genre_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre runtime statistics over title lines streamed from the dump."""
     work = new_work_dir(spark, "stream-genres")
     lines = read_dump_stream(spark, dump_stream_path(data_dir))
     dump_stream.start_genre_runtime_stats(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
@@ -322,6 +375,7 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title rows with runtime and genres present."""
     return rel.filter_not_null(_titles(spark, data_dir), "runtimeMinutes", "genres")
 
 
@@ -331,6 +385,7 @@ SELECT * FROM title_basics WHERE runtimeMinutes IS NOT NULL AND genres IS NOT NU
 
 
 def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title rows starting 1990-2018."""
     return rel.filter_year_range(_titles(spark, data_dir), *catalogue.POPULAR_YEARS)
 
 
@@ -340,6 +395,7 @@ SELECT * FROM title_basics WHERE startYear BETWEEN 1990 AND 2018
 
 
 def filter_title_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title rows of type exactly 'movie'."""
     return rel.filter_title_type(_titles(spark, data_dir), "movie")
 
 
@@ -349,6 +405,7 @@ SELECT * FROM title_basics WHERE titleType = 'movie'
 
 
 def filter_rating_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows of at least 7.5 from at least 500,000 votes."""
     return rel.filter_rating_votes(
         _ratings(spark, data_dir), catalogue.POPULAR_MIN_RATING, catalogue.POPULAR_MIN_VOTES
     )
@@ -361,6 +418,7 @@ WHERE averageRating >= CAST(7.5 AS FLOAT) AND NOT isnan(averageRating) AND numVo
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, title and start year of every title row."""
     titles = _titles(spark, data_dir)
     return titles.select("tconst", F.col("primaryTitle").alias("title"), "startYear")
 
@@ -371,6 +429,7 @@ SELECT tconst, primaryTitle AS title, startYear FROM title_basics
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One (title, genre) row per genre element."""
     return rel.explode_genres(_titles(spark, data_dir))
 
 
@@ -380,6 +439,7 @@ SELECT tconst, unnest(genres) AS genre FROM title_basics WHERE genres IS NOT NUL
 
 
 def explode_known_for(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One (person, title) row per known-for element."""
     return rel.explode_known_for(_people(spark, data_dir))
 
 
@@ -389,6 +449,7 @@ SELECT nconst, unnest(knownForTitles) AS tconst FROM name_basics WHERE knownForT
 
 
 def join_on_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title row joined with every rating row of its key."""
     return rel.join_on_title(_titles(spark, data_dir), _ratings(spark, data_dir))
 
 
@@ -398,6 +459,7 @@ SELECT b.*, r.averageRating, r.numVotes FROM title_basics b JOIN title_ratings r
 
 
 def count_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent-title matches per person key and name, before any threshold."""
     return catalogue.count_per_person(_titles(spark, data_dir), _people(spark, data_dir))
 
 
@@ -412,6 +474,7 @@ GROUP BY p.nconst, p.primaryName
 
 
 def filter_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with at least two recent-title matches, with the count."""
     counts = catalogue.count_per_person(_titles(spark, data_dir), _people(spark, data_dir))
     return rel.filter_min_count(counts, catalogue.RECENT_MIN_TITLES)
 
@@ -427,6 +490,7 @@ GROUP BY p.nconst, p.primaryName HAVING count(*) >= 2
 
 
 def grouped_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime mean, minimum, maximum and count per title type."""
     titles = rel.filter_not_null(_titles(spark, data_dir), "runtimeMinutes")
     return rel.grouped_runtime_stats(titles, ["titleType"], with_count=True)
 
@@ -481,6 +545,7 @@ ORDER BY decade, genre, title
 
 
 def decode_null_marker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dump line split, with \\N fields as null."""
     lines = read_dump_lines(spark, data_dir)
     return lines.select("line_id", F.transform(text.split_fields("line"), text.decode_null_marker).alias("fields"))
 
@@ -504,6 +569,7 @@ def cast_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decade_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decade digit of every title's start year."""
     titles = _titles(spark, data_dir)
     return titles.select("tconst", "startYear", text.decade_digit("startYear").alias("decade"))
 
