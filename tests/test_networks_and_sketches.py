@@ -89,9 +89,9 @@ def test_separation_source_without_list(spark):
     assert spark_rows(network.separation_from_person(people, "zz")) == []
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_approx_quantiles_within_rank_tolerance(spark, sf001, odd_dir, which):
-    data_dir = sf001 if which == "sf0.01" else odd_dir
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
+def test_approx_quantiles_within_rank_tolerance(spark, sf001, sf01, odd_dir, which):
+    data_dir = {"sf0.01": sf001, "sf0.1": sf01, "odd": odd_dir}[which]
     contrib = defaultdict(list)
     for r in table(data_dir, "title_basics"):
         if r["runtimeMinutes"] is not None and r["genres"] is not None:
