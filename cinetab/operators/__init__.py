@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: relational steps, line validation, graph
-traversal and sketches."""
+"""Reusable DataFrame operators: relational steps, line validation and
+graph traversal."""
