@@ -29,6 +29,7 @@ from cinetab.operators.validation import (
     require_valid,
 )
 from cinetab.schemas import FIELD_SPECS, FILE_OF_TABLE
+from cinetab.session import new_work_dir
 from cinetab.sources.dump import lines_of_drop, lines_of_file, read_tsv_lines
 
 LINE_COLUMNS = ["drop_time", "line_no", "line_id"]
@@ -111,16 +112,17 @@ def write_quarantined(dump: DataFrame, table: str, table_path: str, quarantine_p
     quarantine table, each replaced whole.
 
     Lines are judged once and written once, to a staging table partitioned
-    by outcome next to the typed table; the typed table and the quarantine
-    are then copies of its two partitions. Rerunning after a stop rewrites
-    all three from the input, leaving exactly one complete output.
+    by outcome in a fresh folder under the session's checkpoint root; the
+    typed table and the quarantine are then copies of its two partitions.
+    Rerunning after a stop rewrites both from the input, leaving exactly one
+    complete output of each.
     """
     judged = judge_drops(dump, table).withColumn(
         "outcome", F.when(F.col("failure").isNull(), "valid").otherwise("invalid")
     )
-    staging = table_path.rstrip("/") + "._judged"
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(staging)
     spark = dump.sparkSession
+    staging = new_work_dir(spark, f"{table}-judged")
+    judged.write.parquet(staging, partitionBy="outcome")
     staged = spark.read.parquet(staging)
     valid_rows(staged.where(F.col("outcome") == "valid"), table).write.mode("overwrite").parquet(table_path)
     quarantined_rows(staged.where(F.col("outcome") == "invalid")).write.mode("overwrite").parquet(
