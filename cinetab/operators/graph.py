@@ -33,26 +33,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, member: str, group: str, *, max_rounds: int = 100) -> DataFrame:
     """(member, component): each member's component under "shares a group".
 
-    ``component`` is the smallest member of the component. Labels start as
-    the members themselves; each round takes, per group, the smallest label
-    of its members and gives every member the smallest label of its groups,
-    then jumps each new label to the label that member had at the start of
-    the round (``L(L'(x))``, read from the saved table, so the round is not
-    computed twice), which shortens long chains. A member's label never
-    increases and always names a member of the same component, so the loop
-    ends when no label changes; the round's table carries a changed flag,
-    so the check is a scan of one column.
+    ``component`` is the smallest member of the component. Every member
+    carries a label, at first itself. A round:
+
+    1. per group, the smallest label of its members; per member, the
+       smallest of those over its groups (its smallest neighbouring label);
+    2. hooking: all members sharing a label move together to the smallest
+       neighbouring label any of them sees (one aggregation keyed by label,
+       partial, so a large class costs one row per task);
+    3. shortcut: each new label is replaced by that member's own new label,
+       so chains of classes collapse.
+
+    Whole classes merge per round, so the number of rounds grows with the
+    logarithm of the component's extent rather than its length. Labels
+    never increase and always name a member of the same component; when a
+    round changes nothing, every component carries one label, its smallest
+    member. Each round's tables are saved as checkpoints, which also keeps
+    the joins keyed by a large class's label eligible for skew splitting.
     """
     links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
     labels = cut_lineage(links.select("m").distinct().withColumn("label", F.col("m")))
     for _ in range(max_rounds):
         group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
         member_min = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("nl"))
-        stepped = labels.join(member_min, "m", "left").select(
-            "m", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
+        proposed = labels.join(member_min, "m", "left").select(
+            "m", "label", F.least("label", F.coalesce("nl", "label")).alias("nl")
         )
-        jump = labels.select(F.col("m").alias("label"), F.col("label").alias("jl"))
-        jumped = stepped.join(jump, "label", "left").select(
+        hooks = cut_lineage(proposed.groupBy("label").agg(F.min("nl").alias("hook")))
+        hooked = cut_lineage(
+            proposed.join(hooks, "label").select("m", F.col("label").alias("old"), F.col("hook").alias("label"))
+        )
+        jump = hooked.select(F.col("m").alias("label"), F.col("label").alias("jl"))
+        jumped = hooked.join(jump, "label", "left").select(
             "m", F.least("label", F.coalesce("jl", "label")).alias("label"), "old"
         )
         flagged = jumped.select("m", "label", (F.col("label") != F.col("old")).alias("changed"))

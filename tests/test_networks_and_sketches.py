@@ -175,3 +175,15 @@ def test_components_by_decade_match_union_find(spark, sf001):
     expected = {node: (min(ms)[1], len(ms)) for ms in members.values() for node in ms}
     got = {(d, n): (c, s) for d, n, c, s in spark_rows(jobs.crew_components_by_decade(spark, sf001))}
     assert got == expected
+
+
+def test_components_long_shuffled_chain(spark):
+    # 300 made-up people in one chain, names shuffled so the smallest sits mid-chain
+    import random
+
+    names = [f"p{i:03d}" for i in range(300)]
+    random.Random(7).shuffle(names)
+    rows = [(f"t{i:03d}", [names[i]], [names[i + 1]]) for i in range(299)]
+    crew = spark.createDataFrame(rows, TITLE_CREW)
+    got = {n: (c, s) for n, c, s in spark_rows(network.crew_collaboration_components(crew))}
+    assert got == {n: ("p000", 300) for n in names}
