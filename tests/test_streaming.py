@@ -81,3 +81,25 @@ def test_ingest_restart_counts_each_line_once(spark, scratch):
     assert counts == [("name.basics.tsv", 1, 0, 1, 0), ("title.crew.tsv", 2, 0, 1, 1), ("title.ratings.tsv", 1, 0, 1, 0)]
     crew = spark_rows(dump_stream.ingested_table(spark, out, "title_crew").select("tconst", "line_id"))
     assert crew == [("tt1", 0)]
+
+
+def test_genre_stats_resume_after_restart(spark, scratch):
+    # title lines made up for the test; one repeats, one is damaged
+    d1 = dt.datetime(2026, 12, 1, 4, tzinfo=UTC)
+    d2 = dt.datetime(2026, 12, 2, 4, tzinfo=UTC)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    line_a = "tt1\tmovie\tA\tA\t0\t2000\t\\N\t90\tDrama,Comedy"
+    line_b = "tt2\tshort\tB\tB\t0\t2001\t\\N\t10\tDrama"
+    _land(spark, [(0, "title.basics.tsv", d1, 1, line_a), (1, "title.basics.tsv", d1, 2, line_b)], landing, "f1")
+    dump_stream.start_genre_runtime_stats(read_dump_stream(spark, landing + "/*"), out, ckpt).awaitTermination()
+    _land(
+        spark,
+        [(2, "title.basics.tsv", d2, 1, line_a), (3, "title.basics.tsv", d2, 2, "tt3\tmovie\tC\tC\tx\t2002\t\\N\t5\tDrama")],
+        landing,
+        "f2",
+    )
+    dump_stream.start_genre_runtime_stats(read_dump_stream(spark, landing + "/*"), out, ckpt).awaitTermination()
+    got = spark_rows(dump_stream.genre_runtime_stats_result(spark, out))
+    assert_same_multiset(got, [(float(190 / 3), 10, 90, "Drama"), (90.0, 90, 90, "Comedy")], digits=4)
+    batch = catalogue.genre_runtime_stats(ingest.load_quarantined(spark.read.parquet(os.path.join(landing, "*")), "title_basics"))
+    assert_same_multiset(got, spark_rows(batch))
