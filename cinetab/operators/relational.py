@@ -96,12 +96,6 @@ def join_on_title(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
     return left.join(right, "tconst", how)
 
 
-def semi_join_rated(titles: DataFrame, ratings: DataFrame, min_rating: float, min_votes: int) -> DataFrame:
-    """Titles whose key has at least one passing rating; never multiplied."""
-    passing = filter_rating_votes(ratings, min_rating, min_votes).select("tconst")
-    return titles.join(passing, "tconst", "left_semi")
-
-
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Column, values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row with the greatest ``order``.
 
@@ -114,10 +108,6 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Column, value
     )
 
 
-def distinct_keys(df: DataFrame, key: str = "tconst") -> DataFrame:
-    return df.select(key).distinct()
-
-
 # Aggregates --------------------------------------------------------------------
 
 

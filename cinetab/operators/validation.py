@@ -139,11 +139,6 @@ def judge_any_lines(lines: DataFrame, *, file_col: str = "file", keep_fields: bo
     return split.select(*keep, *fields, failure_code(FIELD_SPECS, F.col("_fields"), F.col(file_col)).alias("failure"))
 
 
-def with_reason(judged: DataFrame) -> DataFrame:
-    """Adds ``reason`` and ``field_index`` derived from ``failure``."""
-    return judged.withColumn("reason", reason_of("failure")).withColumn("field_index", field_index_of("failure"))
-
-
 def require_valid(judged: DataFrame, *, context: str) -> DataFrame:
     """Fail the job on the first invalid row; otherwise pass rows through.
 
