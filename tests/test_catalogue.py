@@ -261,3 +261,14 @@ OPERATOR_JOBS = [
 def test_operator_jobs_match_duckdb(spark, sf001, name):
     expected = duck_rows(duck(sf001), getattr(jobs, f"{name.upper()}_SQL"))
     assert_same_multiset(rows(getattr(jobs, name)(spark, sf001)), expected)
+
+
+def test_rating_threshold_compares_as_float(spark):
+    # a made-up movie rated exactly 7.6 as a 32-bit float passes a 7.6 threshold
+    from cinetab.schemas import TITLE_BASICS
+
+    titles = spark.createDataFrame([("x1", "movie", "Edge", None, 0, 2000, None, 90, ["Drama"])], TITLE_BASICS)
+    ratings = spark.createDataFrame([("x1", 7.6, 500000)], TITLE_RATINGS)
+    got = rows(catalogue.popular_top_rated_titles(titles, ratings, min_rating=7.6))
+    assert got == [("Edge",)]
+    assert rows(catalogue.popular_top_rated_titles(titles, ratings, min_rating=7.61)) == []
