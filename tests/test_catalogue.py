@@ -272,3 +272,18 @@ def test_rating_threshold_compares_as_float(spark):
     got = rows(catalogue.popular_top_rated_titles(titles, ratings, min_rating=7.6))
     assert got == [("Edge",)]
     assert rows(catalogue.popular_top_rated_titles(titles, ratings, min_rating=7.61)) == []
+
+
+def test_ties_use_code_point_order(spark):
+    # made-up titles: U+E000 sorts before U+1F600 by code point (not by UTF-16 units)
+    from cinetab.schemas import TITLE_BASICS
+
+    titles = spark.createDataFrame(
+        [
+            ("x1", "movie", "\U0001F600", None, 0, 1950, None, 90, ["Drama"]),
+            ("x2", "movie", "", None, 0, 1951, None, 90, ["Drama"]),
+        ],
+        TITLE_BASICS,
+    )
+    ratings = spark.createDataFrame([("x1", 8.0, 10), ("x2", 8.0, 10)], TITLE_RATINGS)
+    assert rows(catalogue.best_title_by_decade_genre(titles, ratings)) == [(5, "Drama", "")]
