@@ -54,3 +54,12 @@ def write_lines(lines: DataFrame, path: str) -> None:
     The write is one job: files appear under ``path`` only when it commits.
     """
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+EXPORT_TITLE_BASICS_TSV_SQL = r"""
+SELECT concat_ws(chr(9), tconst, coalesce(titleType, '\N'), coalesce(primaryTitle, '\N'),
+       coalesce(originalTitle, '\N'), CAST(isAdult AS VARCHAR), coalesce(CAST(startYear AS VARCHAR), '\N'),
+       coalesce(CAST(endYear AS VARCHAR), '\N'), coalesce(CAST(runtimeMinutes AS VARCHAR), '\N'),
+       coalesce(array_to_string(genres, ','), '\N')) AS line
+FROM title_basics
+"""

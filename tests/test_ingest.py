@@ -394,3 +394,10 @@ def test_tsv_files_keep_carriage_returns_and_blank_lines(spark, scratch):
         fh.write('n1\t"Al" Léon\t\\N\t\\N\t\\N\tt1,t2\r\n'.encode("utf-8"))
     (row,) = spark_rows(ingest.load_tsv_strict(spark, names_path, "name_basics"))
     assert row == ("n1", '"Al" Léon', None, None, None, ["t1", "t2\r"])
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_export_title_basics_matches_duckdb(spark, sf001, odd_dir, which):
+    data_dir = sf001 if which == "sf0.01" else odd_dir
+    expected = duck_rows(duck(data_dir), exports.EXPORT_TITLE_BASICS_TSV_SQL)
+    assert_same_multiset(spark_rows(jobs.export_title_basics_tsv(spark, data_dir)), expected)
