@@ -38,6 +38,7 @@ from cinetab.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
+BROADCAST_ROWS = 500_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -107,70 +108,83 @@ def _token_parts(parts: int, n: int):
     return split
 
 
-SHARED_ROWS = "doc_id long, row long, set long, size long, tokens binary, freqs binary"
+SHARED_ROWS = "doc_id long, row long, set long, size long, home int, sets binary, counts binary, tokens binary, freqs binary"
 
 
-def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One part of the token space: documents pass through (with doc_id), and each
-    set gets its tokens that other sets have too, with their frequencies."""
-    sets, counts, tokens = [], [], []
-    empty = lambda n: pa.nulls(n, pa.binary())
+def _shared_tokens(parts: int):
+    """One part of the token space: documents pass through (with row), and tokens that several
+    sets have go back with their frequencies, packed by the part that is the sets' home."""
     names = [f.split()[0] for f in SHARED_ROWS.split(", ")]
-    seen = np.empty(0, np.uint64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids = np.frombuffer(row["ids"], np.int64)
-            if len(ids):
-                columns = [np.frombuffer(row[c], np.int64) for c in ("rows", "id_sets", "sizes")]
-                id_column = pa.array(ids, mask=ids == NO_ID)
-                yield pa.RecordBatch.from_arrays([id_column, *map(pa.array, columns), empty(len(ids)), empty(len(ids))], names)
-            sets.append(np.frombuffer(row["sets"], np.uint64))
-            counts.append(np.frombuffer(row["counts"], np.uint32))
-            tokens.append(np.frombuffer(row["tokens"], np.uint32))
-    if not sets:
-        return
-    sets, counts, tokens = map(np.concatenate, (sets, counts, tokens))
-    seen, first = np.unique(sets, return_index=True)
-    keep = np.zeros(len(sets), bool)
-    keep[first] = True  # equal sets have equal tokens: once is enough
-    tokens, sets, counts = tokens[np.repeat(keep, counts)], sets[keep], counts[keep]
-    order = np.argsort(tokens)
-    starts = np.flatnonzero(np.concatenate(([True], tokens[order][1:] != tokens[order][:-1]))) if len(tokens) else order
-    freqs = np.empty(len(tokens), np.uint32)
-    lengths = np.diff(np.append(starts, len(tokens)))
-    freqs[order] = np.repeat(lengths, lengths)
-    shared = freqs > 1
-    of = np.repeat(np.arange(len(sets)), counts)[shared]
-    cuts = np.searchsorted(of, np.arange(len(sets) + 1))
-    tokens, freqs = tokens[shared], freqs[shared]
-    with_some = np.flatnonzero(np.diff(cuts))
-    for chunk in np.array_split(with_some, max(1, len(with_some) // 10_000)):
-        blobs = [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in chunk], pa.binary()) for x in (tokens, freqs)]
-        n = len(chunk)
-        longs = [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(sets[chunk].view(np.int64)), pa.nulls(n, pa.int64())]
-        yield pa.RecordBatch.from_arrays([*longs, *blobs], names)
+    types = [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 4
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, counts, tokens = [], [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = np.frombuffer(row["ids"], np.int64)
+                if len(ids):
+                    documents = [pa.array(np.frombuffer(row[c], np.int64)) for c in ("rows", "id_sets", "sizes")]
+                    packed = [pa.array(np.full(len(ids), row["part"], np.int32)), *[pa.nulls(len(ids), pa.binary())] * 4]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == NO_ID), *documents, *packed], names)
+                sets.append(np.frombuffer(row["sets"], np.uint64))
+                counts.append(np.frombuffer(row["counts"], np.uint32))
+                tokens.append(np.frombuffer(row["tokens"], np.uint32))
+        if not sets:
+            return
+        sets, counts, tokens = map(np.concatenate, (sets, counts, tokens))
+        keep = np.zeros(len(sets), bool)
+        keep[np.unique(sets, return_index=True)[1]] = True  # equal sets have equal tokens: once is enough
+        tokens, sets, counts = tokens[np.repeat(keep, counts)], sets[keep], counts[keep]
+        order = np.argsort(tokens)
+        starts = np.flatnonzero(np.concatenate(([True], tokens[order][1:] != tokens[order][:-1]))[: len(tokens)])
+        lengths = np.diff(np.append(starts, len(tokens)))
+        freqs = np.empty(len(tokens), np.uint32)
+        freqs[order] = np.repeat(lengths, lengths)
+        of = np.repeat(np.arange(len(sets)), counts)
+        home = (sets % np.uint64(parts)).astype(np.int64)
+        shared = np.flatnonzero(freqs > 1)
+        shared = shared[np.argsort(home[of[shared]], kind="stable")]
+        cuts = np.searchsorted(home[of[shared]], np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            at = shared[cuts[p] : cuts[p + 1]]
+            own, n = np.unique(of[at], return_counts=True)
+            packed = [x.tobytes() for x in (sets[own], n.astype(np.uint32), tokens[at], freqs[at])]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((None, None, None, None, p, *packed), types)], names)
+
+    return count
 
 
 PREFIX_ROWS = "token long, set long, size long, own long, rest long"
 
 
 def _prefixes(percent: int):
-    """For each set its prefix tokens in order of frequency: ``own`` tokens come before all
-    others, and ``rest`` tokens are left from this one on."""
+    """The sets of one home (their sizes, and their shared tokens from all parts) to prefix tokens in
+    order of frequency: ``own`` tokens come before all others, ``rest`` tokens are left from this one on."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = {n: [] for n in ("sets", "counts", "tokens", "freqs", "set", "size")}
         for batch in batches:
-            out = []
-            for set_, size, tokens, freqs in zip(*(batch.column(c).to_pylist() for c in ("set", "size", "tokens", "freqs"))):
-                tokens, freqs = (np.frombuffer(b"".join(x), np.uint32).astype(np.int64) for x in (tokens, freqs))
-                own = size - len(tokens)
-                last = size - -(-percent * size // 100)  # a common token further on comes too late
-                if own <= last:
-                    prefix = np.sort(freqs << 32 | tokens)[: last - own + 1]
-                    at = np.arange(own, own + len(prefix))
-                    out.append((prefix & 0xFFFFFFFF, np.full(len(at), set_), np.full(len(at), size), np.full(len(at), own), size - at))
-            columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 5
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [f.split()[0] for f in PREFIX_ROWS.split(", ")])
+            known = batch.filter(batch.column("size").is_valid())
+            columns["set"].append(known.column("set").to_numpy().view(np.uint64))
+            columns["size"].append(known.column("size").to_numpy())
+            packed = batch.filter(batch.column("tokens").is_valid())
+            for name, kind in (("sets", np.uint64), ("counts", np.uint32), ("tokens", np.uint32), ("freqs", np.uint32)):
+                columns[name] += [np.frombuffer(x.as_py(), kind) for x in packed.column(name)]
+        if not columns["tokens"]:
+            return
+        sets, counts, tokens, freqs, known, sizes = map(np.concatenate, columns.values())
+        order = np.argsort(known)
+        at = order[np.searchsorted(known, np.repeat(sets, counts), sorter=order)]  # each token's set
+        order = np.lexsort((freqs.astype(np.int64) << 32 | tokens, at))
+        at, tokens = at[order], tokens[order]
+        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+        n = np.diff(np.append(first, len(at)))
+        own = np.repeat(sizes[at[first]] - n, n)
+        place = own + np.arange(len(at)) - np.repeat(first, n)
+        size = sizes[at]
+        near = place <= size - -(-percent * size // 100)  # a first common token further on comes too late
+        values = (tokens.astype(np.int64), known[at].view(np.int64), size, own, size - place)
+        yield pa.RecordBatch.from_arrays([pa.array(v[near]) for v in values], [f.split()[0] for f in PREFIX_ROWS.split(", ")])
 
     return cut
 
@@ -206,14 +220,13 @@ def similar_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_P
     docs = docs.select("doc_id", row_hash().alias("row"), "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.mapInArrow(_token_parts(parts, n), TOKEN_ROWS).repartitionById(parts, F.col("part"))
-    table = saved(dealt.mapInArrow(_shared_tokens, SHARED_ROWS), "shared-shingles")
+    table = saved(dealt.mapInArrow(_shared_tokens(parts), SHARED_ROWS), "shared-shingles")
 
     members = table.where("tokens IS NULL").select("doc_id", "row", "set", "size")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     sets = saved(members.where("size > 0").groupBy("set").agg(F.min(order).alias("least"), F.first("size").alias("size")), "shingle-sets")
-    shared = table.where("tokens IS NOT NULL").groupBy("set").agg(F.collect_list("tokens").alias("tokens"), F.collect_list("freqs").alias("freqs"))
-    prefixes = shared.join(sets.select("set", "size"), "set").select("set", "size", "tokens", "freqs")
-    prefixes = saved(prefixes.mapInArrow(_prefixes(percent), PREFIX_ROWS), "shingle-prefixes")
+    shared = table.select("home", "set", "size", "sets", "counts", "tokens", "freqs").repartitionById(parts, F.col("home"))
+    prefixes = saved(shared.mapInArrow(_prefixes(percent), PREFIX_ROWS), "shingle-prefixes")
 
     # Prefix tokens of several sets, each with the set that has the fewest tokens of its own.
     rank = F.struct("own", -F.col("size"), "set")
@@ -222,7 +235,10 @@ def similar_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_P
 
     chosen = prefixes.select("set").distinct().join(sets, "set").select("set", "least.doc_id", "least.row")
     same_id = docs["doc_id"].eqNullSafe(F.col("c.doc_id"))
-    texts = docs.join(saved(chosen, "shingle-chosen").alias("c"), (docs["row"] == F.col("c.row")) & same_id)
+    chosen = saved(chosen, "shingle-chosen")
+    if chosen.count() <= BROADCAST_ROWS:  # then the texts needn't be shuffled
+        chosen = F.broadcast(chosen)
+    texts = docs.join(chosen.alias("c"), (docs["row"] == F.col("c.row")) & same_id)
     texts = saved(texts.groupBy("set").agg(F.first("text").alias("text")), "shingle-texts")
 
     stars = prefixes.where("set != leader.set").groupBy("set").agg(F.min("leader.set").alias("b"))
