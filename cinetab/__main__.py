@@ -4,8 +4,8 @@
     python -m cinetab run genre_runtime_stats --data /data/catalogue --out /out/genre_stats
 
 ``--data`` is the folder holding the tables (``<name>.parquet``). The result
-is written with Spark's writer (Parquet by default), replacing earlier
-output. Master, memory and cluster settings come from ``spark-submit``.
+is written with Spark's writer (Parquet by default) as a new version under
+``--out``, whose folder is printed; earlier versions stay. Master, memory and cluster settings come from ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import inspect
 
 from cinetab import jobs
 from cinetab.session import build_session
+from cinetab.sources.versions import replace_table
 
 
 def job_names() -> list[str]:
@@ -32,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=job_names())
     run.add_argument("--data", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--out", required=True, help="output folder (replaced)")
+    run.add_argument("--out", required=True, help="output folder; every run adds a version")
+    run.add_argument("--work", help="folder of the tables or progress that the job keeps; a rerun goes on from there")
     run.add_argument("--format", default="parquet", help="Spark output format, e.g. parquet or json")
     run.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
@@ -43,8 +45,11 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:40s} {doc[0] if doc else ''}")
         return
     spark = build_session(f"cinetab-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.data)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    job = getattr(jobs, args.job)
+    if args.work and "work" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no progress or tables of its own")
+    result = job(spark, args.data, work=args.work) if args.work else job(spark, args.data)
+    print(replace_table(result, args.out, args.format))
 
 
 if __name__ == "__main__":

@@ -21,9 +21,11 @@ from cinetab.sources import (
     read_catalogue,
     read_dump_lines,
     read_dump_stream,
+    read_tsv_lines,
     read_table,
     read_table_in_file_order,
 )
+from cinetab.sources.versions import current_path, read_current
 from cinetab.streaming import dump_stream
 
 
@@ -200,6 +202,25 @@ def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Dump ingest -------------------------------------------------------------------------------
+# Loads, merges and exports write their table under ``work`` (by default a fresh folder under
+# the checkpoint root) as its new version, and return what they wrote.
+
+
+def _written(df: DataFrame, table: str, work: str | None) -> DataFrame:
+    path = f"{work or new_work_dir(df.sparkSession, 'tables')}/{table}"
+    ingest.write_table(df, path)
+    return read_current(df.sparkSession, path)
+
+
+def _load_quarantined(spark: SparkSession, data_dir: str, table: str, work: str | None) -> DataFrame:
+    path = f"{work or new_work_dir(spark, 'tables')}/{table}"
+    ingest.write_quarantined(read_dump_lines(spark, data_dir), table, path, f"{path}_quarantine")
+    return read_current(spark, path)
+
+
+def reports_from_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four catalogue reports from a folder of published .tsv files."""
+    return drop_reports.reports_from_tsv_files(spark, data_dir)
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,44 +228,44 @@ def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.scan_tsv(read_dump_lines(spark, data_dir))
 
 
-def load_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_title_basics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Strict load of the first drop's title file; fails on any invalid line."""
-    return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_basics")
+    return _written(ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_basics"), "title_basics", work)
 
 
-def load_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_title_ratings(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Strict load of the first drop's ratings file; fails on any invalid line."""
-    return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_ratings")
+    return _written(ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_ratings"), "title_ratings", work)
 
 
-def load_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_title_crew(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Strict load of the first drop's crew file; fails on any invalid line."""
-    return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_crew")
+    return _written(ingest.load_drop_strict(read_dump_lines(spark, data_dir), "title_crew"), "title_crew", work)
 
 
-def load_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_name_basics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Strict load of the first drop's people file; fails on any invalid line."""
-    return ingest.load_drop_strict(read_dump_lines(spark, data_dir), "name_basics")
+    return _written(ingest.load_drop_strict(read_dump_lines(spark, data_dir), "name_basics"), "name_basics", work)
 
 
-def load_title_basics_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_title_basics_quarantined(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Valid title lines of every drop, headers skipped, bad lines set aside."""
-    return ingest.load_quarantined(read_dump_lines(spark, data_dir), "title_basics")
+    return _load_quarantined(spark, data_dir, "title_basics", work)
 
 
-def load_title_ratings_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_title_ratings_quarantined(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Valid ratings lines of every drop, headers skipped, bad lines set aside."""
-    return ingest.load_quarantined(read_dump_lines(spark, data_dir), "title_ratings")
+    return _load_quarantined(spark, data_dir, "title_ratings", work)
 
 
-def load_title_crew_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_title_crew_quarantined(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Valid crew lines of every drop, headers skipped, bad lines set aside."""
-    return ingest.load_quarantined(read_dump_lines(spark, data_dir), "title_crew")
+    return _load_quarantined(spark, data_dir, "title_crew", work)
 
 
-def load_name_basics_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_name_basics_quarantined(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Valid people lines of every drop, headers skipped, bad lines set aside."""
-    return ingest.load_quarantined(read_dump_lines(spark, data_dir), "name_basics")
+    return _load_quarantined(spark, data_dir, "name_basics", work)
 
 
 def invalid_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,24 +293,30 @@ def rating_changes_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rating_changes_per_drop(read_dump_lines(spark, data_dir))
 
 
-def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rating_drops(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The ratings table after applying every drop, newest drop winning per title."""
-    return ingest.merge_rating_drops(_ratings(spark, data_dir), read_dump_lines(spark, data_dir))
+    merged = ingest.merge_rating_drops(_ratings(spark, data_dir), read_dump_lines(spark, data_dir))
+    return _written(merged, "title_ratings", work)
 
 
-def merge_title_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_title_drops(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The title table after applying every drop, newest drop winning per title."""
-    return ingest.merge_title_drops(_titles(spark, data_dir), read_dump_lines(spark, data_dir))
+    merged = ingest.merge_title_drops(_titles(spark, data_dir), read_dump_lines(spark, data_dir))
+    return _written(merged, "title_basics", work)
 
 
-def export_title_ratings_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_title_ratings_tsv(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The ratings table as headerless dump-format lines."""
-    return exports.title_ratings_lines(_ratings(spark, data_dir))
+    path = f"{work or new_work_dir(spark, 'export')}/title_ratings_tsv"
+    exports.write_lines(exports.title_ratings_lines(_ratings(spark, data_dir)), path)
+    return read_tsv_lines(spark, current_path(spark, path))
 
 
-def export_title_basics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_title_basics_tsv(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The title table as headerless dump-format lines."""
-    return exports.title_basics_lines(_titles(spark, data_dir))
+    path = f"{work or new_work_dir(spark, 'export')}/title_basics_tsv"
+    exports.write_lines(exports.title_basics_lines(_titles(spark, data_dir)), path)
+    return read_tsv_lines(spark, current_path(spark, path))
 
 
 def run_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,29 +361,28 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------------
 
 
-def stream_ingest_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_dump_lines(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the dump lines into typed tables and a quarantine under a
     fresh folder; returns the per-(file, drop) counts once all available
     lines are processed."""
-    work = new_work_dir(spark, "stream-ingest")
+    work = work or new_work_dir(spark, "stream-ingest")
     lines = read_dump_stream(spark, dump_stream_path(data_dir))
     dump_stream.start_ingest(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return dump_stream.ingest_counts(spark, f"{work}/out")
 
 
-def stream_merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_rating_drops(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Upsert streamed rating lines into the ratings table; returns the
     table once all available lines are processed."""
-    work = new_work_dir(spark, "stream-ratings")
+    work = work or new_work_dir(spark, "stream-ratings")
     lines = read_dump_stream(spark, dump_stream_path(data_dir))
-    for query in dump_stream.start_rating_upsert(lines, f"{work}/out", f"{work}/checkpoint"):
-        query.awaitTermination()
+    dump_stream.start_rating_upsert(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return dump_stream.current_ratings(_ratings(spark, data_dir), f"{work}/out")
 
 
-def stream_genre_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_runtime_stats(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Genre runtime statistics over title lines streamed from the dump."""
-    work = new_work_dir(spark, "stream-genres")
+    work = work or new_work_dir(spark, "stream-genres")
     lines = read_dump_stream(spark, dump_stream_path(data_dir))
     dump_stream.start_genre_runtime_stats(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return dump_stream.genre_runtime_stats_result(spark, f"{work}/out")

@@ -14,6 +14,8 @@ lineage, so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return saved
 
 
-def connected_components(links: DataFrame, member: str, group: str, *, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
     """(member, component): each member's component under "shares a group".
 
     ``component`` is the smallest member of the component. Every member
@@ -53,7 +55,7 @@ def connected_components(links: DataFrame, member: str, group: str, *, max_round
     """
     links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
     labels = cut_lineage(links.select("m").distinct().withColumn("label", F.col("m")))
-    for _ in range(max_rounds):
+    while True:
         group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
         member_min = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("nl"))
         proposed = labels.join(member_min, "m", "left").select(
@@ -72,7 +74,6 @@ def connected_components(links: DataFrame, member: str, group: str, *, max_round
         labels = new_labels.select("m", "label")
         if new_labels.where("changed").isEmpty():
             return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame, member: str) -> DataFrame:
@@ -87,7 +88,7 @@ def component_sizes(components: DataFrame, member: str) -> DataFrame:
     return components.join(sizes, "component").select(member, "component", "size")
 
 
-def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame, *, max_rounds: int = 1000) -> DataFrame:
+def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame) -> DataFrame:
     """(member, distance): fewest group-sharing steps from the ``start``
     members (a one-column DataFrame), which are at distance 0.
 
@@ -105,7 +106,7 @@ def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame, *
     frontier = cut_lineage(start.select(F.col(start.columns[0]).alias("m")).distinct())
     layers = [frontier.withColumn("distance", F.lit(0))]
     reached = frontier
-    for d in range(1, max_rounds + 1):
+    for d in itertools.count(1):
         groups = cut_lineage(links.join(frontier, "m", "left_semi").select("g").distinct())
         new_members = links.join(groups, "g", "left_semi").select("m").distinct().join(reached, "m", "left_anti")
         frontier = cut_lineage(new_members)
@@ -116,4 +117,3 @@ def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame, *
             return result.select(F.col("m").alias(member), "distance")
         layers.append(frontier.withColumn("distance", F.lit(d)))
         reached = reached.unionByName(frontier)
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetab.functions.text import float_text, int_text, join_fields, join_list
+from cinetab.sources.versions import replace_table
 
 
 def title_ratings_lines(ratings: DataFrame) -> DataFrame:
@@ -49,11 +50,8 @@ def title_basics_lines(titles: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write lines as text files under ``path``, replacing earlier output.
-
-    The write is one job: files appear under ``path`` only when it commits.
-    """
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    """Write lines as text files, the new version of the export at ``path``."""
+    replace_table(lines, path, "text", lineSep="\n")
 
 
 EXPORT_TITLE_BASICS_TSV_SQL = r"""

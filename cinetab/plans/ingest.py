@@ -29,8 +29,9 @@ from cinetab.operators.validation import (
     require_valid,
 )
 from cinetab.schemas import FIELD_SPECS, FILE_OF_TABLE
-from cinetab.session import new_work_dir
+from cinetab.session import computed_once, new_work_dir
 from cinetab.sources.dump import lines_of_drop, lines_of_file, read_tsv_lines
+from cinetab.sources.versions import replace_table
 
 LINE_COLUMNS = ["drop_time", "line_no", "line_id"]
 
@@ -64,14 +65,13 @@ def load_drop_strict(dump: DataFrame, table: str, drop: dt.datetime | str | None
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` in one Spark job.
+    """Replace the table at ``path`` with ``df`` in one commit.
 
-    Files become visible only when the job commits; a job that fails (an
-    invalid line in a strict load, a lost driver) leaves no committed
-    table, and a rerun replaces whatever a stopped run left, so exactly one
-    complete table remains. ``df`` must not read from ``path`` itself.
+    The new version counts only when it is complete: a job that fails (an
+    invalid line in a strict load, a lost driver) leaves the table as it
+    was. Read it with ``read_current``.
     """
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path)
 
 
 def write_drop_strict(dump: DataFrame, table: str, path: str, drop: dt.datetime | str | None = None) -> None:
@@ -124,10 +124,8 @@ def write_quarantined(dump: DataFrame, table: str, table_path: str, quarantine_p
     staging = new_work_dir(spark, f"{table}-judged")
     judged.write.parquet(staging, partitionBy="outcome")
     staged = spark.read.parquet(staging)
-    valid_rows(staged.where(F.col("outcome") == "valid"), table).write.mode("overwrite").parquet(table_path)
-    quarantined_rows(staged.where(F.col("outcome") == "invalid")).write.mode("overwrite").parquet(
-        quarantine_path
-    )
+    write_table(quarantined_rows(staged.where(F.col("outcome") == "invalid")), quarantine_path)
+    write_table(valid_rows(staged.where(F.col("outcome") == "valid"), table), table_path)
 
 
 def invalid_dump_lines(dump: DataFrame) -> DataFrame:
@@ -175,27 +173,25 @@ def late_dump_lines(dump: DataFrame) -> DataFrame:
     drop, and the largest number of later drops a line trails.
 
     A line's lag is the number of later drops whose first arrival (smallest
-    line_id, any file) precedes it. The first arrivals are one aggregate row
-    per drop; each drop gets the sorted list of first arrivals of the drops
-    after it (a window over that aggregate, which holds one row per drop, so
-    its size follows the calendar, not the data), and a line's lag is how
-    many of those are below its line_id - an equi-join on drop_time, never
-    a comparison of every pair of lines.
+    line_id, any file) precedes it. A line is late if it follows the smallest
+    of these first arrivals, and the last line of a group has its largest
+    lag, so lists of drops are looked at once per group, not per line. The
+    window holds one row per drop: its size follows the calendar.
     """
     firsts = dump.groupBy("drop_time").agg(F.min("line_id").alias("first_id"))
     later = Window.orderBy(F.col("drop_time").desc()).rowsBetween(Window.unboundedPreceding, -1)
     thresholds = firsts.select(
-        "drop_time", F.collect_list("first_id").over(later).alias("later_firsts")
+        "drop_time", F.min("first_id").over(later).alias("next_id"), F.collect_list("first_id").over(later).alias("firsts")
     )
-    lagged = dump.select("file", "drop_time", "line_id").join(thresholds, "drop_time").select(
-        "file",
-        "drop_time",
-        F.size(F.filter("later_firsts", lambda x: x < F.col("line_id"))).alias("lag"),
-    )
-    return lagged.groupBy("file", "drop_time").agg(
+    lines = dump.select("file", "drop_time", "line_id").join(thresholds.select("drop_time", "next_id"), "drop_time")
+    groups = lines.groupBy("file", "drop_time").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("lag") > 0, 1)).alias("late_lines"),
-        F.coalesce(F.max("lag"), F.lit(0)).cast("int").alias("max_lag_drops"),
+        F.count(F.when(F.col("line_id") > F.col("next_id"), 1)).alias("late_lines"),
+        F.max("line_id").alias("last_id"),
+    )
+    lag = F.size(F.filter("firsts", lambda x: x < F.col("last_id")))
+    return groups.join(thresholds.select("drop_time", "firsts"), "drop_time").select(
+        "file", "drop_time", "lines", "late_lines", lag.cast("int").alias("max_lag_drops")
     )
 
 
@@ -218,12 +214,12 @@ def new_titles_per_drop(titles: DataFrame, dump: DataFrame) -> DataFrame:
     catalogue title row has it; arrival order does not matter.
     """
     records = load_quarantined(dump, "title_basics").select("tconst", "drop_time")
-    first_seen = records.groupBy("tconst").agg(F.min("drop_time").alias("drop_time"))
-    new = first_seen.join(titles.select("tconst").distinct(), "tconst", "left_anti")
-    new_counts = new.groupBy("drop_time").agg(F.count(F.lit(1)).alias("new_titles"))
-    record_counts = records.groupBy("drop_time").agg(F.count(F.lit(1)).alias("records"))
-    return record_counts.join(new_counts, "drop_time", "left").select(
-        "drop_time", F.coalesce("new_titles", F.lit(0)).cast("long").alias("new_titles"), "records"
+    per_drop = records.groupBy("tconst", "drop_time").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("drop_time").over(Window.partitionBy("tconst")) == F.col("drop_time")
+    known = titles.select("tconst", F.lit(True).alias("known")).distinct()
+    marked = per_drop.withColumn("first", first).join(known, "tconst", "left")
+    return marked.groupBy("drop_time").agg(
+        F.count(F.when(F.col("first") & F.col("known").isNull(), 1)).alias("new_titles"), F.sum("n").alias("records")
     )
 
 
@@ -281,6 +277,7 @@ def latest_updates(rows: DataFrame, key: str, value_cols: list[str]) -> DataFram
 def upsert(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Base rows of keys without an update, unchanged (repeats included),
     plus one row per updated key; ``updated_at`` is null for kept rows."""
+    updates = computed_once(updates, "updates")
     kept = base.join(updates.select(key), key, "left_anti").withColumn(
         "updated_at", F.lit(None).cast("timestamp")
     )

@@ -2,13 +2,14 @@
 
 Features: title type (one-hot), start year, runtime and adult flag (with
 missing values imputed by the training median), and genres (multi-hot).
-The label is a title's mean non-NaN rating over its rating rows. Training
+The label is a title's mean finite rating over its rating rows. Training
 is a distributed linear regression with elastic-net regularisation; all
 feature steps are fitted on the training titles only.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,11 +22,9 @@ NUMERIC = ["startYear", "runtimeMinutes", "isAdult"]
 
 def title_features(titles: DataFrame) -> DataFrame:
     """One row per title key with the raw feature columns; when a key
-    repeats, the row with the smallest (startYear, runtimeMinutes) is used
-    (one aggregation, deterministic)."""
-    first = F.min_by(
-        F.struct("titleType", *NUMERIC, "genres"), F.struct("startYear", "runtimeMinutes")
-    )
+    repeats, the row with the smallest features is used, compared in the
+    order of ``startYear, runtimeMinutes, isAdult, titleType, genres``."""
+    first = F.min(F.struct("startYear", "runtimeMinutes", "isAdult", "titleType", "genres"))
     per_key = titles.groupBy("tconst").agg(first.alias("t"))
     return per_key.select(
         "tconst",
@@ -36,18 +35,29 @@ def title_features(titles: DataFrame) -> DataFrame:
 
 
 def rating_labels(ratings: DataFrame) -> DataFrame:
-    """(tconst, label): mean non-NaN rating per title."""
-    numeric = ratings.where(~F.isnan("averageRating"))
+    """(tconst, label): mean finite rating per title."""
+    numeric = ratings.where(F.abs("averageRating") < float("inf"))  # NaN counts as larger
     return numeric.groupBy("tconst").agg(F.avg(F.col("averageRating").cast("double")).alias("label"))
 
 
-def rating_pipeline() -> Pipeline:
+def fit_rating_model(training: DataFrame) -> PipelineModel:
+    """The fitted pipeline. Training rows are joined once and kept for its
+    steps; every genre there is gets a place in the vocabulary."""
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        genres = training.select(F.explode("genres").alias("genre")).distinct().count()
+        return rating_pipeline(genres).fit(training)
+    finally:
+        training.unpersist()
+
+
+def rating_pipeline(genres: int) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="titleType", outputCol="typeIndex", handleInvalid="keep"),
             OneHotEncoder(inputCols=["typeIndex"], outputCols=["typeVec"], handleInvalid="keep"),
             Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC], strategy="median"),
-            CountVectorizer(inputCol="genres", outputCol="genreVec", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="genres", outputCol="genreVec", binary=True, minDF=1.0, vocabSize=max(genres, 1)),
             VectorAssembler(inputCols=["typeVec", "genreVec", *[f"{c}_f" for c in NUMERIC]], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.1, maxIter=50),
         ]
@@ -56,7 +66,7 @@ def rating_pipeline() -> Pipeline:
 
 def train_rating_model(titles: DataFrame, ratings: DataFrame) -> PipelineModel:
     data = title_features(titles).join(rating_labels(ratings), "tconst")
-    return rating_pipeline().fit(data)
+    return fit_rating_model(data)
 
 
 def rating_prediction(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def holdout_rmse(titles: DataFrame, ratings: DataFrame, *, test_fraction: float
     bucket = F.abs(F.xxhash64("tconst", F.lit(seed))) % 1000
     train = data.where(bucket >= int(test_fraction * 1000))
     test = data.where(bucket < int(test_fraction * 1000))
-    model = rating_pipeline().fit(train)
+    model = fit_rating_model(train)
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     rmse = evaluator.evaluate(model.transform(test))
     mean = train.agg(F.avg("label")).first()[0]

@@ -150,14 +150,15 @@ def people_known_for_by_decade(people: DataFrame, titles: DataFrame) -> DataFram
 
     A key whose title rows disagree on the year counts in each decade. Raw
     elements are joined with raw title rows (both plain shuffles, so a hot
-    title's partition can be split) and repeats are folded afterwards, keyed
-    by (person, decade, title).
+    title's partition can be split). Repeats are folded after a shuffle of
+    their own: folding within the join's partitions would keep them whole.
     """
     elements = people.select("nconst", F.explode("knownForTitles").alias("tconst"))
     decades = titles.where(F.col("startYear").isNotNull()).select(
         "tconst", decade_start("startYear").alias("decade")
     )
-    linked = elements.join(decades, "tconst").select("nconst", "decade", "tconst").distinct()
+    linked = elements.join(decades, "tconst").select("nconst", "decade", "tconst")
+    linked = linked.repartition("nconst", "decade").distinct()
     return linked.groupBy("nconst", "decade").agg(F.count(F.lit(1)).alias("titles"))
 
 

@@ -57,9 +57,10 @@ FROM (SELECT *, count(*) AS n FROM name_basics GROUP BY ALL) GROUP BY nconst HAV
 def dangling_known_for_titles(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Distinct (nconst, tconst) known-for references to keys with no title
     row. The anti-join takes raw rows on both sides (it never multiplies),
-    so a hot title's partition can be split; pairs are made distinct after."""
+    so a hot title's partition can be split; pairs are made distinct after a
+    shuffle of their own, without which the partition would stay whole."""
     elements = people.select("nconst", F.explode("knownForTitles").alias("tconst"))
-    return elements.join(titles.select("tconst"), "tconst", "left_anti").select("nconst", "tconst").distinct()
+    return elements.join(titles.select("tconst"), "tconst", "left_anti").select("nconst", "tconst").repartition("nconst").distinct()
 
 
 DANGLING_KNOWN_FOR_TITLES_SQL = """
@@ -73,11 +74,12 @@ def dangling_crew_people(crew: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct (tconst, nconst, role) crew credits naming nobody in the
     people table; role is 'director' or 'writer'. The anti-join runs on raw
     credits and raw people keys, so a prolific person's partition can be
-    split; credits are made distinct after."""
+    split; credits are made distinct after a shuffle of their own."""
     credits = crew_credits(crew).select(
         "tconst", "nconst", F.when(F.col("directed") == 1, "director").otherwise("writer").alias("role")
     )
-    return credits.join(people.select("nconst"), "nconst", "left_anti").select("tconst", "nconst", "role").distinct()
+    dangling = credits.join(people.select("nconst"), "nconst", "left_anti").select("tconst", "nconst", "role")
+    return dangling.repartition("tconst").distinct()
 
 
 DANGLING_CREW_PEOPLE_SQL = """

@@ -39,17 +39,17 @@ def dump_stream_path(base_dir: str) -> str:
     return table_path(base_dir, "dump_lines")[:-1] + "[t]"
 
 
-def read_dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Dump lines as a stream from Parquet files landing under ``path``.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch,
-    so a producer that writes files in arrival order is consumed in order.
+    Files are taken oldest first. A micro-batch takes all files there are, or
+    ``max_files_per_trigger``. A file counts however old it is: by default
+    Spark passes over files dated a week before the newest one it has seen.
     """
-    return (
-        spark.readStream.schema(DUMP_LINES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+    reader = spark.readStream.schema(DUMP_LINES).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,8 +10,8 @@ exactly once.
 
 * ``start_ingest``: routes lines to the four typed tables and a quarantine,
   and records per-(file, drop) counts;
-* ``start_rating_upsert``: keeps the newest rating per title in the state
-  store and logs every change; ``current_ratings`` resolves the table;
+* ``start_rating_upsert``: logs each batch's newest rating per title;
+  ``current_ratings`` resolves the table;
 * ``start_genre_runtime_stats``: running per-genre runtime statistics.
 """
 
@@ -28,6 +28,7 @@ from cinetab.operators.relational import explode_genres, filter_not_null, runtim
 from cinetab.operators.validation import field_index_of, judge_any_lines, reason_of, typed_columns
 from cinetab.plans.ingest import LINE_COLUMNS, judge_drops, latest_updates, quarantined_rows, upsert, valid_rows
 from cinetab.schemas import FIELD_SPECS, FILE_OF_TABLE
+from cinetab.sources.versions import read_current, replace_table
 
 
 def _batch_dir(root: str, name: str, batch_id: int) -> str:
@@ -101,41 +102,27 @@ def ingested_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 # Rating upsert ---------------------------------------------------------------------------
 
 
-def start_rating_upsert(
-    lines: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep the newest rating per title while lines arrive.
+def start_rating_upsert(lines: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Log the newest rating per title while lines arrive.
 
-    The state store holds, per tconst, the valid rating line of the latest
-    drop (highest line number within it); arrival order is irrelevant, so a
-    late line of an older drop never replaces a newer value. Each batch
-    appends the titles whose newest rating changed to a change log; invalid
-    lines go to a quarantine. Returns the upsert and quarantine queries.
+    Each batch is parsed once and adds the rating of its latest drop (highest
+    line number within it) per title to a change log, and its invalid lines to
+    a quarantine. ``current_ratings`` takes the newest entry, whatever the
+    order of arrival, so a late line of an older drop never wins.
     """
-    judged = judge_drops(lines, "title_ratings")
-    valid = valid_rows(judged, "title_ratings")
-    newest = valid.groupBy("tconst").agg(
-        F.max(F.struct("drop_time", "line_no", "averageRating", "numVotes")).alias("u")
-    ).select(
-        "tconst",
-        F.col("u.averageRating").alias("averageRating"),
-        F.col("u.numVotes").alias("numVotes"),
-        F.col("u.drop_time").alias("drop_time"),
-        F.col("u.line_no").alias("line_no"),
-    )
-
-    def write_changes(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_dir(out_dir, "changes", batch_id))
-
-    writer = newest.writeStream.outputMode("update").foreachBatch(write_changes)
-    query = _run(writer, checkpoint + "/upsert", available_now)
 
-    def write_quarantine(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_dir(out_dir, "quarantine", batch_id))
+    def log(batch: DataFrame, batch_id: int) -> None:
+        judged = judge_drops(batch, "title_ratings").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            order = F.struct("drop_time", "line_no", "averageRating", "numVotes")
+            newest = valid_rows(judged, "title_ratings").groupBy("tconst").agg(F.max(order).alias("u"))
+            newest = newest.select("tconst", "u.averageRating", "u.numVotes", "u.drop_time", "u.line_no")
+            newest.write.mode("overwrite").parquet(_batch_dir(out_dir, "changes", batch_id))
+            quarantined_rows(judged).write.mode("overwrite").parquet(_batch_dir(out_dir, "quarantine", batch_id))
+        finally:
+            judged.unpersist()
 
-    bad = quarantined_rows(judged)
-    quarantine = _run(bad.writeStream.foreachBatch(write_quarantine), checkpoint + "/quarantine", available_now)
-    return query, quarantine
+    return _run(lines.writeStream.foreachBatch(log), checkpoint, available_now)
 
 
 def current_ratings(base: DataFrame, out_dir: str) -> DataFrame:
@@ -159,13 +146,13 @@ def start_genre_runtime_stats(lines: DataFrame, out_dir: str, checkpoint: str, *
     stats = contributions.groupBy("genre").agg(*runtime_stats(["genre"]))
 
     def write_stats(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, "stats"))
+        replace_table(df, os.path.join(out_dir, "stats"))
 
     writer = stats.writeStream.outputMode("complete").foreachBatch(write_stats)
     return _run(writer, checkpoint, available_now)
 
 
 def genre_runtime_stats_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "stats")).select(
+    return read_current(spark, os.path.join(out_dir, "stats")).select(
         "avg_runtime", "min_runtime", "max_runtime", "genre"
     )

@@ -1,53 +1,32 @@
-"""Small tables built by the tests: the four-table sample used to specify the
-catalogue reports, and edge-case rows for ranges, ties, nulls, namesakes and
+"""Small tables built by the tests: a readable catalogue, and edge-case rows for ranges, ties, nulls, namesakes and
 repeated keys. All titles and names are made up for the tests."""
 
 from __future__ import annotations
 
-from cinetab.schemas import NAME_BASICS, TITLE_BASICS, TITLE_CREW, TITLE_RATINGS
+from cinetab.schemas import NAME_BASICS, TITLE_BASICS, TITLE_RATINGS
 
 
 def _titles(spark, rows):
     return spark.createDataFrame(rows, TITLE_BASICS)
 
 
-def sample_tables(spark):
-    """Five movies, two ratings, five crew rows, four people."""
-    titles = _titles(
-        spark,
-        [
-            ("t01", "movie", "Name1", "Name 1", 0, 1999, None, 1, ["Documentary", "Short"]),
-            ("t02", "movie", "Name2", "Name 2", 0, 1991, None, 5, ["Animation", "Short"]),
-            ("t03", "movie", "Name3", "Name 3", 0, 2010, None, 1, ["Documentary", "Short"]),
-            ("t04", "movie", "Name4", "Name 4", 0, 2018, None, 5, ["Animation", "Short"]),
-            ("t05", "movie", "Name5", "Name 5", 0, 2019, None, 3, ["Animation", "Short"]),
-        ],
-    )
-    ratings = spark.createDataFrame([("t01", 7.8, 1156047), ("t02", 8.2, 300001)], TITLE_RATINGS)
-    crew = spark.createDataFrame(
-        [
-            ("t01", None, ["nm01", "nm02"]),
-            ("t02", None, ["nm04"]),
-            ("t03", None, ["nm02", "nm03"]),
-            ("t04", None, ["nm01", "nm03"]),
-            ("t05", None, ["nm02", "nm03"]),
-        ],
-        TITLE_CREW,
-    )
-    people = spark.createDataFrame(
-        [
-            ("nm01", "FName1 SName1", None, None, ["miscellaneous"], ["t01", "t04"]),
-            ("nm02", "FName2 SName2", None, None, ["miscellaneous"], ["t01", "t03", "t05"]),
-            ("nm03", "FName3 SName3", None, None, ["miscellaneous"], ["t03", "t04", "t05"]),
-            ("nm04", "FName4 SName4", None, None, ["miscellaneous"], ["t02"]),
-        ],
-        NAME_BASICS,
-    )
-    return titles, ratings, crew, people
-
-
-def first_two(titles):
-    return titles.where(titles.tconst.isin("t01", "t02"))
+def harbour_tables(spark):
+    """A small catalogue: three films and a short, of which one film has no runtime."""
+    films = [
+        ("tt0000101", "movie", "The Lantern Ferry", 1994, 96, ["Drama", "Romance"]),
+        ("tt0000102", "movie", "Salt Road", 1997, 121, ["Drama", "Adventure"]),
+        ("tt0000103", "short", "Nine Umbrellas", 2012, 14, ["Comedy"]),
+        ("tt0000104", "movie", "Harbour Lights", 2015, None, ["Comedy", "Drama"]),
+    ]
+    titles = _titles(spark, [(k, kind, name, name, 0, year, None, runtime, genres) for k, kind, name, year, runtime, genres in films])
+    scores = [("tt0000101", 7.9, 650000), ("tt0000102", 8.3, 720000), ("tt0000104", 6.1, 1200)]
+    known_for = {
+        "Ines Calder": ["tt0000103", "tt0000104"],
+        "Odo Marsh": ["tt0000101", "tt0000103"],
+        "Pia Lund": ["tt0000104", "tt0000104", "tt0000102"],
+    }
+    people = [(f"nm{i}", name, None, None, None, keys) for i, (name, keys) in enumerate(known_for.items())]
+    return titles, spark.createDataFrame(scores, TITLE_RATINGS), spark.createDataFrame(people, NAME_BASICS)
 
 
 # (tconst, titleType, primaryTitle, startYear, runtimeMinutes, genres, rating, votes)

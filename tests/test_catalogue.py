@@ -1,4 +1,4 @@
-"""Catalogue reports: the specification sample, edge cases, and agreement
+"""Catalogue reports: a small catalogue, edge cases, and agreement
 with DuckDB SQL over whole tables."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 from compare import assert_same_multiset, assert_same_order, duck, duck_rows, spark_rows
-from fixtures import edge_tables, first_two, sample_tables
+from fixtures import edge_tables, harbour_tables
 
 from cinetab import jobs
 from cinetab.plans import catalogue, profiles, quality
@@ -19,30 +19,17 @@ def rows(df):
     return spark_rows(df)
 
 
-# The four-table sample -------------------------------------------------------------
+# A small catalogue ------------------------------------------------------------------
 
 
-def test_sample_genre_runtime_stats(spark):
-    titles, *_ = sample_tables(spark)
-    got = rows(catalogue.genre_runtime_stats(first_two(titles)))
-    assert_same_multiset(got, [(1.0, 1, 1, "Documentary"), (3.0, 1, 5, "Short"), (5.0, 5, 5, "Animation")])
-
-
-def test_sample_popular_top_rated_titles(spark):
-    titles, ratings, _, _ = sample_tables(spark)
-    assert rows(catalogue.popular_top_rated_titles(first_two(titles), ratings)) == [("Name1",)]
-
-
-def test_sample_best_title_by_decade_genre(spark):
-    titles, ratings, _, _ = sample_tables(spark)
-    got = rows(catalogue.best_title_by_decade_genre(first_two(titles), ratings))
-    assert got == [(9, "Animation", "Name2"), (9, "Documentary", "Name1"), (9, "Short", "Name2")]
-
-
-def test_sample_people_with_recent_titles(spark):
-    titles, _, _, people = sample_tables(spark)
-    got = rows(catalogue.people_with_recent_titles(titles, people))
-    assert_same_multiset(got, [("FName2 SName2", 2), ("FName3 SName3", 3)])
+def test_reports_on_a_small_catalogue(spark):
+    titles, ratings, people = harbour_tables(spark)
+    runtimes = [(108.5, 96, 121, "Drama"), (96.0, 96, 96, "Romance"), (121.0, 121, 121, "Adventure"), (14.0, 14, 14, "Comedy")]
+    assert_same_multiset(rows(catalogue.genre_runtime_stats(titles)), runtimes)
+    assert_same_multiset(rows(catalogue.popular_top_rated_titles(titles, ratings)), [("The Lantern Ferry",), ("Salt Road",)])
+    best = [(9, "Adventure", "Salt Road"), (9, "Drama", "Salt Road"), (9, "Romance", "The Lantern Ferry")]
+    assert rows(catalogue.best_title_by_decade_genre(titles, ratings)) == best
+    assert_same_multiset(rows(catalogue.people_with_recent_titles(titles, people)), [("Ines Calder", 2), ("Pia Lund", 2)])
 
 
 # Edge cases -----------------------------------------------------------------------

@@ -18,6 +18,7 @@ from line_rules import parse as py_parse
 from cinetab import jobs
 from cinetab.plans import exports, ingest
 from cinetab.schemas import DUMP_LINES, FILE_OF_TABLE
+from cinetab.sources.versions import current_path, read_current
 
 UTC = dt.timezone.utc
 
@@ -196,7 +197,7 @@ def test_tsv_files_round_trip(spark, sf001, scratch):
     ratings = spark.read.parquet(os.path.join(sf001, "title_ratings.parquet"))
     path = os.path.join(scratch, "ratings_tsv")
     exports.write_lines(exports.title_ratings_lines(ratings), path)
-    back = ingest.load_tsv_strict(spark, path, "title_ratings")
+    back = ingest.load_tsv_strict(spark, current_path(spark, path), "title_ratings")
     assert_same_multiset(spark_rows(back), spark_rows(ratings), digits=7)
 
 
@@ -284,28 +285,83 @@ def test_write_quarantined_splits_outcomes(spark, sf001, scratch):
     dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
     table, quarantine = os.path.join(scratch, "ratings"), os.path.join(scratch, "quarantine")
     ingest.write_quarantined(dump, "title_ratings", table, quarantine)
-    valid = spark.read.parquet(table).count()
-    bad = spark.read.parquet(quarantine)
+    valid = read_current(spark, table).count()
+    bad = read_current(spark, quarantine)
     lines = dump.where("file = 'title.ratings.tsv' AND line_no <> 0").count()
     assert valid + bad.count() == lines
     assert set(bad.columns) >= {"reason", "field_index", "line"}
     ingest.write_quarantined(dump, "title_ratings", table, quarantine)
-    assert spark.read.parquet(table).count() == valid
+    assert read_current(spark, table).count() == valid
 
 
-def test_strict_write_commits_only_valid_drops(spark, sf001, scratch):
+def test_failed_load_leaves_the_table(spark, sf001, scratch):
     dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
     out = os.path.join(scratch, "ratings")
     later = dt.datetime(2026, 12, 2, 4, tzinfo=UTC)
+    expected = spark_rows(ingest.load_drop_strict(dump, "title_ratings"))
+    ingest.write_drop_strict(dump, "title_ratings", out)
     with pytest.raises(Exception, match="invalid"):
         ingest.write_drop_strict(dump, "title_ratings", out, later)
-    assert not os.path.exists(os.path.join(out, "_SUCCESS"))
-    ingest.write_drop_strict(dump, "title_ratings", out)
+    assert_same_multiset(spark_rows(read_current(spark, out)), expected)
     ingest.write_drop_strict(dump, "title_ratings", out)
-    written = spark.read.parquet(out)
-    expected = ingest.load_drop_strict(dump, "title_ratings")
-    assert_same_multiset(spark_rows(written), spark_rows(expected))
-    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert_same_multiset(spark_rows(read_current(spark, out)), expected)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [("load_title_crew", "title_crew"), ("load_title_ratings_quarantined", "title_ratings"), ("merge_rating_drops", "title_ratings")],
+)
+def test_jobs_write_the_table_they_return(spark, sf001, scratch, job, table):
+    run = lambda: spark_rows(getattr(jobs, job)(spark, sf001, work=scratch))
+    first = run()
+    assert first
+    assert_same_multiset(run(), first)
+    assert_same_multiset(spark_rows(read_current(spark, os.path.join(scratch, table))), first)
+    if job.endswith("_quarantined"):
+        assert read_current(spark, os.path.join(scratch, f"{table}_quarantine")).count() > 0
+
+
+def test_single_line_operators(spark, scratch):
+    """Hand-written lines with the values that each operator must give."""
+    drop = dt.datetime(2026, 12, 1, 4, tzinfo=UTC)
+    lines = [
+        ("title.basics.tsv", "tt1\tmovie\tA\t\\N\t0\t1999\t\\N\t90\tDrama,Comedy"),
+        ("title.basics.tsv", "tt2\tmovie\tB\tB\t0\t\\N\t\\N\t\\N\t\\N"),
+        ("title.ratings.tsv", "tt1\t7.5\t1200"),
+    ]
+    made = [(i, file, drop, i + 1, line) for i, (file, line) in enumerate(lines)]
+    spark.createDataFrame(made, DUMP_LINES).write.parquet(os.path.join(scratch, "dump_lines.parquet"))
+    run = lambda job: sorted(spark_rows(getattr(jobs, job)(spark, scratch)))
+    assert run("validate_rows") == [(0, "title.basics.tsv", 9), (1, "title.basics.tsv", 9), (2, "title.ratings.tsv", 3)]
+    decoded = {r[0]: list(r[-1]) for r in jobs.decode_null_marker(spark, scratch).collect()}
+    assert decoded[0] == ["tt1", "movie", "A", None, "0", "1999", None, "90", "Drama,Comedy"]
+    genres = {r[0]: r[-1] for r in jobs.split_list_column(spark, scratch).collect()}
+    assert list(genres[0]) == ["Drama", "Comedy"] and genres[1] is None
+    assert [tuple(r)[-2:] for r in jobs.cast_numeric_columns(spark, scratch).collect()] == [(7.5, 1200)]
+
+
+def test_reports_from_tsv_files(spark, scratch):
+    """Four small files; then one bad line in a file that no report needs fails the job."""
+    files = {
+        "title.basics.tsv": "tt1\tmovie\tFirst\tFirst\t0\t2011\t\\N\t90\tDrama\ntt2\tmovie\tSecond\tSecond\t0\t1995\t\\N\t\\N\tDrama\n",
+        "title.ratings.tsv": "tt2\t8.5\t600000\n",
+        "title.crew.tsv": "tt1\tnm1\t\\N\n",
+        "name.basics.tsv": "nm1\tAda\t\\N\t\\N\t\\N\ttt1,tt1\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write(text)
+    got = [(r.report, r.avg_runtime, r.decade, r.title, r.name, r.title_count) for r in jobs.reports_from_tsv_files(spark, scratch).collect()]
+    assert sorted(got, key=str) == [
+        ("best_title_by_decade_genre", None, 9, "Second", None, None),
+        ("genre_runtime_stats", 90.0, None, None, None, None),
+        ("people_with_recent_titles", None, None, None, "Ada", 2),
+        ("popular_top_rated_titles", None, None, "Second", None, None),
+    ]
+    with open(os.path.join(scratch, "title.crew.tsv"), "a") as out:
+        out.write("tt2\n")
+    with pytest.raises(Exception, match="invalid"):
+        jobs.reports_from_tsv_files(spark, scratch)
 
 
 def test_run_all_tasks_writes_the_four_reports(spark, sf001, scratch):

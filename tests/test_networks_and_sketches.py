@@ -187,3 +187,20 @@ def test_components_long_shuffled_chain(spark):
     crew = spark.createDataFrame(rows, TITLE_CREW)
     got = {n: (c, s) for n, c, s in spark_rows(network.crew_collaboration_components(crew))}
     assert got == {n: ("p000", 300) for n in names}
+
+
+def test_rating_prediction_takes_infinite_ratings_and_tied_rows(spark):
+    """Made-up titles; one key has two rows that differ in type only, given in both orders."""
+    from cinetab.plans import prediction
+    from cinetab.schemas import TITLE_BASICS, TITLE_RATINGS
+
+    titles = [(f"tt{i}", "movie", "A", "A", 0, 1990 + i, None, 80 + i, ["Drama"]) for i in range(12)]
+    titles.append(("tt3", "short", "A", "A", 0, 1993, None, 83, ["Drama"]))
+    scores = [(f"tt{i}", 5.0 + i / 10, 100) for i in range(10)] + [("tt10", float("inf"), 5), ("tt11", float("nan"), 5)]
+    ratings = spark.createDataFrame(scores, TITLE_RATINGS)
+    results = []
+    for rows in (titles, titles[::-1]):
+        found = prediction.rating_prediction(spark.createDataFrame(rows, TITLE_BASICS), ratings).collect()
+        results.append({r.tconst: (r.rated, round(r.predicted_rating, 6)) for r in found})
+    assert results[0] == results[1] and len(results[0]) == 12
+    assert not results[0]["tt10"][0] and not results[0]["tt11"][0]

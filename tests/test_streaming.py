@@ -50,13 +50,11 @@ def test_restart_resumes_and_late_lines_lose(spark, scratch):
     _land(spark, [(2, "title.ratings.tsv", d2, 0, "tconst\taverageRating\tnumVotes"),
                   (3, "title.ratings.tsv", d2, 1, "tt1\t7.0\t20"), (4, "title.ratings.tsv", d2, 2, "bad line")], landing, "f2")
     base = spark.createDataFrame([("tt1", 1.0, 1), ("tt9", 2.0, 2), ("tt9", 2.0, 2)], TITLE_RATINGS)
-    for q in dump_stream.start_rating_upsert(read_dump_stream(spark, landing + "/*"), out, ckpt):
-        q.awaitTermination()
+    dump_stream.start_rating_upsert(read_dump_stream(spark, landing + "/*"), out, ckpt).awaitTermination()
     first = {r.tconst: r.averageRating for r in dump_stream.current_ratings(base, out).collect()}
     assert first == {"tt1": 7.0, "tt2": 6.0, "tt9": 2.0}
     _land(spark, [(5, "title.ratings.tsv", d1, 3, "tt1\t9.9\t99"), (6, "title.ratings.tsv", d2, 3, "tt3\t8.0\t5")], landing, "f3")
-    for q in dump_stream.start_rating_upsert(read_dump_stream(spark, landing + "/*"), out, ckpt):
-        q.awaitTermination()
+    dump_stream.start_rating_upsert(read_dump_stream(spark, landing + "/*"), out, ckpt).awaitTermination()
     final = spark_rows(dump_stream.current_ratings(base, out))
     assert_same_multiset(
         final,
@@ -103,3 +101,30 @@ def test_genre_stats_resume_after_restart(spark, scratch):
     assert_same_multiset(got, [(float(190 / 3), 10, 90, "Drama"), (90.0, 90, 90, "Comedy")], digits=4)
     batch = catalogue.genre_runtime_stats(ingest.load_quarantined(spark.read.parquet(os.path.join(landing, "*")), "title_basics"))
     assert_same_multiset(got, spark_rows(batch))
+
+
+def test_jobs_resume_and_take_files_of_any_age(spark, scratch):
+    """Each job runs twice with one work folder. The file that lands in between
+    is dated eight days before the first; its lines count, and none counts twice.
+    The lines are made up for the test."""
+    d1 = dt.datetime(2026, 12, 1, 4, tzinfo=UTC)
+    data = os.path.join(scratch, "data")
+    table = os.path.join(data, "dump_lines.parquet")
+    title = "tt{0}\tmovie\tA\tA\t0\t2000\t\\N\t{1}\tDrama"
+    new = [(0, "title.ratings.tsv", d1, 1, "tt1\t5.0\t10"), (1, "title.basics.tsv", d1, 1, title.format(1, 90))]
+    old = [(2, "title.ratings.tsv", d1, 2, "tt2\t6.0\t10"), (3, "title.basics.tsv", d1, 2, title.format(2, 10))]
+    spark.createDataFrame([("tt9", 2.0, 2)], TITLE_RATINGS).write.parquet(os.path.join(data, "title_ratings.parquet"))
+    run = lambda name: getattr(jobs, name)(spark, data, work=os.path.join(scratch, name))
+    names = ("stream_ingest_dump_lines", "stream_merge_rating_drops", "stream_genre_runtime_stats")
+    spark.createDataFrame(new, DUMP_LINES).coalesce(1).write.parquet(table)
+    for name in names:
+        run(name).collect()
+    before = set(os.listdir(table))
+    spark.createDataFrame(old, DUMP_LINES).coalesce(1).write.mode("append").parquet(table)
+    for file in set(os.listdir(table)) - before:
+        path = os.path.join(table, file)
+        os.utime(path, (os.path.getmtime(path) - 8 * 86400,) * 2)
+    counts, ratings, stats = (run(name).collect() for name in names)
+    assert sorted((r.file, r.lines) for r in counts) == [("title.basics.tsv", 2), ("title.ratings.tsv", 2)]
+    assert sorted((r.tconst, r.averageRating) for r in ratings) == [("tt1", 5.0), ("tt2", 6.0), ("tt9", 2.0)]
+    assert [(r.genre, r.avg_runtime, r.min_runtime, r.max_runtime) for r in stats] == [("Drama", 50.0, 10, 90)]
