@@ -156,7 +156,7 @@ def train(texts: list[np.ndarray], n_ids: int, steps: int = 500, batch: int = 12
     classes = np.full(n_ids + 1, OUTPUTS - 1)
     classes[top] = np.arange(len(top))
     rest = np.where(classes[:-1] == OUTPUTS - 1, counts + 1.0, 0)
-    within = np.append(np.where(rest > 0, np.log10(np.maximum(rest, 1) / rest.sum()), 0), 0)
+    within = np.append(np.where(rest > 0, np.log10(np.maximum(rest, 1) / max(rest.sum(), 1)), 0), 0)
     classes[-1] = OUTPUTS  # the start is an input only
     rng = np.random.default_rng(seed)
     shapes = {

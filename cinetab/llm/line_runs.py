@@ -98,9 +98,9 @@ def without_lines(docs: DataFrame, frequent: DataFrame, keys: DataFrame, min_cha
     to their documents.
     """
     found = keys.join(frequent, "key").select("row", "key").repartition("row")
-    found = found.groupBy("row").agg(F.collect_set("key").alias("_drop"))
+    found = found.groupBy(F.col("row").alias("_found")).agg(F.collect_set("key").alias("_drop"))
     names = docs.columns
-    joined = docs.withColumn("_row", row_key("doc_id", "text")).join(found, F.col("_row") == found["row"], "left")
+    joined = docs.withColumn("_row", row_key("doc_id", "text")).join(found, F.col("_row") == F.col("_found"), "left")
     schema = docs.select(*names, F.lit(0).cast("long").alias("_n_lines"), F.lit(0).cast("long").alias("_n_dropped")).schema
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

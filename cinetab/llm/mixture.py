@@ -110,10 +110,10 @@ def mix(
     within = Window.partitionBy("lang", "source", "bucket").orderBy("place", "_row").rowsBetween(Window.unboundedPreceding, 0)
     reached = F.col("before") + F.sum("tokens").over(within) <= F.col("rest")
     chosen = dealt.join(saved(sums, "mixture-buckets"), ["lang", "source", "bucket"]).select(
-        "_row", "domain", (F.col("whole") + reached.cast("long")).alias("copies")
+        "_row", "domain", (F.col("whole") + reached.cast("long")).alias("_copies")
     )
-    chosen = chosen.where("copies > 0")
-    return keyed.join(chosen, "_row").drop("_row").withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
+    chosen = chosen.where("_copies > 0")
+    return keyed.join(chosen, "_row").drop("_row").withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies")
 
 
 def mixture(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -253,13 +253,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     """
     new = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     names = [c for c in docs.columns if c not in new]
-    spans = saved(repeated_spans(docs, length, anchor, keep_first), "repeated-spans").withColumnRenamed("row", "_row")
-    joined = docs.select(*names, row_hash().alias("_of")).join(spans, F.col("_of") == F.col("_row"), "left").select(*names, "spans")
+    spans = saved(repeated_spans(docs, length, anchor, keep_first), "repeated-spans").withColumnsRenamed({"row": "_row", "spans": "_spans"})
+    joined = docs.select(*names, row_hash().alias("_of")).join(spans, F.col("_of") == F.col("_row"), "left").select(*names, "_spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
+            for text, spans in zip(batch.column("text"), batch.column("_spans")):
                 data = (text.as_py() or "").encode()
                 kept, at, runs = [], 0, 0
                 for a, z in sorted((s["a"], s["z"]) for s in spans.as_py() or ()):
