@@ -11,7 +11,7 @@ all others share one, and divide its probability by their counts.
 
 Word counts never travel as single rows. Tasks pack the words of a slice of
 documents by hash, each part of the hash space is counted in one task, and
-what returns is one partial sum per document and part.
+what returns is one partial sum per document and part, packed in the same way.
 """
 
 from __future__ import annotations
@@ -89,7 +89,13 @@ def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray
     return np.where(inputs < 0, start, inputs), tokens[first[:, None] + np.arange(2 * STEP, 3 * STEP)], of
 
 
-MASK = np.where(np.arange(2 * STEP) <= np.arange(STEP)[:, None] + STEP, 0, -1e9).astype(np.float32)
+VISIBLE = (np.arange(2 * STEP) <= np.arange(STEP)[:, None] + STEP).astype(np.float32)
+
+
+def bounded_exp(scores: np.ndarray, largest: float = 60) -> np.ndarray:
+    """exp() in place, scores beyond ``largest`` counting as that: sums stay finite
+    without a search for each row's largest score."""
+    return np.exp(np.clip(scores, -largest, largest, out=scores), out=scores)
 
 
 @dataclass
@@ -101,34 +107,38 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All layers; the last says how much likelier than usual each class is (logarithms)."""
         w = self.weights
-        x = w["tokens"][inputs] + w["places"]
+        x = w["tokens"].take(inputs, axis=0)
+        x += w["places"]
         q, k, v = x[:, STEP:] @ w["query"], x @ w["key"], x @ w["value"]
-        s = q @ k.transpose(0, 2, 1) + MASK
-        a = np.exp(s - s.max(axis=2, keepdims=True))
+        a = bounded_exp(q @ k.transpose(0, 2, 1))
+        a *= VISIBLE
         a /= a.sum(axis=2, keepdims=True)
-        h = x[:, STEP:] + a @ v
-        g = np.maximum(h @ w["hidden"], 0)
-        return x, q, k, v, a, h, g, g @ w["output"] + w["usual"]
+        h = a @ v
+        h += x[:, STEP:]
+        g = h @ w["hidden"]
+        np.maximum(g, 0, out=g)
+        return x, q, k, v, a, h, g, g @ w["output"]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text (ids)."""
         inputs, targets, of = windows(texts, len(self.classes) - 1)
-        total = np.zeros(len(texts))
-        for i in range(0, len(of), 1024):
-            t = targets[i : i + 1024]
-            out = self.forward(self.classes[inputs[i : i + 1024]])[-1]
-            out -= out.max(axis=2, keepdims=True)
-            chosen = np.take_along_axis(out, self.classes[np.maximum(t, 0)][..., None], axis=2)[..., 0] - np.log(np.exp(out).sum(axis=2))
-            p = np.where(t >= 0, chosen / np.log(10) + self.within[t], 0)
-            total += np.bincount(of[i : i + 1024], p.sum(axis=1), len(texts))
-        return total
+        total = np.zeros(len(of))
+        usual = np.exp(self.weights["usual"])
+        for i in range(0, len(of), 64):  # so few that all arrays stay in the processor's cache
+            t = targets[i : i + 64]
+            p = bounded_exp(self.forward(self.classes[inputs[i : i + 64]])[-1])
+            target = self.classes[np.maximum(t, 0)]
+            chosen = np.log10(np.take_along_axis(p, target[..., None], axis=2)[..., 0]) + np.log10(usual)[target] - np.log10(p @ usual)
+            total[i : i + 64] = np.where(t >= 0, chosen + self.within[t], 0).sum(axis=1)
+        return np.bincount(of, total, len(texts))
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log-likelihood of the target classes."""
         w = self.weights
         x, q, k, v, a, h, g, out = self.forward(inputs)
-        p = np.exp(out - out.max(axis=2, keepdims=True))
+        p = bounded_exp(out) * np.exp(w["usual"])
         d = -p / p.sum(axis=2, keepdims=True)
         np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) + 1, 2)
         d *= real[..., None] / real.sum()
@@ -234,30 +244,50 @@ def _packed_words(parts: int):
     return pack
 
 
-SUMS = "row long, logs double, known long, tokens long, distinct long"
+def _unpacked(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> list[np.ndarray]:
+    """Each column's packed arrays in a row."""
+    columns = {n: [np.empty(0, t)] for n, t in types.items()}
+    for batch in batches:
+        for n, arrays in columns.items():
+            arrays += [np.frombuffer(x.as_py(), types[n]) for x in batch.column(n)]
+    return [np.concatenate(columns.pop(n)) for n in types]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A part's documents with the sum of log10(count + 1) over their words; one more row has the part's totals."""
-    names = [f.split()[0] for f in SUMS.split(", ")]
-    columns = {n: [] for n in ("docs", "learnt", "sizes", "words", "times")}
-    types = {"docs": np.int64, "learnt": bool, "sizes": np.uint32, "words": np.uint64, "times": np.uint32}
-    for batch in batches:
-        for n, parts in columns.items():
-            parts += [np.frombuffer(x.as_py(), types[n]) for x in batch.column(n)]
-    if not columns["docs"]:
-        return
-    docs, learnt, sizes, words, times = (np.concatenate(columns.pop(n)) for n in types)
-    of = np.repeat(np.arange(len(docs)), sizes)
-    distinct, word = np.unique(words, return_inverse=True)
-    counts = np.bincount(word, times * learnt[of], len(distinct))
-    sums = np.bincount(of, times * np.log10(counts + 1)[word], len(docs))
-    known = np.bincount(of, times * (counts > 0)[word], len(docs)).astype(np.int64)
-    # Several slices or none may repeat a document; rows of one document are added up later.
-    none = pa.nulls(len(docs), pa.int64())
-    yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(sums), pa.array(known), none, none], names)
-    totals = (None, None, None, int(counts.sum()), int((counts > 0).sum()))
-    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(totals, (pa.int64(), pa.float64(), *[pa.int64()] * 3))], names)
+SUMS = "home int, docs binary, logs binary, known binary, tokens long, distinct long"
+
+
+def _counted(parts: int):
+    """One part of the hash space to its documents' sums of log10(count + 1) over words, packed by the
+    documents' home. The first row has the part's totals."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = {"docs": np.int64, "learnt": bool, "sizes": np.uint32, "words": np.uint64, "times": np.uint32}
+        docs, learnt, sizes, words, times = _unpacked(batches, types)
+        if not len(docs):
+            return
+        distinct, word = np.unique(words, return_inverse=True)
+        counts = np.bincount(word, times * np.repeat(learnt, sizes), len(distinct))
+        docs, of = np.unique(docs, return_inverse=True)  # rows that repeat a document add up
+        of = np.repeat(of, sizes)
+        logs = np.bincount(of, times * np.log10(counts + 1)[word], len(docs))
+        known = np.bincount(of, times * (counts > 0)[word], len(docs)).astype(np.int64)
+        home = docs % parts
+        totals = (int(counts.sum()), int((counts > 0).sum()))
+        rows = []
+        for p in np.unique(home).tolist():
+            rows.append((p, *(x[home == p].tobytes() for x in (docs, logs, known)), *(totals if not rows else (0, 0))))
+        types = [pa.int32(), *[pa.binary()] * 3, *[pa.int64()] * 2]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [f.split()[0] for f in SUMS.split(", ")])
+
+    return count
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of one home with their sums over all parts."""
+    docs, logs, known = _unpacked(batches, {"docs": np.int64, "logs": np.float64, "known": np.int64})
+    docs, of = np.unique(docs, return_inverse=True)
+    columns = (docs, np.bincount(of, logs, len(docs)), np.bincount(of, known, len(docs)).astype(np.int64))
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "logs", "known"])
 
 
 def score(docs: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
@@ -272,7 +302,7 @@ def score(docs: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
     row = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
     docs = docs.select("doc_id", row.alias("row"), held_out().alias("held_out"), "text")
     packed = docs.mapInArrow(_packed_words(parts), PACKED).repartitionById(parts, F.col("part"))
-    sums = saved(packed.mapInArrow(_counted, SUMS), "word-sums")
+    sums = saved(packed.mapInArrow(_counted(parts), SUMS), "word-sums")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,7 +320,8 @@ def score(docs: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
     totals = sums.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     n, distinct = totals[0] + ends, totals[1] + (ends > 0)
     copies = scored.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
-    per_row = sums.where("row IS NOT NULL").groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
+    per_row = sums.select("home", "docs", "logs", "known").repartitionById(parts, F.col("home"))
+    per_row = per_row.mapInArrow(_added, "row long, logs double, known long")
     per_row = per_row.join(copies, "row").select("row", (F.col("logs") / F.col("copies")).alias("logs"), (F.col("known") / F.col("copies")).alias("known"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
     base = zero("logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(n + distinct + 1))
