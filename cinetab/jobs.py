@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 from cinetab.functions import text
 from cinetab.operators import relational as rel
 from cinetab.operators.validation import judge_any_lines, require_valid
-from cinetab.plans import approx, catalogue, drop_reports, exports, ingest, network, prediction, profiles, quality
+from cinetab.plans import (
+    approx,
+    catalogue,
+    charts,
+    drop_reports,
+    exports,
+    ingest,
+    network,
+    prediction,
+    profiles,
+    quality,
+    refresh,
+    relations,
+)
 from cinetab.session import new_work_dir
 from cinetab.sources import (
     drop_literal,
@@ -45,6 +58,14 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "name_basics")
 
 
+def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "title_episode")
+
+
+def _principals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "title_principals")
+
+
 # Catalogue reports ----------------------------------------------------------------
 
 
@@ -305,6 +326,24 @@ def merge_title_drops(spark: SparkSession, data_dir: str, work: str | None = Non
     return _written(merged, "title_basics", work)
 
 
+def refresh_catalogue(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """All four tables brought up to date from every drop; returns what changed per table."""
+    path = f"{work or new_work_dir(spark, 'tables')}/catalogue"
+    tables = read_catalogue(spark, data_dir)
+    base = {
+        "title_basics": tables.titles,
+        "title_ratings": tables.ratings,
+        "title_crew": tables.crew,
+        "name_basics": tables.people,
+    }
+    return refresh.refresh_catalogue(base, read_dump_lines(spark, data_dir), path)
+
+
+def title_record_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Every published version of each title record with the time in which it held."""
+    return _written(refresh.title_record_history(read_dump_lines(spark, data_dir)), "title_record_history", work)
+
+
 def export_title_ratings_tsv(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The ratings table as headerless dump-format lines."""
     path = f"{work or new_work_dir(spark, 'export')}/title_ratings_tsv"
@@ -325,6 +364,55 @@ def run_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_reports.run_all_tasks(read_dump_lines(spark, data_dir), new_work_dir(spark, "drop-reports"))
 
 
+# Charts, pages and recommendations --------------------------------------------------------
+
+
+def top_250_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 250 best movies by a score that few votes pull to the mean."""
+    return charts.top_250_movies(_titles(spark, data_dir), _ratings(spark, data_dir))
+
+
+def series_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series season by season: episodes, mean rating, best episode and change."""
+    return charts.series_season_ratings(
+        _episodes(spark, data_dir), _titles(spark, data_dir), _ratings(spark, data_dir)
+    )
+
+
+def title_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete record per title: details, rating, people and number of episodes."""
+    return charts.title_pages(
+        _titles(spark, data_dir),
+        _ratings(spark, data_dir),
+        _crew(spark, data_dir),
+        _principals(spark, data_dir),
+        _episodes(spark, data_dir),
+        _people(spark, data_dir),
+    )
+
+
+def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each title, the ten titles that share the most of its people."""
+    return relations.related_titles(_people(spark, data_dir), _titles(spark, data_dir))
+
+
+def frequent_costars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of actors with at least three common titles."""
+    return relations.frequent_costars(
+        _principals(spark, data_dir), _titles(spark, data_dir), _people(spark, data_dir)
+    )
+
+
+def actor_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each actor is in the network of people who act together."""
+    return relations.actor_network_rank(_principals(spark, data_dir))
+
+
+def likely_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People probably entered twice: same name, birth year and a common known-for title."""
+    return relations.likely_duplicate_people(_people(spark, data_dir))
+
+
 # Networks, sketches and models ------------------------------------------------------------
 
 

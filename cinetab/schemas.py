@@ -65,15 +65,37 @@ DUMP_LINES = T.StructType(
     ]
 )
 
+TITLE_EPISODE = T.StructType(
+    [
+        T.StructField("tconst", T.StringType(), False),
+        T.StructField("parentTconst", T.StringType(), False),
+        T.StructField("seasonNumber", T.IntegerType()),
+        T.StructField("episodeNumber", T.IntegerType()),
+    ]
+)
+
+TITLE_PRINCIPALS = T.StructType(
+    [
+        T.StructField("tconst", T.StringType(), False),
+        T.StructField("ordering", T.IntegerType(), False),
+        T.StructField("nconst", T.StringType(), False),
+        T.StructField("category", T.StringType()),
+        T.StructField("job", T.StringType()),
+        T.StructField("characters", T.ArrayType(T.StringType())),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "title_basics": TITLE_BASICS,
     "title_ratings": TITLE_RATINGS,
     "title_crew": TITLE_CREW,
     "name_basics": NAME_BASICS,
+    "title_episode": TITLE_EPISODE,
+    "title_principals": TITLE_PRINCIPALS,
     "dump_lines": DUMP_LINES,
 }
 
-# Key column of each typed table.
+# Key column of each typed table that the daily dumps update.
 TABLE_KEYS = {
     "title_basics": "tconst",
     "title_ratings": "tconst",

@@ -43,6 +43,22 @@ def replace_table(df: DataFrame, path: str, source: str = "parquet", **options:
     return target
 
 
+def replace_tables(tables: dict[str, DataFrame], path: str) -> str:
+    """Writes several tables as one new version under ``path``, each in the
+    version's subfolder of its name; returns the version's folder.
+
+    The version counts once all of them are written, so readers never see new
+    tables next to old ones.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = f"{path}/{PREFIX}{max(_versions(spark, path), default=0) + 1:06d}"
+    for name, df in tables.items():
+        df.write.parquet(f"{version}/{name}")
+    done = spark._jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
+    return version
+
+
 def read_current(spark: SparkSession, path: str, source: str = "parquet") -> DataFrame:
     """The newest complete version of the table at ``path``."""
     return spark.read.format(source).load(current_path(spark, path))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics", "dump_lines")
+TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics", "title_episode", "title_principals", "dump_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
