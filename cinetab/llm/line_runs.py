@@ -75,29 +75,42 @@ class LineRuns:
         return saved(self.counts().where(F.col("documents") >= min_documents).select("key"), "frequent-lines")
 
 
-def keyed_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+def keyed_lines(docs: DataFrame, min_chars: int = 1, *along: str) -> DataFrame:
     """(row, key): each document's distinct line keys, ``row`` being its row key.
-    Rows that repeat a document give their lines again, as documents of their own."""
+    Rows that repeat a document give their lines again, as documents of their own.
+    Columns named in ``along`` go with every line."""
+    docs = docs.select(row_key("doc_id", "text").alias("row"), "text", *along)
+    schema = docs.select("row", F.col("row").alias("key"), *along).schema
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = [], []
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
+            of, keys = [], []
+            for i, text in enumerate(batch.column("text")):
                 own = {k for k in line_keys(text.as_py(), min_chars) if k}
-                rows += [row] * len(own)
+                of += [i] * len(own)
                 keys += own
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(keys, pa.binary())], ["row", "key"])
+            row, *others = (batch.column(c).take(pa.array(of, pa.int64())) for c in ("row", *along))
+            yield pa.RecordBatch.from_arrays([row, pa.array(keys, pa.binary()), *others], ["row", "key", *along])
 
-    return docs.select(row_key("doc_id", "text").alias("row"), "text").mapInArrow(lines, "row binary, key binary")
+    return docs.mapInArrow(lines, schema)
 
 
-def without_lines(docs: DataFrame, frequent: DataFrame, keys: DataFrame, min_chars: int = 1) -> DataFrame:
-    """``docs`` without the lines whose keys are in ``frequent``; adds n_lines and n_dropped.
+def after_first(found: DataFrame) -> DataFrame:
+    """(row, key, doc_id) lines of documents, without those of each line's first document:
+    the one with the smallest id, null ids last. Rows repeating that document are first too."""
+    found = saved(found, "frequent-line-places")
+    first = found.groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    first = saved(first.select("key", F.col("first.row").alias("first")), "first-documents")
+    return found.join(first, "key").where("row != first")
+
+
+def without_lines(docs: DataFrame, found: DataFrame, min_chars: int = 1) -> DataFrame:
+    """``docs`` without the lines in ``found`` (row, key); adds n_lines and n_dropped.
 
     This is the anti-join of lines and index; only matching keys travel back
     to their documents.
     """
-    found = keys.join(frequent, "key").select("row", "key").repartition("row")
+    found = found.select("row", "key").repartition("row")
     found = found.groupBy(F.col("row").alias("_found")).agg(F.collect_set("key").alias("_drop"))
     names = docs.columns
     joined = docs.withColumn("_row", row_key("doc_id", "text")).join(found, F.col("_row") == F.col("_found"), "left")
@@ -123,22 +136,25 @@ def without_lines(docs: DataFrame, frequent: DataFrame, keys: DataFrame, min_cha
 
 
 def drop_frequent_lines(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, batches: int = 3
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, batches: int = 3, keep_first: bool = False
 ) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines found in ``min_documents`` documents or more.
 
-    All copies of such a line go, the first too. ``n_lines`` (before) and
+    All copies of such a line go, the first too; with ``keep_first`` the first
+    document that has it (see :func:`after_first`) keeps it, so no text is lost
+    from the corpus however often it was copied. ``n_lines`` (before) and
     ``n_dropped`` are added, replacing columns of these names. A null or
     empty text has one empty line; keys shorter than ``min_chars`` code
     points always stay; a null text of which nothing is dropped stays null.
     Every row counts as a document of its own, also if it repeats another.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    keys = saved(keyed_lines(docs, min_chars), "line-keys")
+    keys = saved(keyed_lines(docs, min_chars, *["doc_id"] * keep_first), "line-keys")
     runs = LineRuns(docs.sparkSession)
     for i in range(batches):
         runs.add(keys.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == i).select("key"))
-    return without_lines(docs, runs.frequent(min_documents), keys, min_chars)
+    found = keys.join(runs.frequent(min_documents), "key")
+    return without_lines(docs, after_first(found) if keep_first else found, min_chars)
 
 
 def shared_line_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Without the lines that ten or more documents share; ``n_chars`` follows the text."""
-    kept = line_runs.drop_frequent_lines(docs)
+    """Lines that ten or more documents share stay in the first of them only; ``n_chars`` follows the text.
+    Documents of which no word is left go: others have all they said."""
+    kept = line_runs.drop_frequent_lines(docs, keep_first=True)
+    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
