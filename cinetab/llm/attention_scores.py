@@ -6,8 +6,10 @@ words before each word. The model is trained here, in numpy, on a bounded
 sample; counts cover every document that may be learnt from.
 
 Attention works on overlapping windows: each token is scored once, with 16 to
-31 tokens before it in view. Frequent subwords have an output of their own;
-all others share one, and divide its probability by their counts.
+31 tokens before it in view. Every subword has an embedding of its own. The
+most frequent ones are predicted directly, all others in two levels: a class
+of subwords of similar frequency, then the subword within it. Both levels
+depend on the words before.
 
 Word counts never travel as single rows. Tasks pack the words of a slice of
 documents by hash, each part of the hash space is counted in one task, and
@@ -30,8 +32,9 @@ from pyspark.sql import functions as F
 from cinetab.llm.tables import read_table, saved
 from cinetab.llm.text_arrays import LOWER, slices, words_of
 
+DIRECT = 32  # subwords predicted directly
+CLASSES = 32  # of all others
 TRAINING_DOCUMENTS = 1500
-OUTPUTS = 128
 WIDTH = 16
 STEP = 16  # tokens scored per window, and tokens before them
 LOWER_TABLE = LOWER.tobytes()
@@ -100,12 +103,27 @@ def bounded_exp(scores: np.ndarray, largest: float = 60) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """One layer of causal self-attention over output classes."""
+    """One layer of causal self-attention. Subwords are numbered by frequency, so a class is a range of ranks."""
 
-    classes: np.ndarray  # class of each subword id, the start last
-    within: np.ndarray  # log10 probability of each id within its class
+    ranks: np.ndarray  # of each subword id, the start last
+    edges: np.ndarray  # first rank of each class, and the end
+    within: np.ndarray  # share of each rank in its class, by counts
     weights: dict[str, np.ndarray]
 
+    def __post_init__(self):
+        self.classes = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
+
+    def by_class(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """Positions in ``ranks`` by class, for classes of several subwords, with the range of the class."""
+        classes = self.classes[ranks]
+        order = np.argsort(classes, kind="stable")
+        cuts = np.searchsorted(classes[order], np.arange(len(self.edges)))
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.edges) > 1)).tolist():
+            members = slice(int(self.edges[k]), int(self.edges[k + 1]))
+            most = max(1, (1 << 20) // (members.stop - members.start))
+            for i in range(cuts[k], cuts[k + 1], most):
+                yield order[i : min(i + most, cuts[k + 1])], members
+
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """All layers; the last says how much likelier than usual each class is (logarithms)."""
         w = self.weights
@@ -123,28 +141,58 @@ class AttentionModel:
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text (ids)."""
-        inputs, targets, of = windows(texts, len(self.classes) - 1)
+        inputs, targets, of = windows(texts, len(self.ranks) - 1)
         total = np.zeros(len(of))
         usual = np.exp(self.weights["usual"])
+        rare = []
         for i in range(0, len(of), 64):  # so few that all arrays stay in the processor's cache
-            t = targets[i : i + 64]
-            p = bounded_exp(self.forward(self.classes[inputs[i : i + 64]])[-1])
-            target = self.classes[np.maximum(t, 0)]
-            chosen = np.log10(np.take_along_axis(p, target[..., None], axis=2)[..., 0]) + np.log10(usual)[target] - np.log10(p @ usual)
-            total[i : i + 64] = np.where(t >= 0, chosen + self.within[t], 0).sum(axis=1)
+            real = targets[i : i + 64] >= 0
+            target = self.ranks[np.maximum(targets[i : i + 64], 0)]
+            *_, g, out = self.forward(self.ranks[inputs[i : i + 64]])
+            p, classes = bounded_exp(out), self.classes[target]
+            chosen = np.log10(np.take_along_axis(p, classes[..., None], axis=2)[..., 0]) + np.log10(usual)[classes] - np.log10(p @ usual)
+            total[i : i + 64] = np.where(real, chosen, 0).sum(axis=1)
+            at = np.nonzero(real & (classes >= DIRECT))
+            rare.append((at[0] + i, target[at], g[at]))
+            if len(rare) == 64 or i + 64 >= len(of):
+                window, target, g = map(np.concatenate, zip(*rare))
+                np.add.at(total, window, self.score_within(target, g))
+                rare = []
         return np.bincount(of, total, len(texts))
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean log-likelihood of the target classes."""
+    def score_within(self, targets: np.ndarray, g: np.ndarray) -> np.ndarray:
+        """The log10 probability of each target (rank) within its class."""
+        out = np.zeros(len(targets))
+        for at, members in self.by_class(targets):
+            p = bounded_exp(g[at] @ self.weights["members"][members].T)
+            chosen = p[np.arange(len(at)), targets[at] - members.start]
+            out[at] = np.log10(chosen) + np.log10(self.within[targets[at]]) - np.log10(p @ self.within[members])
+        return out
+
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> list[tuple[str, slice | np.ndarray, np.ndarray]]:
+        """Of the mean log-likelihood of the targets (ranks): weights, which of their rows, and gradient."""
         w = self.weights
         x, q, k, v, a, h, g, out = self.forward(inputs)
         p = bounded_exp(out) * np.exp(w["usual"])
         d = -p / p.sum(axis=2, keepdims=True)
-        np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) + 1, 2)
+        classes = self.classes[targets][..., None]
+        np.put_along_axis(d, classes, np.take_along_axis(d, classes, 2) + 1, 2)
         d *= real[..., None] / real.sum()
         flat = lambda m: m.reshape(-1, m.shape[-1])
         up = {"output": flat(g).T @ flat(d), "usual": flat(d).sum(axis=0)}
-        dg = (d @ w["output"].T) * (g > 0)
+        dg = d @ w["output"].T
+        rare = np.nonzero((real > 0) & (classes[..., 0] >= DIRECT))
+        target, seen, back = targets[rare], g[rare], np.zeros((len(rare[0]), g.shape[2]), np.float32)
+        of_members = []
+        for at, members in self.by_class(target):
+            p = bounded_exp(seen[at] @ w["members"][members].T) * self.within[members]
+            d = -p / p.sum(axis=1, keepdims=True)
+            d[np.arange(len(at)), target[at] - members.start] += 1
+            d /= real.sum()
+            back[at] = d @ w["members"][members]
+            of_members.append(("members", members, d.T @ seen[at]))
+        dg[rare] += back
+        dg *= g > 0
         up["hidden"] = flat(h).T @ flat(dg)
         dh = dg @ w["hidden"].T
         da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
@@ -154,42 +202,62 @@ class AttentionModel:
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, STEP:] += dh + dq @ w["query"].T
         up["places"] = dx.sum(axis=0)
-        up["tokens"] = np.zeros_like(w["tokens"])
-        np.add.at(up["tokens"], inputs.ravel(), flat(dx))
-        return up
-
-
-def train(texts: list[np.ndarray], n_ids: int, steps: int = 500, batch: int = 128, rate: float = 0.01, seed: int = 1) -> AttentionModel:
-    """Fits the model to texts of subword ids below ``n_ids``; without texts all ids are equally likely."""
-    counts = np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64), minlength=n_ids)
-    top = np.argsort(-counts, kind="stable")[: OUTPUTS - 1]
-    classes = np.full(n_ids + 1, OUTPUTS - 1)
-    classes[top] = np.arange(len(top))
-    rest = np.where(classes[:-1] == OUTPUTS - 1, counts + 1.0, 0)
-    within = np.append(np.where(rest > 0, np.log10(np.maximum(rest, 1) / max(rest.sum(), 1)), 0), 0)
-    classes[-1] = OUTPUTS  # the start is an input only
+        order = np.argsort(inputs, axis=None, kind="stable")
+        used, first = np.unique(inputs.ravel()[order], return_index=True)
+        return [*((k, slice(None), v) for k, v in up.items()), ("tokens", used, np.add.reduceat(flat(dx)[order], first)), *of_members]
+
+
+def untrained(counts: np.ndarray, seed: int = 1) -> AttentionModel:
+    """A model that knows how often each subword id occurs, but nothing of what comes before it."""
+    n = len(counts)
+    order = np.argsort(-counts, kind="stable")
+    ranks = np.empty(n + 1, np.int64)
+    ranks[order], ranks[n] = np.arange(n), n  # the start is an input only
+    edges = np.arange(min(DIRECT, n) + 1)
+    if n > DIRECT:
+        edges = np.union1d(edges, np.geomspace(DIRECT, n, CLASSES + 1).round().astype(np.int64))
+    counts = counts[order] + 1.0
+    usual = np.add.reduceat(counts, edges[:-1])
     rng = np.random.default_rng(seed)
     shapes = {
-        "tokens": (OUTPUTS + 1, WIDTH), "places": (2 * STEP, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-        "value": (WIDTH, WIDTH), "hidden": (WIDTH, 2 * WIDTH), "output": (2 * WIDTH, OUTPUTS),
+        "tokens": (n + 1, WIDTH), "places": (2 * STEP, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
+        "value": (WIDTH, WIDTH), "hidden": (WIDTH, 2 * WIDTH),
     }
     weights = {k: (rng.standard_normal(s) / np.sqrt(WIDTH)).astype(np.float32) for k, s in shapes.items()}
-    usual = np.bincount(classes[:-1], counts, OUTPUTS) + 1
+    weights["output"] = np.zeros((2 * WIDTH, len(usual)), np.float32)
+    weights["members"] = np.zeros((n, 2 * WIDTH), np.float32)
     weights["usual"] = np.log(usual / usual.sum()).astype(np.float32)
-    weights["output"] *= 0
-    model = AttentionModel(classes, within, weights)
-    if not texts:
-        return model
-    inputs, targets, _ = windows(texts, n_ids)
-    inputs, real, targets = classes[inputs], (targets >= 0).astype(np.float32), classes[np.maximum(targets, 0)]
-    mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        at = rng.integers(0, len(inputs), batch)
-        pace = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for k, up in model.gradients(inputs[at], targets[at], real[at]).items():
-            mean[k] = 0.9 * mean[k] + 0.1 * up
-            square[k] = 0.99 * square[k] + 0.01 * up**2
-            weights[k] += (pace * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
+    return AttentionModel(ranks, edges, (counts / np.repeat(usual, np.diff(edges))).astype(np.float32), weights)
+
+
+class Practice:
+    """Steps that fit a model's weights in place; rows of weights that a batch doesn't use cost nothing."""
+
+    def __init__(self, model: AttentionModel):
+        self.model = model
+        self.steps = 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """One step on some windows (ids)."""
+        self.steps += 1
+        ranks, real = self.model.ranks, (targets >= 0).astype(np.float32)
+        pace = rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        for k, rows, up in self.model.gradients(ranks[inputs], ranks[np.maximum(targets, 0)], real):
+            mean = self.mean[k][rows] = 0.9 * self.mean[k][rows] + 0.1 * up
+            square = self.square[k][rows] = 0.99 * self.square[k][rows] + 0.01 * up**2
+            self.model.weights[k][rows] += (pace * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+
+
+def train(texts: list[np.ndarray], n_ids: int, steps: int = 500, batch: int = 128, rate: float = 0.01, seed: int = 1) -> AttentionModel:
+    """Fits a model to texts of subword ids below ``n_ids``; without texts all ids are equally likely."""
+    model = untrained(np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64), minlength=n_ids), seed)
+    if texts:
+        inputs, targets, _ = windows(texts, n_ids)
+        rng, practice = np.random.default_rng(seed), Practice(model)
+        for step in range(1, steps + 1):
+            at = rng.integers(0, len(inputs), batch)
+            practice.step(inputs[at], targets[at], rate * (1 - step / (steps + 1)))
     return model
 
 
