@@ -2,8 +2,7 @@
 
 Two scores tell how usual a text is: one from word counts over the whole
 corpus, one from a causal self-attention model over subwords that sees the
-words before each word. The model is trained here, in numpy, on a bounded
-sample; counts cover every document that may be learnt from.
+words before each word. Both learn from every document that may be learnt from.
 
 Attention works on overlapping windows: each token is scored once, with 16 to
 31 tokens before it in view. Every subword has an embedding of its own. The
@@ -11,6 +10,11 @@ most frequent ones are predicted directly, all others in two levels: a class
 of subwords of similar frequency, then the subword within it. Both levels
 depend on the words before.
 
+Training goes in rounds. In each, the documents of that round are dealt to
+lessons of bounded size; every lesson starts from the same weights, and the
+mean of what the lessons changed is added to them. More documents make more
+lessons, not longer ones, and only sums as large as the model reach the driver.
+
 Word counts never travel as single rows. Tasks pack the words of a slice of
 documents by hash, each part of the hash space is counted in one task, and
 what returns is one partial sum per document and part, packed in the same way.
@@ -34,7 +38,11 @@ from cinetab.llm.text_arrays import LOWER, slices, words_of
 
 DIRECT = 32  # subwords predicted directly
 CLASSES = 32  # of all others
-TRAINING_DOCUMENTS = 1500
+ROUNDS = 4
+LESSON_TOKENS = 500_000
+LEAST_TOKENS = 500_000  # a smaller corpus is gone through several times
+CHUNK_TOKENS = 100_000
+BLOCK_ROWS = 4096
 WIDTH = 16
 STEP = 16  # tokens scored per window, and tokens before them
 LOWER_TABLE = LOWER.tobytes()
@@ -266,14 +274,116 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def learn(docs: DataFrame, vocabulary: str, max_documents: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """A model from about ``max_documents`` documents that are not held out, spread evenly by id."""
-    ids = docs.where(~held_out())
-    share = max_documents / max(ids.select("doc_id").count(), max_documents)
-    chosen = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = [r["text"] for r in chosen.select("text").orderBy(F.xxhash64("doc_id"), "text").collect()]
-    subwords = Subwords.of(vocabulary)
-    return train([np.array(subwords.ids(t)) for t in texts], subwords.end + 1)
+def _subword_ids(vocabulary: str, kind: str):
+    """Texts to their packed subword ids."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords.of(vocabulary)
+        for batch in (s for b in batches for s in slices(b)):
+            ids = [np.array(subwords.ids(t.as_py()), kind).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(ids, pa.binary())], ["row", "ids"])
+
+    return encode
+
+
+def _id_counts(n_ids: int, kind: str):
+    """How often a task's texts have each subword id."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_ids, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                np.add.at(counts, np.frombuffer(ids.as_py(), kind), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+    return count
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[list[np.ndarray]]:
+    """Texts in runs of about CHUNK_TOKENS; longer texts are cut."""
+    chunk, size = [], 0
+    for ids in (x for b in batches for x in b.column("ids")):
+        ids = np.frombuffer(ids.as_py(), kind)
+        for i in range(0, len(ids), CHUNK_TOKENS):
+            chunk.append(ids[i : i + CHUNK_TOKENS])
+            size += len(chunk[-1])
+            if size >= CHUNK_TOKENS:
+                yield chunk
+                chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+CHANGES = "name string, block int, rows binary, changes binary"
+
+
+def _lesson(shared, kind: str, passes: int, rate: float, batch: int = 256):
+    """A task's texts to what they change in the weights, in blocks of rows."""
+
+    def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = shared.value
+        model = AttentionModel(start.ranks, start.edges, start.within, {k: v.copy() for k, v in start.weights.items()})
+        practice, rng = Practice(model), np.random.default_rng(1)
+        for texts in _chunks(batches, kind):
+            inputs, targets, _ = windows(texts, len(model.ranks) - 1)
+            for _ in range(passes):
+                order = rng.permutation(len(inputs))
+                for i in range(0, len(order), batch):
+                    practice.step(inputs[order[i : i + batch]], targets[order[i : i + batch]], rate)
+        for name, weights in model.weights.items():
+            change = (weights - start.weights[name]).reshape(len(weights), -1)
+            rows = np.flatnonzero(change.any(axis=1))
+            for block in np.unique(rows // BLOCK_ROWS).tolist():
+                here = rows[rows // BLOCK_ROWS == block]
+                values = ([name], [block], [(here % BLOCK_ROWS).astype(np.int32).tobytes()], [change[here].tobytes()])
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.string(), pa.int32(), pa.binary(), pa.binary()))], [f.split()[0] for f in CHANGES.split(", ")])
+
+    return practise
+
+
+def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's mean change over the lessons that changed it: rare subwords learn as fast as others."""
+    sums: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for x in batch.to_pylist():
+            rows = np.frombuffer(x["rows"], np.int32)
+            changes = np.frombuffer(x["changes"], np.float32).reshape(len(rows), -1)
+            total, n = sums.setdefault((x["name"], x["block"]), (np.zeros((BLOCK_ROWS, changes.shape[1])), np.zeros(BLOCK_ROWS)))
+            total[rows] += changes
+            n[rows] += 1
+    for (name, block), (total, n) in sums.items():
+        rows = np.flatnonzero(n)
+        mean = (total[rows] / n[rows, None]).astype(np.float32)
+        values = ([name], [block], [rows.astype(np.int32).tobytes()], [mean.tobytes()])
+        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.string(), pa.int32(), pa.binary(), pa.binary()))], [f.split()[0] for f in CHANGES.split(", ")])
+
+
+def learn(docs: DataFrame, vocabulary: str) -> AttentionModel:
+    """A model from all documents that are not held out."""
+    n_ids = Subwords.of(vocabulary).end + 1
+    kind = np.min_scalar_type(n_ids).str
+    row = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
+    texts = docs.where(~held_out()).select(row.alias("row"), "text")
+    texts = saved(texts.mapInArrow(_subword_ids(vocabulary, kind), "row long, ids binary"), "subword-ids")
+    counts = np.zeros(n_ids, np.int64)
+    for r in texts.select("ids").mapInArrow(_id_counts(n_ids, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[r["id"]] = r["n"]
+    model, tokens = untrained(counts), int(counts.sum())
+    if not tokens:
+        return model
+    lessons = -(-tokens // (ROUNDS * LESSON_TOKENS))
+    place = F.pmod("row", F.lit(ROUNDS * lessons))
+    for i in range(ROUNDS):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        dealt = texts.where(place % ROUNDS == i).repartitionById(lessons, F.floor(place / ROUNDS).cast("int")).sortWithinPartitions("row")
+        changes = dealt.mapInArrow(_lesson(shared, kind, -(-LEAST_TOKENS // tokens), 0.01 * (1 - i / ROUNDS)), CHANGES)
+        for r in changes.repartition("name", "block").mapInArrow(_mean_changes, CHANGES).collect():
+            weights = model.weights[r["name"]]
+            rows = np.frombuffer(r["rows"], np.int32) + r["block"] * BLOCK_ROWS
+            weights[rows] += np.frombuffer(r["changes"], np.float32).reshape(len(rows), *weights.shape[1:])
+        shared.destroy()
+    return model
 
 
 PACKED = "part int, docs binary, learnt binary, sizes binary, words binary, times binary"
