@@ -1,14 +1,13 @@
 """Finding personal data by its form and by the words that announce it.
 
 E-mail and IP addresses, card numbers and phone numbers are recognised by
-their form. They also serve as seeds: the words in front of them, where these
-end like an announcement ("phone:", "account no. =", "id #"), are patterns.
-Patterns and the identifiers after them make a graph. In each round a pattern
+their form. They also serve as seeds: the one, two and three words in front of
+them ("phone:", "account no. =", "call me at") are patterns. Patterns and the identifiers after them make a graph. In each round a pattern
 is as good as the identifiers it announces, and an identifier as good as its
 best pattern; good patterns so find identifiers of forms that no rule knows.
 
 Everything is DataFrame functions. The graph has one row per distinct pair of
-pattern and identifier, and both sides are aggregated before they are joined.
+pattern and identifier, made from distinct contexts, and both sides are aggregated before they are joined.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# A word with a digit or an at sign.
-MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-# One or two words before it, of which the last ends like an announcement.
-ANNOUNCEMENT = r"((?:\S{1,40}\s{1,3})?\S{0,40}[:=#])\s{0,3}$"
+# Several groups of digits, or a word with a digit or an at sign.
+GROUP = r"[(]?[0-9][0-9().-]*+(?![^\s,;:!?])"
+MENTION = rf"(?<!\S)(?:[+]?{GROUP}(?:\x20{GROUP})++\S*+|[^\s0-9@]*+[0-9@]\S*+)"
+CONTEXT_WORDS = 3
+CONTEXT_CHARS = 120
 
 ROUNDS = 3
 MIN_SEEDS = 3
@@ -58,8 +58,21 @@ def is_valid() -> Column:
     )
 
 
-def discovered(mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Identifiers (name) that good patterns announce, from (pattern, name, seed) mentions.
+def context(gap: Column) -> Column:
+    """The last words of a text, in lower case with single blanks between them."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.right(gap, F.lit(CONTEXT_CHARS))), r"\s+", " ")), " ")
+    return F.array_join(F.slice(words, F.greatest(F.size(words) - CONTEXT_WORDS + 1, F.lit(1)), F.lit(CONTEXT_WORDS)), " ")
+
+
+def patterns_of(context: str) -> Column:
+    """The last word of a context, its last two, and so on."""
+    return F.array_distinct(F.array(*(F.substring_index(context, " ", -n) for n in range(1, CONTEXT_WORDS + 1))))
+
+
+def discovered(
+    mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE
+) -> tuple[DataFrame, DataFrame]:
+    """Identifiers (name) that good patterns announce, and these patterns (pattern), from (pattern, name, seed) mentions.
 
     A pattern needs ``min_seeds`` different seeds at first; its confidence is
     the mean score of the identifiers it announces. Ties need no order:
@@ -77,7 +90,7 @@ def discovered(mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_S
         patterns = saved(patterns.select("pattern", trust.alias("trust")), "pattern-scores")
         better = edges.join(patterns, "pattern").groupBy("name").agg(F.max("seed").alias("seed"), F.max("trust").alias("trust"))
         names = better.select("name", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")).alias("score"))
-    return names.where(F.col("score") >= min_confidence).select("name")
+    return names.where(F.col("score") >= min_confidence).select("name"), patterns.where(F.col("trust") >= min_confidence).select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -98,22 +111,35 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             p["place"].alias("place"),
             F.length(p["gap"]).alias("gap_chars"),
             p["value"].alias("value"),
-            F.when(p["kind"] == "mention", F.lower(F.regexp_extract(F.right(p["gap"], F.lit(90)), ANNOUNCEMENT, 1))).alias("pattern"),
+            F.when(p["kind"] == "mention", context(p["gap"])).alias("words"),
         ),
     )
     rows = docs.withColumn("_row", row_key("doc_id", "text"))
     found = saved(rows.select("_row", F.inline(slim)), "personal-matches").dropDuplicates(["_row", "kind", "place"])
-    found = saved(positions(found, "_row").where((F.col("kind") == "mention") | is_valid()), "personal-spans")
-    base = found.where("kind != 'mention'")
-
-    # A mention is a seed if a span found by form overlaps it.
-    announced = found.where("kind = 'mention' AND pattern != ''")
-    known = base.groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("known"))
-    touched = F.exists("known", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    announced = announced.join(known, "_row", "left").withColumn("seed", F.coalesce(touched, F.lit(False)))
+    checked = (F.col("kind") == "ip") | (F.col("kind") == "card") & F.length(digits()).between(16, 19)
+    found = positions(found, "_row").withColumn("valid", (F.col("kind") == "mention") | is_valid())
+    found = saved(found.where(F.col("valid") | checked), "personal-spans")
+    base = found.where("kind != 'mention' AND valid")
+
+    # A mention is a seed if a span found by form overlaps it, and doubtful if one does that fails the check of its form.
+    announced = found.where("kind = 'mention' AND words != ''")
+    known = found.where("kind != 'mention'").groupBy("_row").agg(F.collect_list(F.struct("start", "end", "valid")).alias("known"))
+    touched = lambda valid: F.coalesce(
+        F.exists("known", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")) & (s["valid"] == valid)), F.lit(False)
+    )
+    announced = announced.drop("valid").join(known, "_row", "left").withColumns({"seed": touched(True), "doubtful": touched(False)})
     name = F.lower(F.regexp_replace("value", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-    announced = saved(announced.select("_row", "start", "end", "pattern", name.alias("name"), "seed"), "announced-identifiers")
-    new = announced.where("NOT seed").join(discovered(announced), "name").select("_row", F.lit("context").alias("kind"), "start", "end")
+    announced = saved(announced.select("_row", "start", "end", "words", name.alias("name"), "seed", "doubtful"), "announced-identifiers")
+    distinct = announced.groupBy("words", "name").agg(F.max("seed").alias("seed"))
+    names, patterns = discovered(distinct.select(F.explode(patterns_of("words")).alias("pattern"), "name", "seed"))
+
+    # An identifier counts after a good pattern, and after anything that ends like an announcement; a doubtful one only there.
+    contexts = announced.where("NOT seed").select("words").distinct()
+    good = contexts.select("words", F.explode(patterns_of("words")).alias("pattern")).join(patterns, "pattern").select("words")
+    good = good.unionByName(contexts.where(F.col("words").rlike("[:=#]$"))).distinct()
+    new = announced.where("NOT seed").join(saved(names, "identifiers"), "name").join(saved(good, "good-contexts"), "words")
+    new = new.where(~F.col("doubtful") | F.col("words").rlike("[:=#]$"))
+    new = new.select("_row", F.lit("context").alias("kind"), "start", "end")
 
     spans = base.select("_row", "kind", "start", "end").unionByName(new)
     rank = F.coalesce(F.nullif(F.array_position(F.lit(list(KINDS)), F.col("kind")), F.lit(0)), F.lit(len(KINDS) + 1)).cast("int")
