@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,14 +64,16 @@ class TextIds:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, little-endian; none for a null or empty one."""
         chunks = [CHUNK.findall(t or "") for t in texts]
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
-        new = [c for c in set().union(*chunks) if c not in self.known]
+        new = list(set().union(*chunks).difference(self.known))
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for c, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[c] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+                self.known[c] = array("I", found.ids).tobytes()
+        ids = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        if len(self.known) > KNOWN_CHUNKS:  # frequent ones came early and stay
+            for c in new:
+                del self.known[c]
+        return ids
 
 
 PIECES = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long", "_piece_task": "int", "_piece_place": "long"}
