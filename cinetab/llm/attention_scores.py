@@ -13,7 +13,11 @@ depend on the words before.
 Training goes in rounds. In each, the documents of that round are dealt to
 lessons of bounded size; every lesson starts from the same weights, and the
 mean of what the lessons changed is added to them. More documents make more
-lessons, not longer ones, and only sums as large as the model reach the driver.
+lessons, not longer ones. What they changed is added up in stages of a few
+lessons each, and only sums as large as the model reach the driver.
+
+Texts are split into subwords once. Only those that occur in training have
+weights of their own; all others count as one and share its probability.
 
 Word counts never travel as single rows. Tasks pack the words of a slice of
 documents by hash, each part of the hash space is counted in one task, and
@@ -23,13 +27,16 @@ what returns is one partial sum per document and part, packed in the same way.
 from __future__ import annotations
 
 import base64
+import contextlib
+import ctypes
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +50,13 @@ LESSON_TOKENS = 500_000
 LEAST_TOKENS = 500_000  # a smaller corpus is gone through several times
 CHUNK_TOKENS = 100_000
 BLOCK_ROWS = 4096
+FAN_IN = 16
+RATE = 0.015
 WIDTH = 16
 STEP = 16  # tokens scored per window, and tokens before them
 LOWER_TABLE = LOWER.tobytes()
 WHOLE = r"(?s:.+)"  # words are split before
+M_TRIM_THRESHOLD, M_MMAP_THRESHOLD = -1, -3  # of the C library
 _encoders: dict[str, Subwords] = {}
 
 
@@ -58,7 +68,8 @@ class Subwords:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("subwords", pat_str=WHOLE, mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values()) + 1
-        self.known: dict[bytes, list[int]] = {}
+        self.kind = np.min_scalar_type(self.end + 1)
+        self.known: dict[bytes, bytes] = {}
 
     @staticmethod
     def of(path: str) -> Subwords:
@@ -67,21 +78,17 @@ class Subwords:
             _encoders[path] = Subwords(path)
         return _encoders[path]
 
-    def ids(self, text: str | None) -> list[int]:
+    def ids(self, text: str | None) -> np.ndarray:
         """Ids of the words between white space, A-Z in lower case, then the end."""
-        out: list[int] = []
-        for word in (text or "").encode().translate(LOWER_TABLE).split():
-            ids = self.known.get(word)
-            if ids is None:
-                if len(self.known) > 200_000:
-                    self.known.clear()
-                # Pieces of bounded size keep very long words linear.
-                text = " " + word.decode()
-                ids = [x for i in range(0, len(text), 1000) for x in self.encoding.encode_ordinary(text[i : i + 1000])]
-                self.known[word] = ids
-            out += ids
-        out.append(self.end)
-        return out
+        words = (text or "").encode().translate(LOWER_TABLE).split()
+        if len(self.known) > 400_000:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            # Pieces of bounded size keep very long words linear.
+            spaced = " " + word.decode()
+            ids = [x for i in range(0, len(spaced), 1000) for x in self.encoding.encode_ordinary(spaced[i : i + 1000])]
+            self.known[word] = np.array(ids, self.kind).tobytes()
+        return np.append(np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.kind), self.kind.type(self.end))
 
 
 def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,6 +108,12 @@ def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray
 
 
 VISIBLE = (np.arange(2 * STEP) <= np.arange(STEP)[:, None] + STEP).astype(np.float32)
+ONES = np.ones(2 * STEP, np.float32)
+
+
+def flat(x: np.ndarray) -> np.ndarray:
+    """One row per token."""
+    return x.reshape(-1, x.shape[-1])
 
 
 def bounded_exp(scores: np.ndarray, largest: float = 60) -> np.ndarray:
@@ -113,13 +126,14 @@ def bounded_exp(scores: np.ndarray, largest: float = 60) -> np.ndarray:
 class AttentionModel:
     """One layer of causal self-attention. Subwords are numbered by frequency, so a class is a range of ranks."""
 
-    ranks: np.ndarray  # of each subword id, the start last
+    ranks: np.ndarray  # of each subword id, the start last; ids that never occurred share the last but one
+    unseen: int  # number of those
     edges: np.ndarray  # first rank of each class, and the end
     within: np.ndarray  # share of each rank in its class, by counts
     weights: dict[str, np.ndarray]
 
     def __post_init__(self):
-        self.classes = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
+        self.classes = np.repeat(np.arange(len(self.edges) - 1, dtype=np.uint8), np.diff(self.edges))
 
     def by_class(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
         """Positions in ``ranks`` by class, for classes of several subwords, with the range of the class."""
@@ -133,19 +147,21 @@ class AttentionModel:
                 yield order[i : min(i + most, cuts[k + 1])], members
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All layers; the last says how much likelier than usual each class is (logarithms)."""
+        """All layers; the last says how much likelier than usual each class is."""
         w = self.weights
         x = w["tokens"].take(inputs, axis=0)
         x += w["places"]
-        q, k, v = x[:, STEP:] @ w["query"], x @ w["key"], x @ w["value"]
+        last = np.ascontiguousarray(x[:, STEP:])
+        q, k, v = flat(last) @ w["query"], flat(x) @ w["key"], flat(x) @ w["value"]
+        q, k, v = q.reshape(last.shape), k.reshape(x.shape), v.reshape(x.shape)
         a = bounded_exp(q @ k.transpose(0, 2, 1))
         a *= VISIBLE
-        a /= a.sum(axis=2, keepdims=True)
+        a /= (flat(a) @ ONES).reshape(*a.shape[:2], 1)
         h = a @ v
-        h += x[:, STEP:]
-        g = h @ w["hidden"]
+        h += last
+        g = flat(h) @ w["hidden"]
         np.maximum(g, 0, out=g)
-        return x, q, k, v, a, h, g, g @ w["output"]
+        return x, last, q, k, v, a, h, g, bounded_exp(g @ w["output"])
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text (ids)."""
@@ -154,78 +170,80 @@ class AttentionModel:
         usual = np.exp(self.weights["usual"])
         rare = []
         for i in range(0, len(of), 64):  # so few that all arrays stay in the processor's cache
-            real = targets[i : i + 64] >= 0
-            target = self.ranks[np.maximum(targets[i : i + 64], 0)]
-            *_, g, out = self.forward(self.ranks[inputs[i : i + 64]])
-            p, classes = bounded_exp(out), self.classes[target]
-            chosen = np.log10(np.take_along_axis(p, classes[..., None], axis=2)[..., 0]) + np.log10(usual)[classes] - np.log10(p @ usual)
-            total[i : i + 64] = np.where(real, chosen, 0).sum(axis=1)
-            at = np.nonzero(real & (classes >= DIRECT))
-            rare.append((at[0] + i, target[at], g[at]))
+            real = targets[i : i + 64].ravel() >= 0
+            target = self.ranks[np.maximum(targets[i : i + 64].ravel(), 0)]
+            *_, g, p = self.forward(self.ranks[inputs[i : i + 64]])
+            classes = self.classes[target]
+            chosen = p[np.arange(len(p)), classes] * usual[classes] / (p @ usual)
+            total[i : i + 64] = (np.log10(chosen) * real).reshape(-1, STEP).sum(axis=1)
+            at = np.flatnonzero(real & (classes >= DIRECT))
+            rare.append((at // STEP + i, target[at], g[at]))
             if len(rare) == 64 or i + 64 >= len(of):
                 window, target, g = map(np.concatenate, zip(*rare))
-                np.add.at(total, window, self.score_within(target, g))
+                total += np.bincount(window, self.score_within(target, g), len(total))
                 rare = []
         return np.bincount(of, total, len(texts))
 
     def score_within(self, targets: np.ndarray, g: np.ndarray) -> np.ndarray:
         """The log10 probability of each target (rank) within its class."""
-        out = np.zeros(len(targets))
+        out = np.where(targets == len(self.within) - 1, 1 / max(self.unseen, 1), 1.0)
         for at, members in self.by_class(targets):
             p = bounded_exp(g[at] @ self.weights["members"][members].T)
-            chosen = p[np.arange(len(at)), targets[at] - members.start]
-            out[at] = np.log10(chosen) + np.log10(self.within[targets[at]]) - np.log10(p @ self.within[members])
-        return out
+            out[at] *= p[np.arange(len(at)), targets[at] - members.start] * self.within[targets[at]] / (p @ self.within[members])
+        return np.log10(out)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> list[tuple[str, slice | np.ndarray, np.ndarray]]:
         """Of the mean log-likelihood of the targets (ranks): weights, which of their rows, and gradient."""
         w = self.weights
-        x, q, k, v, a, h, g, out = self.forward(inputs)
-        p = bounded_exp(out) * np.exp(w["usual"])
-        d = -p / p.sum(axis=2, keepdims=True)
-        classes = self.classes[targets][..., None]
-        np.put_along_axis(d, classes, np.take_along_axis(d, classes, 2) + 1, 2)
-        d *= real[..., None] / real.sum()
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        up = {"output": flat(g).T @ flat(d), "usual": flat(d).sum(axis=0)}
+        x, last, q, k, v, a, h, g, d = self.forward(inputs)
+        usual, targets, share = np.exp(w["usual"]), targets.ravel(), real.ravel() / real.sum()
+        classes = self.classes[targets]
+        d *= (-share / (d @ usual))[:, None]
+        d *= usual
+        d[np.arange(len(d)), classes] += share
+        up = {"output": g.T @ d, "usual": d.sum(axis=0)}
         dg = d @ w["output"].T
-        rare = np.nonzero((real > 0) & (classes[..., 0] >= DIRECT))
-        target, seen, back = targets[rare], g[rare], np.zeros((len(rare[0]), g.shape[2]), np.float32)
-        of_members = []
+        rare = np.flatnonzero((share > 0) & (classes >= DIRECT))
+        target, seen, weight = targets[rare], g[rare], share[rare]
+        back, of_members = np.zeros_like(seen), []
         for at, members in self.by_class(target):
-            p = bounded_exp(seen[at] @ w["members"][members].T) * self.within[members]
-            d = -p / p.sum(axis=1, keepdims=True)
-            d[np.arange(len(at)), target[at] - members.start] += 1
-            d /= real.sum()
-            back[at] = d @ w["members"][members]
-            of_members.append(("members", members, d.T @ seen[at]))
+            within, rows, own = self.within[members], w["members"][members], seen[at]
+            p = bounded_exp(own @ rows.T)
+            p *= (-weight[at] / (p @ within))[:, None]
+            p *= within
+            p[np.arange(len(at)), target[at] - members.start] += weight[at]
+            back[at] = p @ rows
+            of_members.append(("members", members, p.T @ own))
         dg[rare] += back
         dg *= g > 0
-        up["hidden"] = flat(h).T @ flat(dg)
-        dh = dg @ w["hidden"].T
-        da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        up |= {"query": flat(x[:, STEP:]).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, STEP:] += dh + dq @ w["query"].T
+        up["hidden"] = flat(h).T @ dg
+        dh = (dg @ w["hidden"].T).reshape(h.shape)
+        ds, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
+        ds -= np.einsum("bij,bij->bi", ds, a)[..., None]
+        ds *= a
+        dq, dk, dv = flat(ds @ k), flat(ds.transpose(0, 2, 1) @ q), flat(dv)
+        up |= {"query": flat(last).T @ dq, "key": flat(x).T @ dk, "value": flat(x).T @ dv}
+        dx = (dk @ w["key"].T + dv @ w["value"].T).reshape(x.shape)
+        dh += (dq @ w["query"].T).reshape(dh.shape)
+        dx[:, STEP:] += dh
         up["places"] = dx.sum(axis=0)
         order = np.argsort(inputs, axis=None, kind="stable")
-        used, first = np.unique(inputs.ravel()[order], return_index=True)
-        return [*((k, slice(None), v) for k, v in up.items()), ("tokens", used, np.add.reduceat(flat(dx)[order], first)), *of_members]
+        ordered = inputs.ravel()[order]
+        first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        return [*((k, slice(None), v) for k, v in up.items()), ("tokens", ordered[first], np.add.reduceat(flat(dx)[order], first)), *of_members]
 
 
 def untrained(counts: np.ndarray, seed: int = 1) -> AttentionModel:
     """A model that knows how often each subword id occurs, but nothing of what comes before it."""
-    n = len(counts)
-    order = np.argsort(-counts, kind="stable")
-    ranks = np.empty(n + 1, np.int64)
-    ranks[order], ranks[n] = np.arange(n), n  # the start is an input only
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    n = len(order) + 1  # the last stands for all that never occurred
+    ranks = np.full(len(counts) + 1, n - 1, np.min_scalar_type(n))
+    ranks[order], ranks[-1] = np.arange(n - 1), n  # the start is an input only
     edges = np.arange(min(DIRECT, n) + 1)
     if n > DIRECT:
         edges = np.union1d(edges, np.geomspace(DIRECT, n, CLASSES + 1).round().astype(np.int64))
-    counts = counts[order] + 1.0
-    usual = np.add.reduceat(counts, edges[:-1])
+    times = np.append(counts[order], 1.0)
+    usual = np.add.reduceat(times, edges[:-1])
     rng = np.random.default_rng(seed)
     shapes = {
         "tokens": (n + 1, WIDTH), "places": (2 * STEP, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
@@ -235,7 +253,8 @@ def untrained(counts: np.ndarray, seed: int = 1) -> AttentionModel:
     weights["output"] = np.zeros((2 * WIDTH, len(usual)), np.float32)
     weights["members"] = np.zeros((n, 2 * WIDTH), np.float32)
     weights["usual"] = np.log(usual / usual.sum()).astype(np.float32)
-    return AttentionModel(ranks, edges, (counts / np.repeat(usual, np.diff(edges))).astype(np.float32), weights)
+    within = (times / np.repeat(usual, np.diff(edges))).astype(np.float32)
+    return AttentionModel(ranks, len(counts) - n + 1, edges, within, weights)
 
 
 class Practice:
@@ -274,16 +293,35 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def _subword_ids(vocabulary: str, kind: str):
-    """Texts to their packed subword ids."""
+def keep_freed_memory() -> None:
+    """Lets this process reuse the memory of freed arrays. By default the C library hands that of
+    larger ones back, and fetching it again for every step takes longer than the arithmetic."""
+    with contextlib.suppress(AttributeError, OSError):  # other systems have no such setting
+        library = ctypes.CDLL(None)
+        library.mallopt(M_MMAP_THRESHOLD, 32 << 20)
+        library.mallopt(M_TRIM_THRESHOLD, 256 << 20)
+
+
+ENCODED = "doc_id long, row long, held_out boolean, n_tokens long, ids binary"
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Every row's id, key, number of tokens and packed subword ids, split once for learning and scoring."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords.of(vocabulary)
         for batch in (s for b in batches for s in slices(b)):
-            ids = [np.array(subwords.ids(t.as_py()), kind).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(ids, pa.binary())], ["row", "ids"])
+            n = np.diff(words_of(batch.column("text")).bounds) + 1
+            ids = pa.array([subwords.ids(t.as_py()).tobytes() for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n.astype(np.int64)), ids], [f.split()[0] for f in ENCODED.split(", ")])
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("row"), held_out().alias("held_out"), "text")
+    return saved(docs.mapInArrow(split, ENCODED), "subword-ids")
 
-    return encode
+
+def document_key() -> Column:
+    """Equal for rows that repeat a document."""
+    return F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
 
 
 def _id_counts(n_ids: int, kind: str):
@@ -315,15 +353,22 @@ def _chunks(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[list[np.nd
         yield chunk
 
 
-CHANGES = "name string, block int, rows binary, changes binary"
+CHANGES = "name string, block int, part int, rows binary, lessons binary, changes binary"
+
 
+def _changed(name: str, block: int, part: int, rows: np.ndarray, lessons: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    values = (name, block, part, rows.astype(np.int32).tobytes(), lessons.astype(np.int32).tobytes(), changes.astype(np.float32).tobytes())
+    types = (pa.string(), pa.int32(), pa.int32(), *[pa.binary()] * 3)
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [f.split()[0] for f in CHANGES.split(", ")])
 
-def _lesson(shared, kind: str, passes: int, rate: float, batch: int = 256):
+
+def _lesson(shared, kind: str, passes: int, rate: float, batch: int = 512):
     """A task's texts to what they change in the weights, in blocks of rows."""
 
     def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         start = shared.value
-        model = AttentionModel(start.ranks, start.edges, start.within, {k: v.copy() for k, v in start.weights.items()})
+        model = replace(start, weights={k: v.copy() for k, v in start.weights.items()})
         practice, rng = Practice(model), np.random.default_rng(1)
         for texts in _chunks(batches, kind):
             inputs, targets, _ = windows(texts, len(model.ranks) - 1)
@@ -336,36 +381,39 @@ def _lesson(shared, kind: str, passes: int, rate: float, batch: int = 256):
             rows = np.flatnonzero(change.any(axis=1))
             for block in np.unique(rows // BLOCK_ROWS).tolist():
                 here = rows[rows // BLOCK_ROWS == block]
-                values = ([name], [block], [(here % BLOCK_ROWS).astype(np.int32).tobytes()], [change[here].tobytes()])
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.string(), pa.int32(), pa.binary(), pa.binary()))], [f.split()[0] for f in CHANGES.split(", ")])
+                yield _changed(name, block, TaskContext.get().partitionId(), here % BLOCK_ROWS, np.ones(len(here)), change[here])
 
     return practise
 
 
-def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's mean change over the lessons that changed it: rare subwords learn as fast as others."""
-    sums: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for x in batch.to_pylist():
-            rows = np.frombuffer(x["rows"], np.int32)
-            changes = np.frombuffer(x["changes"], np.float32).reshape(len(rows), -1)
-            total, n = sums.setdefault((x["name"], x["block"]), (np.zeros((BLOCK_ROWS, changes.shape[1])), np.zeros(BLOCK_ROWS)))
-            total[rows] += changes
-            n[rows] += 1
-    for (name, block), (total, n) in sums.items():
+def _added_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The changes of some lessons to one row for each block and part: sums, and how many lessons changed a row."""
+    sums: dict[tuple[str, int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for x in (x for b in batches for x in b.to_pylist()):
+        rows, lessons = (np.frombuffer(x[c], np.int32) for c in ("rows", "lessons"))
+        changes = np.frombuffer(x["changes"], np.float32).reshape(len(rows), -1)
+        total, n = sums.setdefault((x["name"], x["block"], x["part"]), (np.zeros((BLOCK_ROWS, changes.shape[1])), np.zeros(BLOCK_ROWS, np.int32)))
+        total[rows] += changes
+        n[rows] += lessons
+    for key, (total, n) in sums.items():
         rows = np.flatnonzero(n)
-        mean = (total[rows] / n[rows, None]).astype(np.float32)
-        values = ([name], [block], [rows.astype(np.int32).tobytes()], [mean.tobytes()])
-        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.string(), pa.int32(), pa.binary(), pa.binary()))], [f.split()[0] for f in CHANGES.split(", ")])
-
-
-def learn(docs: DataFrame, vocabulary: str) -> AttentionModel:
-    """A model from all documents that are not held out."""
-    n_ids = Subwords.of(vocabulary).end + 1
-    kind = np.min_scalar_type(n_ids).str
-    row = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
-    texts = docs.where(~held_out()).select(row.alias("row"), "text")
-    texts = saved(texts.mapInArrow(_subword_ids(vocabulary, kind), "row long, ids binary"), "subword-ids")
+        yield _changed(*key, rows, n[rows], total[rows])
+
+
+def added_in_stages(changes: DataFrame, lessons: int) -> DataFrame:
+    """One row for each block of weights. A task adds up what ``FAN_IN`` lessons, or sums of lessons, changed in a
+    block, so none of them has more to read when there are more lessons."""
+    while lessons > 1:
+        lessons = -(-lessons // FAN_IN)
+        changes = changes.withColumn("part", (F.col("part") / FAN_IN).cast("int")).repartition("name", "block", "part").mapInArrow(_added_changes, CHANGES)
+    return changes
+
+
+def learn(encoded: DataFrame, vocabulary: str) -> AttentionModel:
+    """A model from all :func:`encode` documents that are not held out."""
+    subwords = Subwords.of(vocabulary)
+    n_ids, kind = subwords.end + 1, subwords.kind.str
+    texts = encoded.where("NOT held_out").select("row", "ids")
     counts = np.zeros(n_ids, np.int64)
     for r in texts.select("ids").mapInArrow(_id_counts(n_ids, kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[r["id"]] = r["n"]
@@ -375,13 +423,15 @@ def learn(docs: DataFrame, vocabulary: str) -> AttentionModel:
     lessons = -(-tokens // (ROUNDS * LESSON_TOKENS))
     place = F.pmod("row", F.lit(ROUNDS * lessons))
     for i in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = encoded.sparkSession.sparkContext.broadcast(model)
         dealt = texts.where(place % ROUNDS == i).repartitionById(lessons, F.floor(place / ROUNDS).cast("int")).sortWithinPartitions("row")
-        changes = dealt.mapInArrow(_lesson(shared, kind, -(-LEAST_TOKENS // tokens), 0.01 * (1 - i / ROUNDS)), CHANGES)
-        for r in changes.repartition("name", "block").mapInArrow(_mean_changes, CHANGES).collect():
+        changes = dealt.mapInArrow(_lesson(shared, kind, -(-LEAST_TOKENS // tokens), RATE * (1 - i / ROUNDS)), CHANGES)
+        for r in added_in_stages(changes, lessons).collect():
             weights = model.weights[r["name"]]
-            rows = np.frombuffer(r["rows"], np.int32) + r["block"] * BLOCK_ROWS
-            weights[rows] += np.frombuffer(r["changes"], np.float32).reshape(len(rows), *weights.shape[1:])
+            rows, n = (np.frombuffer(r[c], np.int32) for c in ("rows", "lessons"))
+            # The mean over the lessons that changed a row: rare subwords learn as fast as others.
+            mean = np.frombuffer(r["changes"], np.float32).reshape(len(rows), -1) / n[:, None]
+            weights[rows + r["block"] * BLOCK_ROWS] += mean.reshape(len(rows), *weights.shape[1:]).astype(np.float32)
         shared.destroy()
     return model
 
@@ -468,8 +518,9 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "logs", "known"])
 
 
-def score(docs: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row.
+def score(docs: DataFrame, encoded: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``,
+    of which ``encoded`` are the subword ids.
 
     Tokens are words and one end per text; null texts have the end only.
     ``base_score`` is the text's log10 probability by smoothed word counts of
@@ -477,23 +528,20 @@ def score(docs: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
     that repeat a document are learnt from again, and have equal scores.
     """
     parts = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 3)
-    row = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.coalesce("text", F.lit("")))
-    docs = docs.select("doc_id", row.alias("row"), held_out().alias("held_out"), "text")
+    docs = docs.select(document_key().alias("row"), held_out().alias("held_out"), "text")
     packed = docs.mapInArrow(_packed_words(parts), PACKED).repartitionById(parts, F.col("part"))
     sums = saved(packed.mapInArrow(_counted(parts), SUMS), "word-sums")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    kind = Subwords.of(vocabulary).kind.str
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords.of(vocabulary)
-        for batch in (s for b in batches for s in slices(b)):
-            n = np.diff(words_of(batch.column("text")).bounds) + 1
-            scores = shared.value.score([np.array(subwords.ids(t.as_py())) for t in batch.column("text")])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "row", "held_out")), pa.array(n.astype(np.int64)), pa.array(scores)],
-                ["doc_id", "row", "held_out", "n_tokens", "score"],
-            )
+        keep_freed_memory()
+        for batch in (s for b in batches for s in slices(b, "ids")):
+            scores = shared.value.score([np.frombuffer(x.as_py(), kind) for x in batch.column("ids")])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(scores)], ["doc_id", "row", "held_out", "n_tokens", "score"])
 
-    scored = saved(docs.mapInArrow(apply, "doc_id long, row long, held_out boolean, n_tokens long, score double"), "model-scores")
+    scored = saved(encoded.mapInArrow(apply, "doc_id long, row long, held_out boolean, n_tokens long, score double"), "model-scores")
     ends = scored.where("NOT held_out").count()
     totals = sums.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     n, distinct = totals[0] + ends, totals[1] + (ends > 0)
@@ -519,4 +567,5 @@ def language_report(spark: SparkSession, base_dir: str, vocabulary: str | None =
     default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return score(docs, learn(docs, vocabulary), vocabulary)
+    encoded = encode(docs, vocabulary)
+    return score(docs, encoded, learn(encoded, vocabulary), vocabulary)
