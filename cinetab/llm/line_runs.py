@@ -1,11 +1,14 @@
 """Removing lines that many documents share.
 
 Menus, licence notes and other boilerplate repeat across a corpus line by
-line. The index of lines is a set of runs in levels: every batch of documents
-adds one small sorted run of (line key, number of documents); when a level
-holds ``fanout`` runs they are compacted into one run of the next level. A
-line is looked up by joining with the few runs there are, so adding a batch
-never rewrites the whole index.
+line. The index of lines is a set of sorted runs in levels, each holding line
+keys with the number of documents that have them. A new batch of documents
+first passes the keys already known as frequent, which need no more counting.
+The others are looked up in the runs; those that are frequent by now are
+settled, and the rest becomes one more small run. When a level holds
+``fanout`` runs they are compacted into one run of the next level, without
+what was settled meanwhile. So a batch never rewrites the whole index, and
+what is frequent is known after every batch.
 
 A line's key is the line without white space at both ends and with A-Z in
 lower case. Nothing is collected per line: hot lines are counted in part
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,39 +44,34 @@ def line_keys(text: str | None, min_chars: int) -> list[bytes | None]:
 
 
 class LineRuns:
-    """Levelled runs of line keys with the number of documents holding each."""
+    """Levelled runs of line keys with the number of documents holding each, and the keys that
+    at least ``min_documents`` have."""
 
-    def __init__(self, spark: SparkSession, fanout: int = 4):
-        self.spark = spark
-        self.fanout = fanout
+    def __init__(self, spark: SparkSession, min_documents: int = MIN_DOCUMENTS, fanout: int = 4):
+        self.min_documents, self.fanout = min_documents, fanout
         self.levels: list[list[DataFrame]] = []
+        self.frequent = spark.createDataFrame([], "key binary")
 
     def add(self, keys: DataFrame) -> None:
         """Adds a batch: one row (key) per document and distinct line."""
-        self._put(0, keys.groupBy("key").agg(F.count(F.lit(1)).alias("documents")))
+        new = keys.groupBy("key").agg(F.count(F.lit(1)).alias("new")).join(self.frequent, "key", "left_anti")
+        both = new.withColumn("documents", F.col("new"))
+        for run in (r for level in self.levels for r in level):
+            both = both.unionByName(run.withColumn("new", F.lit(0).cast("long")))
+        both = both.groupBy("key").agg(F.sum("new").alias("new"), F.sum("documents").alias("documents")).where("new > 0")
+        both = saved(both, "line-batch")
+        self.frequent = self.frequent.unionByName(both.where(F.col("documents") >= self.min_documents).select("key"))
+        self._put(0, both.where(F.col("documents") < self.min_documents).select("key", F.col("new").alias("documents")))
 
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(saved(run.sortWithinPartitions("key"), f"line-run-{level}"))
-        if len(self.levels[level]) == self.fanout:
-            merged = self.counts(self.levels[level])
+        runs = self.levels[level]
+        runs.append(saved(run.sortWithinPartitions("key"), f"line-run-{level}"))
+        if len(runs) == self.fanout:
+            merged = reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("documents").alias("documents"))
             self.levels[level] = []
-            self._put(level + 1, merged)
-
-    def counts(self, runs: list[DataFrame] | None = None) -> DataFrame:
-        """(key, documents) over some runs, or over all."""
-        runs = [r for level in self.levels for r in level] if runs is None else runs
-        if not runs:
-            return self.spark.createDataFrame([], "key binary, documents long")
-        union = runs[0]
-        for run in runs[1:]:
-            union = union.unionByName(run)
-        return union.groupBy("key").agg(F.sum("documents").alias("documents"))
-
-    def frequent(self, min_documents: int) -> DataFrame:
-        """Keys found in at least ``min_documents`` documents so far."""
-        return saved(self.counts().where(F.col("documents") >= min_documents).select("key"), "frequent-lines")
+            self._put(level + 1, merged.join(self.frequent, "key", "left_anti"))
 
 
 def keyed_lines(docs: DataFrame, min_chars: int = 1, *along: str) -> DataFrame:
@@ -136,7 +135,7 @@ def without_lines(docs: DataFrame, found: DataFrame, min_chars: int = 1) -> Data
 
 
 def drop_frequent_lines(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, batches: int = 3, keep_first: bool = False
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, batches: int = 5, keep_first: bool = False
 ) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines found in ``min_documents`` documents or more.
 
@@ -150,10 +149,10 @@ def drop_frequent_lines(
     """
     docs = docs.drop("n_lines", "n_dropped")
     keys = saved(keyed_lines(docs, min_chars, *["doc_id"] * keep_first), "line-keys")
-    runs = LineRuns(docs.sparkSession)
+    runs = LineRuns(docs.sparkSession, min_documents)
     for i in range(batches):
         runs.add(keys.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == i).select("key"))
-    found = keys.join(runs.frequent(min_documents), "key")
+    found = keys.join(saved(runs.frequent, "frequent-lines"), "key")
     return without_lines(docs, after_first(found) if keep_first else found, min_chars)
 
 

@@ -7,9 +7,10 @@ parameters), and a group is everything that links connect.
 Similar sets must share a token among the first few of each set, whatever
 order all tokens are put in. The main order is by frequency, rare tokens
 first, so a document with many words of its own has no token in common with
-anything within its prefix and is never compared. Two further orders, by
-ascending and by descending hash, are tried on the candidates that remain;
-only pairs that pass all three are verified on their whole sets.
+anything within its prefix and is never compared. Two further orders go by
+ascending and by descending hash; each candidate's first tokens under these
+are kept in a slim table. Only pairs that share a token under all three orders
+have their texts fetched and are verified on their whole sets.
 
 Steps:
 
@@ -56,14 +57,13 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return out
 
 
+def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many first tokens of a set hold one in common with any similar set, whatever the order."""
+    return size - -(-percent * size // 100) + 1
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets reach the similarity; both hash orders are tried before the full comparison."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    pa_, pb = (len(s) - -(-percent * len(s) // 100) + 1 for s in (a, b))
-    for x, y in ((a[:pa_], b[:pb]), (a[-pa_:], b[-pb:])):
-        if not np.isin(x, y, assume_unique=True).any():
-            return False
+    """Whether two sorted sets reach the similarity."""
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
 
@@ -108,23 +108,24 @@ def _token_parts(parts: int, n: int):
     return split
 
 
-SHARED_ROWS = "doc_id long, row long, set long, size long, home int, sets binary, counts binary, tokens binary, freqs binary"
+SHARED_ROWS = "doc_id long, row long, set long, size long, home int, part int, sets binary, counts binary, tokens binary, freqs binary"
 
 
 def _shared_tokens(parts: int):
     """One part of the token space: documents pass through (with row), and tokens that several
     sets have go back with their frequencies, packed by the part that is the sets' home."""
     names = [f.split()[0] for f in SHARED_ROWS.split(", ")]
-    types = [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 4
+    types = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.binary()] * 4
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, counts, tokens = [], [], []
+        sets, counts, tokens, part = [], [], [], None
         for batch in batches:
             for row in batch.to_pylist():
+                part = row["part"]
                 ids = np.frombuffer(row["ids"], np.int64)
                 if len(ids):
                     documents = [pa.array(np.frombuffer(row[c], np.int64)) for c in ("rows", "id_sets", "sizes")]
-                    packed = [pa.array(np.full(len(ids), row["part"], np.int32)), *[pa.nulls(len(ids), pa.binary())] * 4]
+                    packed = [*[pa.array(np.full(len(ids), row["part"], np.int32))] * 2, *[pa.nulls(len(ids), pa.binary())] * 4]
                     yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == NO_ID), *documents, *packed], names)
                 sets.append(np.frombuffer(row["sets"], np.uint64))
                 counts.append(np.frombuffer(row["counts"], np.uint32))
@@ -149,7 +150,7 @@ def _shared_tokens(parts: int):
             at = shared[cuts[p] : cuts[p + 1]]
             own, n = np.unique(of[at], return_counts=True)
             packed = [x.tobytes() for x in (sets[own], n.astype(np.uint32), tokens[at], freqs[at])]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((None, None, None, None, p, *packed), types)], names)
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((None, None, None, None, p, part, *packed), types)], names)
 
     return count
 
@@ -170,35 +171,64 @@ def _prefixes(percent: int):
             packed = batch.filter(batch.column("tokens").is_valid())
             for name, kind in (("sets", np.uint64), ("counts", np.uint32), ("tokens", np.uint32), ("freqs", np.uint32)):
                 columns[name] += [np.frombuffer(x.as_py(), kind) for x in packed.column(name)]
+            # A token is known by its part of the token space and its bits in there.
+            new, parts = columns["tokens"], packed.column("part").to_pylist()
+            new[len(new) - len(parts) :] = [t | np.int64(p << 32) for t, p in zip(new[len(new) - len(parts) :], parts)]
         if not columns["tokens"]:
             return
         sets, counts, tokens, freqs, known, sizes = map(np.concatenate, columns.values())
         order = np.argsort(known)
         at = order[np.searchsorted(known, np.repeat(sets, counts), sorter=order)]  # each token's set
-        order = np.lexsort((freqs.astype(np.int64) << 32 | tokens, at))
+        order = np.lexsort((tokens, freqs, at))
         at, tokens = at[order], tokens[order]
         first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
         n = np.diff(np.append(first, len(at)))
         own = np.repeat(sizes[at[first]] - n, n)
         place = own + np.arange(len(at)) - np.repeat(first, n)
         size = sizes[at]
-        near = place <= size - -(-percent * size // 100)  # a first common token further on comes too late
-        values = (tokens.astype(np.int64), known[at].view(np.int64), size, own, size - place)
+        near = place < prefix_length(size, percent)  # a first common token further on comes too late
+        values = (tokens, known[at].view(np.int64), size, own, size - place)
         yield pa.RecordBatch.from_arrays([pa.array(v[near]) for v in values], [f.split()[0] for f in PREFIX_ROWS.split(", ")])
 
     return cut
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The (a, b) pairs of sets that reach the similarity."""
+def hash_ends(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(set, low, high): the packed first tokens of each set by ascending and by descending hash, 32 bits of each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b)):
+            found = [(s.astype(np.uint32), prefix_length(len(s), percent)) for s in shingle_sets(batch.column("text"), n)]
+            ends = ([s[:k].tobytes() for s, k in found], [s[-k:].tobytes() for s, k in found])
+            yield pa.RecordBatch.from_arrays([batch.column("set"), *(pa.array(e, pa.binary()) for e in ends)], ["set", "low", "high"])
+
+    return texts.select("set", "text").mapInArrow(cut, "set long, low binary, high binary")
+
+
+def sharing_pairs(pairs: DataFrame, ends: DataFrame) -> DataFrame:
+    """The (a, b) pairs of sets that share one of the first tokens under both hash orders."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in ("low_a", "low_b", "high_a", "high_b")]
+            shares = [bool(np.isin(a, b).any() and np.isin(c, d).any()) for a, b, c, d in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(shares, pa.bool_()))
+
+    side = lambda x: ends.select(F.col("set").alias(x), F.col("low").alias(f"low_{x}"), F.col("high").alias(f"high_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
+
+
+def _verified(pairs: DataFrame, ends: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The (a, b) pairs of sets that reach the similarity. Texts are joined to those only that the hash orders leave."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text_a")):
             a, b = (shingle_sets(batch.column(c), n) for c in ("text_a", "text_b"))
             yield batch.select(["a", "b"]).filter(pa.array([similar(x, y, percent) for x, y in zip(a, b)], pa.bool_()))
 
+    left = saved(sharing_pairs(pairs, ends), "sharing-pairs")
     side = lambda x: texts.select(F.col("set").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    return left.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -225,11 +255,11 @@ def similar_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_P
     members = table.where("tokens IS NULL").select("doc_id", "row", "set", "size")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     sets = saved(members.where("size > 0").groupBy("set").agg(F.min(order).alias("least"), F.first("size").alias("size")), "shingle-sets")
-    shared = table.select("home", "set", "size", "sets", "counts", "tokens", "freqs").repartitionById(parts, F.col("home"))
+    shared = table.select("home", "part", "set", "size", "sets", "counts", "tokens", "freqs").repartitionById(parts, F.col("home"))
     prefixes = saved(shared.mapInArrow(_prefixes(percent), PREFIX_ROWS), "shingle-prefixes")
 
     # Prefix tokens of several sets, each with the set that has the fewest tokens of its own.
-    rank = F.struct("own", -F.col("size"), "set")
+    rank = F.struct("own", (-F.col("size")).alias("smaller"), "set")
     leaders = prefixes.groupBy("token").agg(F.min(rank).alias("leader"), F.count_distinct("set").alias("n")).where("n > 1").drop("n")
     prefixes = saved(prefixes.join(saved(leaders, "shingle-leaders"), "token"), "shingle-candidates")
 
@@ -240,9 +270,11 @@ def similar_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_P
         chosen = F.broadcast(chosen)
     texts = docs.join(chosen.alias("c"), (docs["row"] == F.col("c.row")) & same_id)
     texts = saved(texts.groupBy("set").agg(F.first("text").alias("text")), "shingle-texts")
+    ends = saved(hash_ends(texts, n, percent), "shingle-ends")
 
-    stars = prefixes.where("set != leader.set").groupBy("set").agg(F.min("leader.set").alias("b"))
-    links = saved(_verified(stars.withColumnRenamed("set", "a"), texts, n, percent), "shingle-links")
+    near = 100 * F.least("size", -F.col("leader.smaller")) >= percent * F.greatest("size", -F.col("leader.smaller"))
+    stars = prefixes.where("set != leader.set").where(near).groupBy("set").agg(F.min("leader.set").alias("b"))
+    links = saved(_verified(stars.withColumnRenamed("set", "a"), ends, texts, n, percent), "shingle-links")
     label = _groups(links)
 
     # Within a token, sets outside the leader's group are paired with all sets of other groups.
@@ -254,7 +286,7 @@ def similar_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_P
     enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") != F.col("y.label")) & enough)
     pairs = pairs.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    links = links.unionByName(saved(_verified(saved(pairs, "shingle-pairs"), texts, n, percent), "shingle-more-links"))
+    links = links.unionByName(saved(_verified(saved(pairs, "shingle-pairs"), ends, texts, n, percent), "shingle-more-links"))
 
     # Sets to their groups, groups to their first document.
     label = _groups(links)
