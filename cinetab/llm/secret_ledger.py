@@ -31,15 +31,19 @@ LEDGER = "blob binary, rules string, spans array<struct<start: bigint, rank: int
 
 
 class SecretLedger:
-    """Findings by blob and rules version, in one Parquet folder that only grows."""
+    """Findings by blob and rules version, in one Parquet folder that only grows.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    The folder may hold what earlier runs scanned. A change of the rules goes
+    with a new ``rules`` version, under which every blob is unseen again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: str = RULES_VERSION):
+        self.spark, self.folder, self.rules = spark, folder, rules
         spark.createDataFrame([], LEDGER).write.mode("append").parquet(folder)
 
     def scanned(self) -> DataFrame:
         """Rows under the current rules."""
-        return self.spark.read.schema(LEDGER).parquet(self.folder).where(F.col("rules") == RULES_VERSION)
+        return self.spark.read.schema(LEDGER).parquet(self.folder).where(F.col("rules") == self.rules)
 
     def scan(self, versions: DataFrame) -> int:
         """Adds the unseen blobs of ``versions`` (text, ...); gives their number.
@@ -63,7 +67,7 @@ class SecretLedger:
         found = found.where(real).groupBy("blob").agg(F.array_sort(F.collect_list(span)).alias("spans"))
         rows = unseen.select("blob").join(found, "blob", "left")
         none = F.array().cast("array<struct<start: bigint, rank: int, kind: string, end: bigint>>")
-        rows = rows.select("blob", F.lit(RULES_VERSION).alias("rules"), F.coalesce("spans", none).alias("spans"))
+        rows = rows.select("blob", F.lit(self.rules).alias("rules"), F.coalesce("spans", none).alias("spans"))
         rows.write.mode("append").parquet(self.folder)
         return unseen.count()
 
@@ -74,11 +78,12 @@ class SecretLedger:
         return keyed.join(known, "_blob").drop("_blob")
 
 
-def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document the number of secrets of each kind and their places."""
+def secret_report(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Per document the number of secrets of each kind and their places. With the folder of a
+    ``ledger`` that is kept from run to run, only texts that no earlier run had are scanned."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    ledger = SecretLedger(spark, new_work_dir(spark, "secret-ledger"))
-    ledger.scan(docs)
+    scans = SecretLedger(spark, ledger or new_work_dir(spark, "secret-ledger"))
+    scans.scan(docs)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    found = ledger.findings(docs)
+    found = scans.findings(docs)
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed("spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
