@@ -14,7 +14,7 @@ import argparse
 import inspect
 
 from cinetab import jobs
-from cinetab.session import build_session
+from cinetab.session import build_session, work_removed_after
 from cinetab.sources.versions import replace_table
 
 
@@ -48,8 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(jobs, args.job)
     if args.work and "work" not in inspect.signature(job).parameters:
         parser.error(f"{args.job} keeps no progress or tables of its own")
-    result = job(spark, args.data, work=args.work) if args.work else job(spark, args.data)
-    print(replace_table(result, args.out, args.format))
+    with work_removed_after(spark):
+        result = job(spark, args.data, work=args.work) if args.work else job(spark, args.data)
+        print(replace_table(result, args.out, args.format))
 
 
 if __name__ == "__main__":

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Saved rounds of iterative jobs go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (newest rating per title) lives in RocksDB on local
     # disk with its changes checkpointed, not in the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,9 +58,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_open_work: list[list[str]] = []
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    for made in _open_work[-1:]:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def work_removed_after(spark: SparkSession) -> Iterator[None]:
+    """Removes the work folders that jobs make within the block when it ends.
+
+    DataFrames read their work folders when they are evaluated, so results
+    must be written or collected inside.
+    """
+    _open_work.append([])
+    try:
+        yield
+    finally:
+        for path in _open_work.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def computed_once(df: DataFrame, purpose: str) -> DataFrame:

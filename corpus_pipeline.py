@@ -23,9 +23,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Lines that ten or more documents share stay in the first of them only; ``n_chars`` follows the text.
-    Documents of which no word is left go: others have all they said."""
+    Documents of which fewer words are left than the quality rules demand go: others have what they lost."""
     kept = line_runs.drop_frequent_lines(docs, keep_first=True)
-    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
+    kept = kept.where((F.col("n_dropped") == 0) | (words >= line_quality.MIN_WORDS))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
