@@ -137,3 +137,8 @@ def not_nan(value: Column | str) -> Column:
     """True for a number, false for NaN or null."""
     value = _col(value)
     return value.isNotNull() & ~F.isnan(value)
+
+
+def lower_spaced(name: str | Column) -> Column:
+    """A name in lower case, each run of white space as one blank and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))

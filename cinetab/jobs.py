@@ -21,11 +21,13 @@ from cinetab.plans import (
     exports,
     ingest,
     network,
+    people,
     prediction,
     profiles,
     quality,
     refresh,
     relations,
+    search,
 )
 from cinetab.session import new_work_dir
 from cinetab.sources import (
@@ -326,17 +328,14 @@ def merge_title_drops(spark: SparkSession, data_dir: str, work: str | None = Non
     return _written(merged, "title_basics", work)
 
 
+def _updated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, data_dir, t) for t in ("title_basics", "title_ratings", "title_crew", "name_basics")}
+
+
 def refresh_catalogue(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """All four tables brought up to date from every drop; returns what changed per table."""
     path = f"{work or new_work_dir(spark, 'tables')}/catalogue"
-    tables = read_catalogue(spark, data_dir)
-    base = {
-        "title_basics": tables.titles,
-        "title_ratings": tables.ratings,
-        "title_crew": tables.crew,
-        "name_basics": tables.people,
-    }
-    return refresh.refresh_catalogue(base, read_dump_lines(spark, data_dir), path)
+    return refresh.refresh_catalogue(_updated_tables(spark, data_dir), read_dump_lines(spark, data_dir), path)
 
 
 def title_record_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -344,6 +343,25 @@ def title_record_history(spark: SparkSession, data_dir: str, work: str | None =
     return _written(refresh.title_record_history(read_dump_lines(spark, data_dir)), "title_record_history", work)
 
 
+def title_page_updates(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The title pages that the published drops create or change, with their new content."""
+    return refresh.title_page_updates(
+        _updated_tables(spark, data_dir),
+        _principals(spark, data_dir),
+        _episodes(spark, data_dir),
+        read_dump_lines(spark, data_dir),
+        work or new_work_dir(spark, "tables"),
+    )
+
+
+def merge_duplicate_people(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """One key for everyone who was entered twice, put in place of the others in all tables."""
+    path = f"{work or new_work_dir(spark, 'tables')}/merged_people"
+    return people.merge_duplicate_people(
+        _people(spark, data_dir), _crew(spark, data_dir), _principals(spark, data_dir), path
+    )
+
+
 def export_title_ratings_tsv(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The ratings table as headerless dump-format lines."""
     path = f"{work or new_work_dir(spark, 'export')}/title_ratings_tsv"
@@ -391,6 +409,29 @@ def title_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def director_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each director's movies are received, few votes pulling the score to the mean."""
+    return people.director_scores(
+        _crew(spark, data_dir), _titles(spark, data_dir), _ratings(spark, data_dir), _people(spark, data_dir)
+    )
+
+
+def filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's titles, newest first, with all roles and characters."""
+    return people.filmographies(
+        _principals(spark, data_dir),
+        _crew(spark, data_dir),
+        _titles(spark, data_dir),
+        _ratings(spark, data_dir),
+        _people(spark, data_dir),
+    )
+
+
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most voted titles for every text typed into the search box."""
+    return search.search_suggestions(_titles(spark, data_dir), _ratings(spark, data_dir))
+
+
 def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the ten titles that share the most of its people."""
     return relations.related_titles(_people(spark, data_dir), _titles(spark, data_dir))

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetab.operators.relational import crew_credits
 from cinetab.plans import ingest
+from cinetab.plans.charts import title_pages
 from cinetab.schemas import FILE_OF_TABLE, TABLE_KEYS
 from cinetab.session import computed_once
-from cinetab.sources.versions import replace_tables
+from cinetab.sources.versions import current_path, replace_table, replace_tables
 
 SUMMARY_SCHEMA = (
     "table_name string, base_rows long, new_keys long, updated_keys long, final_rows long, invalid_lines long"
@@ -45,6 +47,47 @@ def refresh_catalogue(base: dict[str, DataFrame], dump: DataFrame, path: str) ->
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def title_page_updates(
+    base: dict[str, DataFrame], principals: DataFrame, episodes: DataFrame, dump: DataFrame, path: str
+) -> DataFrame:
+    """The title pages that the drops create (``change`` is 'new') or change ('changed'), with their new content.
+
+    The tables are brought up to date under ``path``/catalogue. Only titles
+    that an update may touch get a new page: those whose own record, rating or
+    crew was published, and those of published people. The pages of all titles
+    are then written as a new version of ``path``/title_pages; both follow from
+    the given tables alone, so a rerun after a stop gives the same.
+    """
+    spark = dump.sparkSession
+
+    def pages(tables: dict[str, DataFrame], only: DataFrame | None = None) -> DataFrame:
+        of = lambda df: df if only is None else df.join(only, "tconst", "left_semi")
+        title, rating, crew = (of(tables[t]) for t in ("title_basics", "title_ratings", "title_crew"))
+        own = episodes if only is None else episodes.join(only.withColumnRenamed("tconst", "parentTconst"), "parentTconst", "left_semi")
+        return title_pages(title, rating, crew, of(principals), own, tables["name_basics"])
+
+    before = computed_once(pages(base), "pages-before")
+    refresh_catalogue(base, dump, f"{path}/catalogue")
+    version = current_path(spark, f"{path}/catalogue")
+    after = {t: spark.read.schema(base[t].schema).parquet(f"{version}/{t}") for t in TABLE_KEYS}
+    published = {t: ingest.load_quarantined(dump, t).select(TABLE_KEYS[t]).distinct() for t in TABLE_KEYS}
+    credits = [crew_credits(t["title_crew"]).select("tconst", "nconst") for t in (base, after)]
+    of_people = credits[0].unionByName(credits[1]).unionByName(principals.select("tconst", "nconst"))
+    touched = of_people.join(published["name_basics"], "nconst", "left_semi").select("tconst")
+    for table in ("title_basics", "title_ratings", "title_crew"):
+        touched = touched.unionByName(published[table])
+    new = pages(after, computed_once(touched.distinct(), "touched-titles"))
+
+    names = before.columns
+    old = before.select(F.col("tconst").alias("_key"), F.struct(*names).alias("_page"))
+    both = new.join(old, F.col("tconst") == F.col("_key"), "left").where(~F.struct(*names).eqNullSafe(F.col("_page")))
+    change = F.when(F.col("_key").isNull(), "new").otherwise("changed").alias("change")
+    updates = computed_once(both.select("tconst", change, *names[1:]), "page-updates")
+    kept = before.join(updates.select("tconst"), "tconst", "left_anti")
+    replace_table(kept.unionByName(updates.drop("change")), f"{path}/title_pages")
+    return updates
+
+
 def _summary_sql(table: str, valid_lines: str) -> str:
     key = TABLE_KEYS[table]
     return f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinetab.operators.graph import cut_lineage
 from cinetab.plans.charts import acting_roles
 from cinetab.plans.profiles import known_for_links
+from cinetab.functions.text import lower_spaced
 from cinetab.session import computed_once
 
 MIN_SHARED_TITLES = 3
@@ -172,8 +173,7 @@ def likely_duplicate_people(people: DataFrame) -> DataFrame:
     without a name are left out, and an unknown birth year matches only
     another unknown one.
     """
-    name = F.trim(F.regexp_replace(F.lower("primaryName"), r"\s+", " "))
-    entries = people.select(name.alias("name"), "birthYear", F.explode("knownForTitles").alias("tconst"), "nconst")
+    entries = people.select(lower_spaced("primaryName").alias("name"), "birthYear", F.explode("knownForTitles").alias("tconst"), "nconst")
     groups = entries.where(F.col("name") != "").groupBy("name", "birthYear", "tconst")
     return groups.agg(F.array_sort(F.collect_set("nconst")).alias("people")).where(F.size("people") > 1)
 

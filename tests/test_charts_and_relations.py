@@ -11,8 +11,8 @@ import pytest
 from compare import assert_same_multiset, duck, duck_rows, spark_rows
 
 from cinetab import jobs
-from cinetab.plans import charts, refresh, relations
-from cinetab.sources.versions import current_path
+from cinetab.plans import charts, people, refresh, relations, search
+from cinetab.sources.versions import current_path, read_current
 
 WITH_SQL = {
     "top_250_movies": charts.TOP_250_MOVIES_SQL,
@@ -20,6 +20,9 @@ WITH_SQL = {
     "frequent_costars": relations.FREQUENT_COSTARS_SQL,
     "related_titles": relations.RELATED_TITLES_SQL,
     "likely_duplicate_people": relations.LIKELY_DUPLICATE_PEOPLE_SQL,
+    "director_scores": people.DIRECTOR_SCORES_SQL,
+    "filmographies": people.FILMOGRAPHIES_SQL,
+    "search_suggestions": search.SEARCH_SUGGESTIONS_SQL,
     "refresh_catalogue": refresh.REFRESH_CATALOGUE_SQL,
     "title_record_history": refresh.TITLE_RECORD_HISTORY_SQL,
 }
@@ -136,3 +139,45 @@ def test_a_failed_refresh_leaves_the_earlier_tables(spark, sf0001, scratch):
     with pytest.raises(Exception, match="lost"):
         refresh.refresh_catalogue({**tables, "name_basics": broken}, jobs.read_dump_lines(spark, sf0001), f"{scratch}/catalogue")
     assert current_path(spark, f"{scratch}/catalogue") == before
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_people_entered_twice_get_one_key(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    got = {r.nconst: (r.kept_nconst, r.titles) for r in jobs.merge_duplicate_people(spark, data_dir, scratch).collect()}
+    kept = {}
+    of = lambda p: p if kept.get(p, p) == p else of(kept[p])
+    for row in jobs.likely_duplicate_people(spark, data_dir).collect():
+        least = min(map(of, row.people))
+        kept |= {of(p): least for p in row.people} | {least: least}
+    tables = {t: [r.asDict() for r in jobs.read_table(spark, data_dir, t).collect()] for t in ("name_basics", "title_crew", "title_principals")}
+    titles = defaultdict(set)
+    for r in tables["title_crew"]:
+        for p in [*(r["directors"] or ()), *(r["writers"] or ())]:
+            titles[p].add(r["tconst"])
+    for r in tables["title_principals"]:
+        titles[r["nconst"]].add(r["tconst"])
+    assert got and got == {p: (of(p), len(titles[p])) for p in kept if of(p) != p}
+    version = current_path(spark, f"{scratch}/merged_people")
+    for name, rows in tables.items():
+        for r in rows:
+            for column in {"nconst", "directors", "writers"} & r.keys():
+                r[column] = [of(p) for p in r[column]] if isinstance(r[column], list) else r[column] and of(r[column])
+        written = [r.asDict() for r in spark.read.parquet(f"{version}/{name}").collect()]
+        assert sorted(map(str, written)) == sorted(map(str, rows))
+    assert relations.likely_duplicate_people(spark.read.parquet(f"{version}/name_basics")).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_updated_pages_replace_the_old_ones(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    updates = {r.tconst: r for r in jobs.title_page_updates(spark, data_dir, scratch).collect()}
+    version = current_path(spark, f"{scratch}/catalogue")
+    tables = [spark.read.parquet(f"{version}/{t}") for t in ("title_basics", "title_ratings", "title_crew")]
+    rest = (jobs._principals(spark, data_dir), jobs._episodes(spark, data_dir), spark.read.parquet(f"{version}/name_basics"))
+    after = {r.tconst: r for r in charts.title_pages(*tables, *rest).collect()}
+    before = {r.tconst: r for r in jobs.title_pages(spark, data_dir).collect()}
+    expected = {t: ("changed" if t in before else "new", *r[1:]) for t, r in after.items() if before.get(t) != r}
+    assert {"new", "changed"} == {e[0] for e in expected.values()}
+    assert {t: tuple(r[1:]) for t, r in updates.items()} == expected
+    assert {r.tconst: r for r in read_current(spark, f"{scratch}/title_pages").collect()} == after
