@@ -6,9 +6,10 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_multiset, spark_rows
+from pyspark.sql import functions as F
 
 from cinetab import jobs
-from cinetab.plans import catalogue
+from cinetab.plans import catalogue, profiles, quality
 from cinetab.sources import read_catalogue
 
 BATCH_JOBS = [
@@ -118,6 +119,14 @@ def test_hot_key_join_is_split_and_exact(spark):
         df = catalogue.count_per_person(titles, people.repartition(8))
         got = {n: c for n, _, c in spark_rows(df)}
         plan = df._jdf.queryExecution().executedPlan().toString()
+        crew = people.select(F.col("nconst").alias("tconst"), F.array(F.lit("nmhot"), "nconst").alias("directors"), F.lit(None).cast("array<string>").alias("writers"))
+        others = {
+            "decades": (profiles.people_known_for_by_decade(people.repartition(8), titles), 6000),
+            "titles": (quality.dangling_known_for_titles(people.repartition(8), titles.where("tconst != 'tthot'")), 2000),
+            "people": (quality.dangling_crew_people(crew.repartition(8), people), 6000),
+        }
+        counts = {name: len(spark_rows(job)) for name, (job, _) in others.items()}
+        plans = {name: job._jdf.queryExecution().executedPlan().toString() for name, (job, _) in others.items()}
     finally:
         for k, v in old.items():
             if v is None:
@@ -126,3 +135,5 @@ def test_hot_key_join_is_split_and_exact(spark):
                 spark.conf.set(k, v)
     assert "skew=true" in plan, plan
     assert len(got) == 6000 and all(c == 2 for c in got.values())
+    assert counts == {name: expected for name, (_, expected) in others.items()}
+    assert all("skew=true" in p for p in plans.values()), [name for name, p in plans.items() if "skew=true" not in p]
