@@ -40,7 +40,7 @@ from cinetab.llm.text_arrays import BYTE_CODES, mixed, powers, slices, text_byte
 LENGTH = 400
 ANCHOR = 200
 CROWDED = 2000  # different surroundings of an anchor
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def substring_hashes(data: np.ndarray):
