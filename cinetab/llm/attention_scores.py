@@ -248,7 +248,7 @@ def untrained(counts: np.ndarray, seed: int = 1) -> AttentionModel:
     shapes = {
         "tokens": (n + 1, WIDTH), "places": (2 * STEP, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
         "value": (WIDTH, WIDTH), "hidden": (WIDTH, 2 * WIDTH),
-    }
+    }
     weights = {k: (rng.standard_normal(s) / np.sqrt(WIDTH)).astype(np.float32) for k, s in shapes.items()}
     weights["output"] = np.zeros((2 * WIDTH, len(usual)), np.float32)
     weights["members"] = np.zeros((n, 2 * WIDTH), np.float32)

@@ -34,7 +34,7 @@ CHUNK_LINES = 32
 FEATURES = (
     "always", "symbols", "capitals", "digits", "sentence_end", "word_as_before", "repeated_runs",
     "length", "word_length", "odd_word_ends", "seen_line", "lone_characters",
-)
+)
 
 _letters = np.zeros(256, bool)
 _letters[[*range(65, 91), *range(97, 123), *range(0xC3, 0xF5)]] = True
@@ -189,7 +189,7 @@ def train_field(texts: list[tuple[np.ndarray, int]], steps: int = 120, rate: flo
         up = np.concatenate((
             np.einsum("ntf,ntk,n->fk", xs, gold - p, weight, optimize=True),
             np.einsum("njk,n->jk", gold_moves - p_moves, weight),
-        )) - decay * values
+        )) - decay * values
         mean, square = 0.9 * mean + 0.1 * up, 0.99 * square + 0.01 * up**2
         values = values + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return LineField(values[:-2], values[-2:])
@@ -213,7 +213,7 @@ def learn_field(docs: DataFrame, labels: DataFrame, max_documents: int = TRAININ
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
         .mapInArrow(lines, "quality int, x array<double>").orderBy("quality", "x").collect()
-    )
+    )
     texts = [(np.array(x).reshape(-1, len(FEATURES)), y) for y, x in rows if x]
     return train_field(texts) if len({y for _, y in texts}) == 2 else None
 

@@ -99,7 +99,7 @@ def _token_parts(parts: int, n: int):
                     arrays = (
                         sets[here], counts[here].astype(np.uint32), (tokens[at] >> np.uint64(32)).astype(np.uint32),
                         ids[own], rows[own], sets[own], sizes[own],
-                    )
+                    )
                     out.append((p, *(x.tobytes() for x in arrays)))
             names = [f.split()[0] for f in TOKEN_ROWS.split(", ")]
             types = [pa.int32(), *[pa.binary()] * 7]

@@ -44,7 +44,7 @@ STRETCHED = re.compile(rb"([a-z])\1\1")
 FEATURES = (
     "lexicon_density", "lexicon_words", "lexicon_weight", "strongest_word", "near_second_person",
     "second_person", "capitals", "shouted", "exclamations", "punctuation", "disguised", "stretched",
-)
+)
 
 
 def letter_words(text: str | None) -> list[bytes]:
