@@ -266,8 +266,8 @@ def rating_changes_per_drop(dump: DataFrame) -> DataFrame:
 
 def latest_updates(rows: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """Per key, the update of the latest drop and, within it, the highest line number
-    (then line id); ``updated_at`` is that drop time. Arrival order is ignored otherwise."""
-    order = F.struct("drop_time", "line_no", "line_id")
+    (then line id, where ``rows`` have one); ``updated_at`` is that drop time."""
+    order = F.struct(*[c for c in ("drop_time", "line_no", "line_id") if c in rows.columns])
     packed = F.struct(*value_cols, F.col("drop_time").alias("updated_at"))
     return rows.groupBy(key).agg(F.max_by(packed, order).alias("_u")).select(
         key, *[F.col(f"_u.{c}").alias(c) for c in value_cols], F.col("_u.updated_at").alias("updated_at")
