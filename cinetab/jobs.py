@@ -236,9 +236,9 @@ def _written(df: DataFrame, table: str, work: str | None) -> DataFrame:
 
 
 def _load_quarantined(spark: SparkSession, data_dir: str, table: str, work: str | None) -> DataFrame:
-    path = f"{work or new_work_dir(spark, 'tables')}/{table}"
-    ingest.write_quarantined(read_dump_lines(spark, data_dir), table, path, f"{path}_quarantine")
-    return read_current(spark, path)
+    path = f"{work or new_work_dir(spark, 'tables')}/{table}_all_drops"
+    version = ingest.write_quarantined(read_dump_lines(spark, data_dir), table, path)
+    return spark.read.parquet(f"{version}/{table}")
 
 
 def reports_from_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:

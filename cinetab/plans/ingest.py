@@ -31,7 +31,7 @@ from cinetab.operators.validation import (
 from cinetab.schemas import FIELD_SPECS, FILE_OF_TABLE
 from cinetab.session import computed_once, new_work_dir
 from cinetab.sources.dump import lines_of_drop, lines_of_file, read_tsv_lines
-from cinetab.sources.versions import replace_table
+from cinetab.sources.versions import replace_table, replace_tables
 
 LINE_COLUMNS = ["drop_time", "line_no", "line_id"]
 
@@ -107,15 +107,16 @@ def load_quarantined(dump: DataFrame, table: str) -> DataFrame:
     return valid_rows(judge_drops(dump, table), table)
 
 
-def write_quarantined(dump: DataFrame, table: str, table_path: str, quarantine_path: str) -> None:
+def write_quarantined(dump: DataFrame, table: str, path: str) -> str:
     """Load one table's lines of every drop into a typed table and a
-    quarantine table, each replaced whole.
+    quarantine, ``<table>`` and ``<table>_quarantine`` in one new version
+    under ``path``; returns the version's folder.
 
     Lines are judged once and written once, to a staging table partitioned
     by outcome in a fresh folder under the session's checkpoint root; the
     typed table and the quarantine are then copies of its two partitions.
-    Rerunning after a stop rewrites both from the input, leaving exactly one
-    complete output of each.
+    The version counts once both are written, so a load that stops in between
+    leaves the earlier pair in place, and a rerun adds one complete pair.
     """
     judged = judge_drops(dump, table).withColumn(
         "outcome", F.when(F.col("failure").isNull(), "valid").otherwise("invalid")
@@ -124,8 +125,11 @@ def write_quarantined(dump: DataFrame, table: str, table_path: str, quarantine_p
     staging = new_work_dir(spark, f"{table}-judged")
     judged.write.parquet(staging, partitionBy="outcome")
     staged = spark.read.parquet(staging)
-    write_table(quarantined_rows(staged.where(F.col("outcome") == "invalid")), quarantine_path)
-    write_table(valid_rows(staged.where(F.col("outcome") == "valid"), table), table_path)
+    outputs = {
+        f"{table}_quarantine": quarantined_rows(staged.where(F.col("outcome") == "invalid")),
+        table: valid_rows(staged.where(F.col("outcome") == "valid"), table),
+    }
+    return replace_tables(outputs, path)
 
 
 def invalid_dump_lines(dump: DataFrame) -> DataFrame:

@@ -283,15 +283,31 @@ def test_new_titles_per_drop_matches_python(spark, sf001):
 
 def test_write_quarantined_splits_outcomes(spark, sf001, scratch):
     dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
-    table, quarantine = os.path.join(scratch, "ratings"), os.path.join(scratch, "quarantine")
-    ingest.write_quarantined(dump, "title_ratings", table, quarantine)
-    valid = read_current(spark, table).count()
-    bad = read_current(spark, quarantine)
+    out = os.path.join(scratch, "ratings")
+    current = lambda name: spark.read.parquet(os.path.join(current_path(spark, out), name))
+    ingest.write_quarantined(dump, "title_ratings", out)
+    valid = current("title_ratings").count()
+    bad = current("title_ratings_quarantine")
     lines = dump.where("file = 'title.ratings.tsv' AND line_no <> 0").count()
     assert valid + bad.count() == lines
     assert set(bad.columns) >= {"reason", "field_index", "line"}
-    ingest.write_quarantined(dump, "title_ratings", table, quarantine)
-    assert read_current(spark, table).count() == valid
+    ingest.write_quarantined(dump, "title_ratings", out)
+    assert current("title_ratings").count() == valid
+
+
+def test_stopped_load_leaves_table_and_quarantine_together(spark, sf001, scratch, monkeypatch):
+    dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
+    out = os.path.join(scratch, "ratings")
+    first = ingest.write_quarantined(dump, "title_ratings", out)
+    whole = ingest.valid_rows
+    failing = lambda judged, table: whole(judged, table).where("raise_error('stopped') IS NULL")
+    monkeypatch.setattr(ingest, "valid_rows", failing)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.write_quarantined(dump.where("line_no < 50"), "title_ratings", out)
+    assert os.path.isdir(os.path.join(out, "version-000002", "title_ratings_quarantine"))  # written, but not published
+    assert current_path(spark, out) == first
+    monkeypatch.undo()
+    assert ingest.write_quarantined(dump, "title_ratings", out) == current_path(spark, out) != first
 
 
 def test_failed_load_leaves_the_table(spark, sf001, scratch):
@@ -316,9 +332,12 @@ def test_jobs_write_the_table_they_return(spark, sf001, scratch, job, table):
     first = run()
     assert first
     assert_same_multiset(run(), first)
-    assert_same_multiset(spark_rows(read_current(spark, os.path.join(scratch, table))), first)
     if job.endswith("_quarantined"):
-        assert read_current(spark, os.path.join(scratch, f"{table}_quarantine")).count() > 0
+        version = current_path(spark, os.path.join(scratch, f"{table}_all_drops"))
+        assert_same_multiset(spark_rows(spark.read.parquet(os.path.join(version, table))), first)
+        assert spark.read.parquet(os.path.join(version, f"{table}_quarantine")).count() > 0
+    else:
+        assert_same_multiset(spark_rows(read_current(spark, os.path.join(scratch, table))), first)
 
 
 def test_single_line_operators(spark, scratch):
