@@ -124,7 +124,7 @@ def write_quarantined(dump: DataFrame, table: str, path: str) -> str:
     spark = dump.sparkSession
     staging = new_work_dir(spark, f"{table}-judged")
     judged.write.parquet(staging, partitionBy="outcome")
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(judged.schema).parquet(staging)
     outputs = {
         f"{table}_quarantine": quarantined_rows(staged.where(F.col("outcome") == "invalid")),
         table: valid_rows(staged.where(F.col("outcome") == "valid"), table),

@@ -295,6 +295,12 @@ def test_write_quarantined_splits_outcomes(spark, sf001, scratch):
     assert current("title_ratings").count() == valid
 
 
+def test_an_empty_dump_gives_empty_tables(spark, scratch):
+    version = ingest.write_quarantined(spark.createDataFrame([], DUMP_LINES), "title_ratings", scratch)
+    tables = [spark.read.parquet(os.path.join(version, f"title_ratings{end}")) for end in ("", "_quarantine")]
+    assert [t.count() for t in tables] == [0, 0] and "averageRating" in tables[0].columns
+
+
 def test_stopped_load_leaves_table_and_quarantine_together(spark, sf001, scratch, monkeypatch):
     dump = spark.read.parquet(os.path.join(sf001, "dump_lines.parquet"))
     out = os.path.join(scratch, "ratings")
