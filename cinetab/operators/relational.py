@@ -108,6 +108,14 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Column, value
     )
 
 
+# Dealing -----------------------------------------------------------------------
+
+
+def tasks_for(df: DataFrame, rows: int, rows_per_task: int) -> int:
+    """Tasks that take about ``rows_per_task`` of ``rows`` each; at least one per core."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 # Aggregates --------------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetab.functions.text import lower_spaced
 from cinetab.operators.graph import cut_lineage
+from cinetab.operators.relational import tasks_for
 from cinetab.plans.charts import acting_roles
 from cinetab.plans.profiles import known_for_links
 from cinetab.session import computed_once
@@ -21,6 +22,7 @@ MIN_SHARED_TITLES = 3
 RECOMMENDATIONS = 10
 FOLLOW_PARTNERS = 0.85
 RELATIVE_ERROR = 0.001
+ROLES_PER_TASK = 250_000
 
 
 def _pairs(df: DataFrame, items: str, first: str, second: str) -> DataFrame:
@@ -72,57 +74,67 @@ def actor_network_rank(principals: DataFrame, *, relative_error: float = RELATIV
     With W the sum of a person's common titles over all partners, the walk is
     solved for u = score / W. Common titles are mutual, so a Chebyshev
     iteration applies, which needs far fewer rounds than following the walk.
-    The distance to the exact u is at most the largest residual / 0.15 for
-    everyone; the loop ends once that is within ``relative_error`` of the
-    smallest u. Each round is one join on the person, one aggregation and a
-    checkpoint; the edge table is saved once, so a busy person's partition can
-    be split.
+    An error of u is at most a + b * u where the residual is at most
+    0.15 * a + b * base / W for everyone; the loop ends once both shares, with
+    a in proportion to the smallest u, are half of ``relative_error``.
+
+    What partners pass on is summed per title, so a round moves two numbers
+    per role and none per pair of partners. People and titles go by number,
+    and the roles stay where they are, dealt by person and by title.
     """
     acts = acting_roles(principals)
-    casts = acts.groupBy("tconst").agg(F.collect_set("nconst").alias("cast"))
-    pairs = _pairs(casts, "cast", "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
-    both_ways = F.array(
-        F.struct(F.col("a").alias("q"), F.col("b").alias("p"), "w"),
-        F.struct(F.col("b").alias("q"), F.col("a").alias("p"), "w"),
-    )
-    edges = computed_once(pairs.select(F.inline(both_ways)), "partners")
-    degrees = edges.groupBy(F.col("q").alias("p")).agg(F.sum("w").alias("W"), F.count(F.lit(1)).alias("partners"))
-    degrees = cut_lineage(degrees)
-
-    n = acts.select("nconst").distinct().count()
-    linked, total = degrees.agg(F.count(F.lit(1)), F.sum("W")).first()
+    everyone = computed_once(acts.select("nconst").distinct().withColumn("p", F.monotonically_increasing_id()), "actors")
+    casts = acts.join(everyone, "nconst").groupBy("tconst").agg(F.collect_set("p").alias("cast")).where(F.size("cast") > 1)
+    casts = computed_once(casts.select(F.monotonically_increasing_id().alias("t"), "cast"), "casts")
+    roles = casts.select("t", F.explode("cast").alias("p"), (F.size("cast") - 1).alias("others"))
+    pairs = _pairs(casts.select("cast"), "cast", "a", "b").distinct()
+    partners = pairs.select(F.explode(F.array("a", "b")).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("partners"))
+    sums = roles.groupBy("p").agg(F.sum("others").alias("W"), F.count(F.lit(1)).alias("titles"))
+    members = computed_once(sums.join(partners, "p"), "partners")
+
+    n = everyone.count()
+    linked, total, n_roles = members.agg(F.count(F.lit(1)), F.sum("W"), F.sum("titles")).first()
     # Everyone gets ``base`` besides what partners pass on; it is the whole score of an actor without partners.
     base = (1 - FOLLOW_PARTNERS) / ((n - FOLLOW_PARTNERS * (n - linked)) or 1)
-    alone = acts.select("nconst").distinct().join(degrees, F.col("nconst") == F.col("p"), "left_anti").select(
+    alone = everyone.join(members, "p", "left_anti").select(
         "nconst", F.lit(base).alias("score"), F.lit(0).cast("long").alias("partners")
     )
     if not linked:
         return alone
 
-    start = F.lit((1 - base * (n - linked)) / total)
-    state = degrees.select("p", "W", "partners", start.alias("u"), start.alias("before"))
+    parts = tasks_for(principals, n_roles, ROLES_PER_TASK)
+    by_person = roles.select("p", "t").repartition(parts, "p").persist()
+    by_title = casts.repartition(parts, "t").persist()
+    sizes = members.select("p", "W", "titles").repartition(parts, "p").persist()
+
+    smallest = (1 - base * (n - linked)) / total
+    state = sizes.select("p", F.lit(smallest).alias("u"), F.lit(smallest).alias("before"))
     omega = 1.0
     while True:
-        passed = edges.join(state.select(F.col("p").alias("q"), "u"), "q").groupBy("p").agg(
-            F.sum(F.col("w") * F.col("u")).alias("received")
-        )
-        target = (FOLLOW_PARTNERS * F.col("received") + base) / F.col("W")
+        held = by_person.join(state, "p").select("t", "u").repartition(parts, "t").groupBy("t").agg(F.sum("u").alias("held"))
+        passed = by_title.join(held, "t").select(F.explode("cast").alias("p"), "held")
+        passed = passed.repartition(parts, "p").groupBy("p").agg(F.sum("held").alias("held"))
+        # A title's sum holds the person's own share too.
+        received = F.col("held") - F.col("titles") * F.col("u")
+        allowed = relative_error / 2 * ((1 - FOLLOW_PARTNERS) * smallest + base / F.col("W"))
         state = cut_lineage(
-            state.join(passed, "p").withColumn("target", target).select(
-                "p", "W", "partners",
+            sizes.join(state, "p").join(passed, "p").withColumn("target", (FOLLOW_PARTNERS * received + base) / F.col("W")).select(
+                "p",
                 (omega * (F.col("target") - F.col("before")) + F.col("before")).alias("u"),
                 F.col("u").alias("before"),
-                F.abs(F.col("target") - F.col("u")).alias("residual"),
+                (F.abs(F.col("target") - F.col("u")) / allowed).alias("excess"),
             )
         )
-        # The residual belongs to the round's input, which is now ``before``.
-        residual, smallest = state.agg(F.max("residual"), F.min("before")).first()
-        if residual / (1 - FOLLOW_PARTNERS) <= relative_error * smallest:
+        # The excess belongs to the round's input, which is now ``before``.
+        excess, smallest = state.agg(F.max("excess"), F.min("u")).first()
+        if excess <= 1:
             break
         omega = 1 / (1 - FOLLOW_PARTNERS**2 * (omega / 4 if omega > 1 else 1 / 2))
-    return state.select(F.col("p").alias("nconst"), (F.col("before") * F.col("W")).alias("score"), "partners").unionByName(
-        alone
-    )
+    for kept in (by_person, by_title, sizes):
+        kept.unpersist()
+    return state.join(members, "p").join(everyone, "p").select(
+        "nconst", (F.col("before") * F.col("W")).alias("score"), "partners"
+    ).unionByName(alone)
 
 
 def related_titles(people: DataFrame, titles: DataFrame, *, places: int = RECOMMENDATIONS) -> DataFrame:

@@ -84,6 +84,18 @@ def test_ranks_of_small_networks(spark, rows):
     assert_ranks(spark, rows)
 
 
+def test_a_large_cast_is_not_saved_as_pairs(spark, monkeypatch):
+    saved, save = [], relations.computed_once
+
+    def noted(df, purpose):
+        saved.append(save(df, purpose))
+        return saved[-1]
+
+    monkeypatch.setattr(relations, "computed_once", noted)
+    assert_ranks(spark, [("t", f"p{i}", "actor") for i in range(40)] + [("u", "p1", "actor"), ("u", "q", "actor")])
+    assert max(df.count() for df in saved) == 41
+
+
 def test_nobody_acts(spark):
     nobody = spark.createDataFrame([("t", "p", None)], "tconst string, nconst string, category string")
     assert relations.actor_network_rank(nobody).collect() == []
