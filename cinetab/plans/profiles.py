@@ -18,9 +18,11 @@ from cinetab.operators.relational import (
     crew_credits,
     filter_title_type,
     filter_year_range,
+    tasks_for,
 )
 
 RECENT_YEARS = (2010, 2021)
+PEOPLE_PER_TASK = 100_000
 
 
 def titles_per_crew_member(crew: DataFrame) -> DataFrame:
@@ -152,13 +154,15 @@ def people_known_for_by_decade(people: DataFrame, titles: DataFrame) -> DataFram
     elements are joined with raw title rows (both plain shuffles, so a hot
     title's partition can be split). Repeats are folded after a shuffle of
     their own: folding within the join's partitions would keep them whole.
+    That shuffle's tasks are as many as the people need, since these rows
+    take many times their shuffled size in memory.
     """
     elements = people.select("nconst", F.explode("knownForTitles").alias("tconst"))
     decades = titles.where(F.col("startYear").isNotNull()).select(
         "tconst", decade_start("startYear").alias("decade")
     )
     linked = elements.join(decades, "tconst").select("nconst", "decade", "tconst")
-    linked = linked.repartition("nconst", "decade").distinct()
+    linked = linked.repartition(tasks_for(people, people.count(), PEOPLE_PER_TASK), "nconst", "decade").distinct()
     return linked.groupBy("nconst", "decade").agg(F.count(F.lit(1)).alias("titles"))
 
 

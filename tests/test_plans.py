@@ -137,3 +137,12 @@ def test_hot_key_join_is_split_and_exact(spark):
     assert len(got) == 6000 and all(c == 2 for c in got.values())
     assert counts == {name: expected for name, (_, expected) in others.items()}
     assert all("skew=true" in p for p in plans.values()), [name for name, p in plans.items() if "skew=true" not in p]
+
+
+def test_people_are_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "PEOPLE_PER_TASK", 100, raising=False)
+    people = spark.range(4000).selectExpr("concat('nm', id) AS nconst", "array('t1', 't2') AS knownForTitles")
+    titles = spark.createDataFrame([("t1", 1990), ("t2", 1994)], "tconst string, startYear int")
+    counted = profiles.people_known_for_by_decade(people, titles)
+    assert counted.where("decade = 1990 AND titles = 2").count() == 4000
+    assert counted.select(F.spark_partition_id()).distinct().count() == 40
