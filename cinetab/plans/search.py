@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetab.functions.text import lower_spaced
+from cinetab.operators.relational import tasks_for
 from cinetab.session import computed_once
 
 SUGGESTIONS = 10
+TITLES_PER_TASK = 50_000
 
 
 def search_suggestions(titles: DataFrame, ratings: DataFrame, *, places: int = SUGGESTIONS) -> DataFrame:
@@ -19,10 +21,14 @@ def search_suggestions(titles: DataFrame, ratings: DataFrame, *, places: int = S
     already shows everything it matches. The tables that say so hold only texts
     with more than ``places`` titles, and each task passes on at most ``places``
     rows of a text, so short texts that match much of the catalogue stay cheap.
+    A name becomes as many rows as it has characters, so titles are dealt by
+    their number and not by their size.
     """
     names = F.array_compact(F.array_distinct(F.flatten(F.collect_set(F.array(lower_spaced("primaryTitle"), lower_spaced("originalTitle"))))))
     votes = ratings.groupBy("tconst").agg(F.max("numVotes").alias("votes"))
     listed = titles.groupBy("tconst").agg(F.min("primaryTitle").alias("title"), names.alias("names")).join(votes, "tconst", "left")
+    listed = computed_once(listed, "searched-titles")
+    listed = listed.repartition(tasks_for(titles, listed.count(), TITLES_PER_TASK), "tconst")
     begun = F.transform(
         F.filter("names", lambda n: n != ""), lambda n: F.transform(F.sequence(F.lit(1), F.length(n)), lambda k: F.substring(n, F.lit(1), k))
     )

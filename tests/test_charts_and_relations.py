@@ -193,3 +193,19 @@ def test_updated_pages_replace_the_old_ones(spark, request, folder, scratch):
     assert {"new", "changed"} == {e[0] for e in expected.values()}
     assert {t: tuple(r[1:]) for t, r in updates.items()} == expected
     assert {r.tconst: r for r in read_current(spark, f"{scratch}/title_pages").collect()} == after
+
+
+def test_texts_of_many_titles_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "TITLES_PER_TASK", 20, raising=False)
+    dealt, save = [], search.computed_once
+
+    def noted(df, purpose):
+        if purpose == "searches-with-more":
+            dealt.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return save(df, purpose)
+
+    monkeypatch.setattr(search, "computed_once", noted)
+    titles = spark.range(1000).selectExpr("concat('tt', id) AS tconst", "concat('Name ', id) AS primaryTitle", "CAST(NULL AS string) AS originalTitle")
+    ratings = spark.createDataFrame([], "tconst string, numVotes int")
+    assert search.search_suggestions(titles, ratings).where("typed = 'name'").count() == 10
+    assert "RepartitionByExpression [tconst" in dealt[0] and "], 50" in dealt[0]
