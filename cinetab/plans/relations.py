@@ -74,9 +74,9 @@ def actor_network_rank(principals: DataFrame, *, relative_error: float = RELATIV
     With W the sum of a person's common titles over all partners, the walk is
     solved for u = score / W. Common titles are mutual, so a Chebyshev
     iteration applies, which needs far fewer rounds than following the walk.
-    An error of u is at most a + b * u where the residual is at most
-    0.15 * a + b * base / W for everyone; the loop ends once both shares, with
-    a in proportion to the smallest u, are half of ``relative_error``.
+    The distance to the exact u is at most the largest residual / 0.15 for
+    everyone; the loop ends once that is within ``relative_error`` of the
+    smallest u.
 
     What partners pass on is summed per title, so a round moves two numbers
     per role and none per pair of partners. People and titles go by number,
@@ -107,8 +107,8 @@ def actor_network_rank(principals: DataFrame, *, relative_error: float = RELATIV
     by_title = casts.repartition(parts, "t").persist()
     sizes = members.select("p", "W", "titles").repartition(parts, "p").persist()
 
-    smallest = (1 - base * (n - linked)) / total
-    state = sizes.select("p", F.lit(smallest).alias("u"), F.lit(smallest).alias("before"))
+    start = F.lit((1 - base * (n - linked)) / total)
+    state = sizes.select("p", start.alias("u"), start.alias("before"))
     omega = 1.0
     while True:
         held = by_person.join(state, "p").select("t", "u").repartition(parts, "t").groupBy("t").agg(F.sum("u").alias("held"))
@@ -116,18 +116,17 @@ def actor_network_rank(principals: DataFrame, *, relative_error: float = RELATIV
         passed = passed.repartition(parts, "p").groupBy("p").agg(F.sum("held").alias("held"))
         # A title's sum holds the person's own share too.
         received = F.col("held") - F.col("titles") * F.col("u")
-        allowed = relative_error / 2 * ((1 - FOLLOW_PARTNERS) * smallest + base / F.col("W"))
         state = cut_lineage(
             sizes.join(state, "p").join(passed, "p").withColumn("target", (FOLLOW_PARTNERS * received + base) / F.col("W")).select(
                 "p",
                 (omega * (F.col("target") - F.col("before")) + F.col("before")).alias("u"),
                 F.col("u").alias("before"),
-                (F.abs(F.col("target") - F.col("u")) / allowed).alias("excess"),
+                F.abs(F.col("target") - F.col("u")).alias("residual"),
             )
         )
-        # The excess belongs to the round's input, which is now ``before``.
-        excess, smallest = state.agg(F.max("excess"), F.min("u")).first()
-        if excess <= 1:
+        # The residual belongs to the round's input, which is now ``before``.
+        residual, smallest = state.agg(F.max("residual"), F.min("before")).first()
+        if residual / (1 - FOLLOW_PARTNERS) <= relative_error * smallest:
             break
         omega = 1 / (1 - FOLLOW_PARTNERS**2 * (omega / 4 if omega > 1 else 1 / 2))
     for kept in (by_person, by_title, sizes):
