@@ -6,7 +6,7 @@ filmography is numbered year by year, so none of them is one task's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetab.operators.graph import connected_components
@@ -17,6 +17,14 @@ from cinetab.session import computed_once
 from cinetab.sources.versions import replace_tables
 
 
+NO_YEAR = 2**40
+
+
+def _present(items: Column) -> Column:
+    """The elements of a list that are not null; none for a missing list."""
+    return F.array_compact(F.coalesce(items, F.array().cast("array<string>")))
+
+
 def _names(people: DataFrame) -> DataFrame:
     return people.groupBy("nconst").agg(F.min("primaryName").alias("name"))
 
@@ -74,22 +82,29 @@ def filmographies(
     cast = principals.select("tconst", "nconst", "category", "characters")
     role = F.when(F.col("directed") == 1, "director").otherwise("writer")
     credits = cast.unionByName(crew_credits(crew).select("tconst", "nconst", role.alias("category"), none.alias("characters")))
-    worked = credits.where("nconst IS NOT NULL").groupBy("nconst", "tconst").agg(
-        F.array_sort(F.collect_set("category")).alias("roles"),
-        F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_set("characters"))))).alias("characters"),
+    # Most people have one credit in a title, so reducing before the shuffle would only sort all credits once more.
+    # Dealt by title, the credits meet the titles where they are.
+    worked = credits.where("nconst IS NOT NULL").repartition("tconst").groupBy("tconst", "nconst").agg(
+        F.collect_set(F.struct("category", "characters")).alias("parts")
     )
     details = titles.groupBy("tconst").agg(F.min("primaryTitle").alias("title"), F.min("startYear").alias("year"))
     rating = one_rating_per_title(ratings).select("tconst", "rating")
-    worked = worked.join(details.join(rating, "tconst", "full"), "tconst", "left")
+    worked = worked.join(details.join(rating, "tconst", "full"), "tconst", "left").select(
+        "nconst", "tconst", "title", "year", "rating",
+        F.array_sort(F.array_compact(F.array_distinct("parts.category"))).alias("roles"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("parts.characters", _present)))).alias("characters"),
+        # Later years first, no year last; never null, so that it can be a join key.
+        F.coalesce(-F.col("year").cast("long"), F.lit(NO_YEAR)).alias("age"),
+    )
     worked = computed_once(worked, "filmography-titles")
 
     # A place is the number of titles in later years, and the place within the year.
-    later = Window.partitionBy("nconst").orderBy(F.col("year").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    years = worked.groupBy("nconst", "year").agg(F.count(F.lit(1)).alias("n"))
-    years = years.select(F.col("nconst").alias("_n"), F.col("year").alias("_y"), F.coalesce(F.sum("n").over(later), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("nconst", "year").orderBy("tconst"))
-    placed = worked.withColumn("within", within).join(years, (F.col("nconst") == F.col("_n")) & F.col("year").eqNullSafe(F.col("_y")))
-    return placed.join(_names(people), "nconst", "left").select(
+    later = Window.partitionBy("nconst").orderBy("age").rowsBetween(Window.unboundedPreceding, -1)
+    years = worked.select("nconst", "age").repartition("nconst").groupBy("nconst", "age").agg(F.count(F.lit(1)).alias("n"))
+    years = years.select("nconst", "age", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("nconst", "age").orderBy("tconst"))
+    placed = worked.withColumn("within", within).join(years.join(_names(people), "nconst", "left"), ["nconst", "age"])
+    return placed.select(
         "nconst", (F.col("before") + F.col("within")).cast("int").alias("position"), "name", "tconst", "title", "year", "rating", "roles", "characters"
     )
 

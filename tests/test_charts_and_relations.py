@@ -209,3 +209,30 @@ def test_texts_of_many_titles_are_spread_over_tasks(spark, monkeypatch):
     ratings = spark.createDataFrame([], "tconst string, numVotes int")
     assert search.search_suggestions(titles, ratings).where("typed = 'name'").count() == 10
     assert "RepartitionByExpression [tconst" in dealt[0] and "], 50" in dealt[0]
+
+
+def test_titles_move_once_to_be_numbered(spark):
+    principals = spark.createDataFrame(
+        [("tt1", "nm1", "actor", ["A", None]), ("tt1", "nm1", "actor", None), ("tt1", "nm1", None, ["B"]), ("tt2", "nm1", "self", None)],
+        "tconst string, nconst string, category string, characters array<string>",
+    )
+    crew = spark.createDataFrame([("tt3", ["nm1", None], ["nm1"])], "tconst string, directors array<string>, writers array<string>")
+    titles = spark.createDataFrame([("tt1", "One", 1990), ("tt3", "Three", 2000)], "tconst string, primaryTitle string, startYear int")
+    ratings = spark.createDataFrame([("tt1", 7.5, 10)], "tconst string, averageRating float, numVotes int")
+    names = spark.createDataFrame([("nm1", "Ann")], "nconst string, primaryName string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        made = people.filmographies(principals, crew, titles, ratings, names)
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        rows = [tuple(r) for r in made.orderBy("position").collect()]
+    finally:
+        spark.conf.set(threshold, usual)
+    # One shuffle each for the titles and the names, two for the sizes of the years.
+    assert plan.count("Exchange hashpartitioning") <= 4
+    assert rows == [
+        ("nm1", 1, "Ann", "tt3", "Three", 2000, None, ["director", "writer"], []),
+        ("nm1", 2, "Ann", "tt1", "One", 1990, 7.5, ["actor"], ["A", "B"]),
+        ("nm1", 3, "Ann", "tt2", None, None, None, ["self"], []),
+    ]
