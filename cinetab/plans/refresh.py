@@ -66,7 +66,6 @@ def title_page_updates(
         own = episodes if only is None else episodes.join(only.withColumnRenamed("tconst", "parentTconst"), "parentTconst", "left_semi")
         return title_pages(title, rating, crew, of(principals), own, tables["name_basics"])
 
-    before = computed_once(pages(base), "pages-before")
     refresh_catalogue(base, dump, f"{path}/catalogue")
     version = current_path(spark, f"{path}/catalogue")
     after = {t: spark.read.schema(base[t].schema).parquet(f"{version}/{t}") for t in TABLE_KEYS}
@@ -76,15 +75,20 @@ def title_page_updates(
     touched = of_people.join(published["name_basics"], "nconst", "left_semi").select("tconst")
     for table in ("title_basics", "title_ratings", "title_crew"):
         touched = touched.unionByName(published[table])
-    new = pages(after, computed_once(touched.distinct(), "touched-titles"))
-
-    names = before.columns
+    touched = computed_once(touched.distinct(), "touched-titles")
+    new = pages(after, touched)
+
+    # Marked while they are made, the pages of all other titles never move again.
+    names = new.columns
+    marked = pages(base).join(touched.withColumn("touched", F.lit(True)), "tconst", "left")
+    marked = computed_once(marked.withColumn("touched", F.coalesce("touched", F.lit(False))), "pages-before")
+    before, others = (marked.where(F.col("touched") == t).select(names) for t in (True, False))
     old = before.select(F.col("tconst").alias("_key"), F.struct(*names).alias("_page"))
     both = new.join(old, F.col("tconst") == F.col("_key"), "left").where(~F.struct(*names).eqNullSafe(F.col("_page")))
     change = F.when(F.col("_key").isNull(), "new").otherwise("changed").alias("change")
     updates = computed_once(both.select("tconst", change, *names[1:]), "page-updates")
     kept = before.join(updates.select("tconst"), "tconst", "left_anti")
-    replace_table(kept.unionByName(updates.drop("change")), f"{path}/title_pages")
+    replace_table(others.unionByName(kept).unionByName(updates.drop("change")), f"{path}/title_pages")
     return updates
 
 

@@ -4,6 +4,7 @@ against SQL over the same tables and direct solutions in plain Python."""
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ from compare import assert_same_multiset, duck, duck_rows, spark_rows
 
 from cinetab import jobs
 from cinetab.plans import charts, people, refresh, relations, search
+from cinetab.schemas import TABLE_SCHEMAS
 from cinetab.sources.versions import current_path, read_current
 
 WITH_SQL = {
@@ -236,3 +238,29 @@ def test_titles_move_once_to_be_numbered(spark):
         ("nm1", 2, "Ann", "tt1", "One", 1990, 7.5, ["actor"], ["A", "B"]),
         ("nm1", 3, "Ann", "tt2", None, None, None, ["self"], []),
     ]
+
+
+def test_pages_of_untouched_titles_are_only_copied(spark, monkeypatch, scratch):
+    rows = {
+        "title_basics": [("tt1", "movie", "One", None, 0, 1990, None, 90, ["Drama"]), ("tt2", "movie", "Two", None, 0, 1991, None, 80, None)],
+        "title_ratings": [("tt1", 7.5, 10)],
+        "title_crew": [("tt1", ["nm1"], None)],
+        "name_basics": [("nm1", "Ann", None, None, None, None)],
+        "title_principals": [],
+        "title_episode": [],
+        "dump_lines": [(1, "title.ratings.tsv", datetime(2026, 12, 1), 1, "tt1\t8.5\t20")],
+    }
+    tables = {name: spark.createDataFrame(made, TABLE_SCHEMAS[name]) for name, made in rows.items()}
+    dump, principals, episodes = (tables.pop(t) for t in ("dump_lines", "title_principals", "title_episode"))
+    stored, save = [], refresh.replace_table
+
+    def noted(df, path):
+        stored.append(df._jdf.queryExecution().optimizedPlan())
+        return save(df, path)
+
+    monkeypatch.setattr(refresh, "replace_table", noted)
+    updates = refresh.title_page_updates(tables, principals, episodes, dump, scratch)
+    assert [(r.tconst, r.change, r.rating) for r in updates.collect()] == [("tt1", "changed", 8.5)]
+    pages = {r.tconst: r.rating for r in read_current(spark, f"{scratch}/title_pages").collect()}
+    assert pages == {"tt1": 8.5, "tt2": None}
+    assert "Join" not in stored[0].children().apply(0).toString()
