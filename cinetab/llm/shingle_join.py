@@ -234,7 +234,7 @@ def _verified(pairs: DataFrame, ends: DataFrame, texts: DataFrame, n: int, perce
 def _groups(links: DataFrame) -> DataFrame:
     """(set, label) of all sets in links (a, b): sets with one label are connected."""
     ends = links.select(F.col("a").alias("set"), F.col("b").alias("star")).unionByName(links.select(F.col("b").alias("set"), F.col("b").alias("star")))
-    return connected_components(ends, "set", "star").withColumnRenamed("component", "label")
+    return connected_components(ends, "set", "star").select("set", F.col("component").alias("label"))
 
 
 def similar_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:

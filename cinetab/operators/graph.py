@@ -5,11 +5,9 @@ belong to, never on member pairs: a group with k members contributes k
 links, not k^2 edges, so a title credited to thousands of people or a key
 named in a tenth of all lists costs one link per member.
 
-Each round is a few joins and hash aggregations with partial aggregation
-(a hot group is reduced map-side). The state of every round is persisted,
-then written as a reliable checkpoint in the session's checkpoint folder
-(from the persisted copy, so the round is computed once); that cuts the
-lineage, so a lost executor recomputes at most one round.
+Each round is a few joins and aggregations. Its state is saved in the
+session's checkpoint folder, as a table or as a reliable checkpoint; that
+cuts the lineage, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -17,10 +15,10 @@ from __future__ import annotations
 import itertools
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetab.session import checkpoint_root
+from cinetab.session import checkpoint_root, computed_once
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -33,59 +31,58 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
-    """(member, component): each member's component under "shares a group".
-
-    ``component`` is the smallest member of the component. Every member
-    carries a label, at first itself. A round:
-
-    1. per group, the smallest label of its members; per member, the
-       smallest of those over its groups (its smallest neighbouring label);
-    2. hooking: all members sharing a label move together to the smallest
-       neighbouring label any of them sees (one aggregation keyed by label,
-       partial, so a large class costs one row per task);
-    3. shortcut: each new label is replaced by that member's own new label,
-       so chains of classes collapse.
-
-    Whole classes merge per round, so the number of rounds grows with the
-    logarithm of the component's extent rather than its length. Labels
-    never increase and always name a member of the same component; when a
-    round changes nothing, every component carries one label, its smallest
-    member. Each round's tables are saved as checkpoints, which also keeps
-    the joins keyed by a large class's label eligible for skew splitting.
+    """(member, component, size): each member's component under "shares a group".
+
+    ``component`` is the smallest member of the component, ``size`` its number
+    of members. Members go by number in their own order, and each is tied to
+    the smallest one of every group it belongs to. A round:
+
+    1. every member points to the smallest member it is tied to;
+    2. pointers are followed to their ends, in steps that double;
+    3. ties move to those ends. Ties within one end are settled and go, so
+       each round works on what the last one left.
+
+    Nothing but the first step, which finds the smallest member per group,
+    moves the members' own keys, until these are put back at the end. Each
+    round's tables are saved, which keeps the joins keyed by a large
+    component's number eligible for skew splitting.
     """
-    links = cut_lineage(links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
-    labels = cut_lineage(links.select("m").distinct().withColumn("label", F.col("m")))
+    links = computed_once(links.select(F.col(member).alias("m"), F.col(group).alias("g")).where("m IS NOT NULL"), "links")
+    members = links.select("m").distinct().orderBy("m").select("m", F.monotonically_increasing_id().alias("id"))
+    members = computed_once(members, "members")
+    smallest = F.min("id").over(Window.partitionBy("g"))
+    ties = links.where("g IS NOT NULL").join(members, "m").select(F.col("id").alias("a"), smallest.alias("b")).where("a > b")
+    labels = members.select("m", F.col("id").alias("label"))
     while True:
-        group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        member_min = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("nl"))
-        proposed = labels.join(member_min, "m", "left").select(
-            "m", "label", F.least("label", F.coalesce("nl", "label")).alias("nl")
-        )
-        hooks = cut_lineage(proposed.groupBy("label").agg(F.min("nl").alias("hook")))
-        hooked = cut_lineage(
-            proposed.join(hooks, "label").select("m", F.col("label").alias("old"), F.col("hook").alias("label"))
-        )
-        jump = hooked.select(F.col("m").alias("label"), F.col("label").alias("jl"))
-        jumped = hooked.join(jump, "label", "left").select(
-            "m", F.least("label", F.coalesce("jl", "label")).alias("label"), "old"
-        )
-        flagged = jumped.select("m", "label", (F.col("label") != F.col("old")).alias("changed"))
-        new_labels = cut_lineage(flagged)
-        labels = new_labels.select("m", "label")
-        if new_labels.where("changed").isEmpty():
-            return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
-
-
-def component_sizes(components: DataFrame, member: str) -> DataFrame:
-    """Adds ``size``: members per component.
-
-    One aggregation (partial counts, so a giant component costs one row per
-    task), saved, then joined back on the component key. Saving the sizes
-    keeps the join's inputs plain shuffles, so the giant component's
-    partition can be split by adaptive skew handling.
-    """
-    sizes = cut_lineage(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
-    return components.join(sizes, "component").select(member, "component", "size")
+        ties = computed_once(ties, "ties")
+        if ties.isEmpty():
+            break
+        ends = _followed(ties.groupBy("a").agg(F.min("b").alias("b")))
+        labels = _moved(labels, "label", ends)
+        between = _moved(_moved(ties, "a", ends), "b", ends).where("a != b")
+        ties = between.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    labels = computed_once(labels, "labels")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    components = members.select(F.col("id").alias("label"), F.col("m").alias("component")).join(sizes, "label")
+    return labels.join(computed_once(components, "components"), "label").select(F.col("m").alias(member), "component", "size")
+
+
+def _moved(df: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+    """``df`` with the numbers in ``column`` replaced by those that they point to, if any."""
+    to = pointers.select(F.col("a").alias(column), F.col("b").alias("_to"))
+    return df.join(to, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Pointers (a, b) from numbers to smaller ones, each led on to where its chain ends."""
+    pointers = computed_once(pointers, "pointers")
+    while True:
+        further = pointers.select(F.col("a").alias("b"), F.col("b").alias("_to"))
+        led = pointers.select("a", "b").join(further, "b", "left")
+        led = led.select("a", F.coalesce("_to", "b").alias("b"), F.col("_to").isNotNull().alias("led"))
+        pointers = computed_once(led, "pointers")
+        if pointers.where("led").isEmpty():
+            return pointers.select("a", "b")
 
 
 def bfs_distances(links: DataFrame, member: str, group: str, start: DataFrame) -> DataFrame:

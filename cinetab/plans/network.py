@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetab.operators.graph import bfs_distances, component_sizes, connected_components
+from cinetab.operators.graph import bfs_distances, connected_components
 from cinetab.functions.text import decade_start
 from cinetab.operators.relational import crew_credits
 from cinetab.plans.profiles import known_for_links
@@ -18,8 +18,7 @@ def crew_collaboration_components(crew: DataFrame) -> DataFrame:
     components of people credited on a common title (either list, any row
     of that title); component is the component's smallest person string."""
     credits = crew_credits(crew).select("nconst", "tconst")
-    components = connected_components(credits, "nconst", "tconst")
-    return component_sizes(components, "nconst")
+    return connected_components(credits, "nconst", "tconst")
 
 
 def separation_from_person(people: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -50,7 +49,7 @@ def crew_components_by_decade(crew: DataFrame, titles: DataFrame) -> DataFrame:
     links = credits.select(
         F.concat(prefix, F.col("nconst")).alias("person"), F.concat(prefix, F.col("tconst")).alias("title")
     )
-    sized = component_sizes(connected_components(links, "person", "title"), "person")
+    sized = connected_components(links, "person", "title")
     return sized.select(
         F.split("person", r"\|", 2)[0].cast("int").alias("decade"),
         F.split("person", r"\|", 2)[1].alias("nconst"),

@@ -132,7 +132,7 @@ def retired_keys(people: DataFrame) -> DataFrame:
     the smallest key is kept."""
     groups = likely_duplicate_people(people).select(F.explode("people").alias("nconst"), F.col("people")[0].alias("entry"))
     found = connected_components(groups, "nconst", "entry")
-    return found.where("nconst != component").withColumnRenamed("component", "kept_nconst")
+    return found.where("nconst != component").select("nconst", F.col("component").alias("kept_nconst"))
 
 
 def _with_kept_keys(lists: DataFrame, column: str, retired: DataFrame) -> DataFrame:

@@ -189,6 +189,31 @@ def test_components_long_shuffled_chain(spark):
     assert got == {n: ("p000", 300) for n in names}
 
 
+def test_component_rounds_save_numbers_and_shrink(spark, monkeypatch):
+    """Made-up links: two chains whose keys alternate between high and low, one person alone, and missing keys."""
+    from cinetab.operators import graph
+
+    saved = []
+
+    def recorded(df, purpose):
+        table = computed_once(df, purpose)
+        if purpose == "ties":
+            saved.append((dict(table.dtypes), table.count()))
+        return table
+
+    computed_once = graph.computed_once
+    monkeypatch.setattr(graph, "computed_once", recorded)
+    chains = [["a", "x", "c", "w", "b", "v"], ["m", "z", "n"]]
+    rows = [(p, f"{c[0]}{i}") for c in chains for i in range(len(c) - 1) for p in c[i : i + 2]]
+    rows += [("solo", "s"), ("no group", None), ("other", None), (None, "s"), (None, "a0")]
+    got = graph.connected_components(spark.createDataFrame(rows, "person string, title string"), "person", "title")
+    expected = {(p, min(c), len(c)) for c in chains + [["solo"], ["no group"], ["other"]] for p in c}
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert all(types == {"a": "bigint", "b": "bigint"} for types, _ in saved)
+    sizes = [n for _, n in saved]
+    assert sizes[0] == 7 and sizes[-1] == 0 and all(b < a for a, b in zip(sizes, sizes[1:]))
+
+
 def test_rating_prediction_takes_infinite_ratings_and_tied_rows(spark):
     """Made-up titles; one key has two rows that differ in type only, given in both orders."""
     from cinetab.plans import prediction
