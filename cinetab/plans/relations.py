@@ -184,9 +184,13 @@ def likely_duplicate_people(people: DataFrame) -> DataFrame:
     without a name are left out, and an unknown birth year matches only
     another unknown one.
     """
-    entries = people.select(lower_spaced("primaryName").alias("name"), "birthYear", F.explode("knownForTitles").alias("tconst"), "nconst")
-    groups = entries.where(F.col("name") != "").groupBy("name", "birthYear", "tconst")
-    return groups.agg(F.array_sort(F.collect_set("nconst")).alias("people")).where(F.size("people") > 1)
+    named = people.select(lower_spaced("primaryName").alias("name"), "birthYear", "nconst", "knownForTitles")
+    # Dealt by name and year, each name travels once and not once per title.
+    named = named.where("name != '' AND knownForTitles IS NOT NULL").repartition("name", "birthYear")
+    entries = named.select("name", "birthYear", F.explode("knownForTitles").alias("tconst"), "nconst")
+    key = ["name", "birthYear", "tconst"]
+    repeated = entries.withColumn("entries", F.count(F.lit(1)).over(Window.partitionBy(key))).where("entries > 1")
+    return repeated.groupBy(key).agg(F.array_sort(F.collect_set("nconst")).alias("people")).where(F.size("people") > 1)
 
 
 LIKELY_DUPLICATE_PEOPLE_SQL = r"""

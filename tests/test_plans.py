@@ -146,3 +146,10 @@ def test_people_are_spread_over_tasks_by_their_number(spark, monkeypatch):
     counted = profiles.people_known_for_by_decade(people, titles)
     assert counted.where("decade = 1990 AND titles = 2").count() == 4000
     assert counted.select(F.spark_partition_id()).distinct().count() == 40
+
+
+def test_duplicate_people_travel_once_per_name(spark, sf001):
+    """People are dealt by name and year before their titles become rows, and are not dealt again."""
+    plan = executed_plan(jobs.likely_duplicate_people(spark, sf001)).split("== Initial Plan ==")[0]
+    steps = [line for line in plan.splitlines() if "Exchange" in line or "Generate" in line]
+    assert ["Generate" in line for line in steps] == [True, False], steps  # printed from the last step to the first
