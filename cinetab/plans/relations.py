@@ -8,6 +8,10 @@ tenth of all lists adds one entry per list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +19,6 @@ from cinetab.functions.text import lower_spaced
 from cinetab.operators.graph import cut_lineage
 from cinetab.operators.relational import tasks_for
 from cinetab.plans.charts import acting_roles
-from cinetab.plans.profiles import known_for_links
 from cinetab.session import computed_once
 
 MIN_SHARED_TITLES = 3
@@ -23,6 +26,7 @@ RECOMMENDATIONS = 10
 FOLLOW_PARTNERS = 0.85
 RELATIVE_ERROR = 0.001
 ROLES_PER_TASK = 250_000
+PAIRS_PER_BATCH = 500_000
 
 
 def _pairs(df: DataFrame, items: str, first: str, second: str) -> DataFrame:
@@ -136,6 +140,39 @@ def actor_network_rank(principals: DataFrame, *, relative_error: float = RELATIV
     ).unionByName(alone)
 
 
+TITLE_PAIRS = "a string, a_n long, b string, b_n long"
+
+
+def _pairs_of_rows(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Every pair of rows with the same ``p``, by which the rows are sorted."""
+    p = rows.column("p").to_numpy()
+    later = np.searchsorted(p, p, side="right") - np.arange(len(p)) - 1
+    total = np.concatenate(([0], np.cumsum(later)))
+    start = 0
+    while start < len(p):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS_PER_BATCH, side="right")) - 1)
+        first = np.repeat(np.arange(start, stop), later[start:stop])
+        second = first + 1 + np.arange(len(first)) - (total[first] - total[start])
+        a, b = rows.take(pa.array(first)), rows.take(pa.array(second))
+        columns = [a.column("tconst"), a.column("n"), b.column("tconst"), b.column("n")]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "a_n", "b", "b_n"])
+        start = stop
+
+
+def _pairs_per_person(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(p, tconst, n) sorted by person and title to TITLE_PAIRS, the smaller title first."""
+    held = []  # the last person's rows may go on in the next batch
+    for batch in batches:
+        p = batch.column("p").to_numpy()
+        last = int(np.searchsorted(p, p[-1])) if len(p) else 0
+        if last:
+            yield from _pairs_of_rows(pa.concat_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from _pairs_of_rows(pa.concat_batches(held))
+
+
 def related_titles(people: DataFrame, titles: DataFrame, *, places: int = RECOMMENDATIONS) -> DataFrame:
     """For each title, up to ``places`` titles that share the most of its people.
 
@@ -143,17 +180,24 @@ def related_titles(people: DataFrame, titles: DataFrame, *, places: int = RECOMM
     known for at least one. Each link carries its title's number of people, so
     a pair is scored without looking either title up again, and each task
     passes on at most ``places`` rows of a title.
+
+    Lists are merged once per person and travel whole; from then on people go
+    by number, which is quicker to deal and sort by than their keys.
     """
-    links = known_for_links(people)
-    sizes = links.groupBy("tconst").agg(F.count(F.lit(1)).alias("n")).join(titles.select("tconst"), "tconst", "left_semi")
-    lists = links.join(computed_once(sizes, "title-people"), "tconst").groupBy("nconst").agg(
-        F.collect_list(F.struct("tconst", "n")).alias("known")
-    )
-    shared = _pairs(lists.drop("nconst"), "known", "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("people"))
-    score = F.col("people") / (F.col("a.n") + F.col("b.n") - F.col("people"))
+    lists = people.where("knownForTitles IS NOT NULL").select("nconst", "knownForTitles").repartition("nconst")
+    lists = lists.groupBy("nconst").agg(F.array_distinct(F.flatten(F.collect_list("knownForTitles"))).alias("known"))
+    lists = computed_once(lists.select(F.monotonically_increasing_id().alias("p"), "known"), "known-for")
+    sizes = lists.select(F.explode("known").alias("tconst")).groupBy("tconst").agg(F.count(F.lit(1)).alias("n"))
+    sizes = computed_once(sizes.join(titles.select("tconst"), "tconst", "left_semi"), "title-people")
+    # Looked up by hash, the links need no sorting by title.
+    links = lists.where(F.size("known") > 1).select("p", F.explode("known").alias("tconst"))
+    links = links.join(sizes.hint("shuffle_hash"), "tconst").select("p", "tconst", "n")
+    pairs = links.repartition("p").sortWithinPartitions("p", "tconst").mapInArrow(_pairs_per_person, TITLE_PAIRS)
+    shared = pairs.groupBy("a", "a_n", "b", "b_n").agg(F.count(F.lit(1)).alias("people"))
+    score = F.col("people") / (F.col("a_n") + F.col("b_n") - F.col("people"))
     directions = F.array(
-        F.struct(F.col("a.tconst").alias("tconst"), F.col("b.tconst").alias("related_tconst")),
-        F.struct(F.col("b.tconst").alias("tconst"), F.col("a.tconst").alias("related_tconst")),
+        F.struct(F.col("a").alias("tconst"), F.col("b").alias("related_tconst")),
+        F.struct(F.col("b").alias("tconst"), F.col("a").alias("related_tconst")),
     )
     candidates = shared.select("people", score.alias("score"), F.inline(directions))
     order = Window.partitionBy("tconst").orderBy(F.desc("score"), F.desc("people"), "related_tconst")

@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from compare import assert_same_multiset, duck, duck_rows, spark_rows
 
@@ -98,6 +99,36 @@ def test_a_large_cast_is_not_saved_as_pairs(spark, monkeypatch):
     assert max(df.count() for df in saved) == 41
 
 
+def test_related_titles_save_a_person_once(spark, monkeypatch):
+    saved, save = {}, relations.computed_once
+
+    def noted(df, purpose):
+        saved[purpose] = save(df, purpose)
+        return saved[purpose]
+
+    monkeypatch.setattr(relations, "computed_once", noted)
+    rows = [("p", ["t1", "t2", "t1"]), ("p", ["t2", "t3", None]), ("q", ["t2", "t1", "gone"]), ("r", ["t3"]), ("s", None)]
+    people = spark.createDataFrame(rows, "nconst string, knownForTitles array<string>")
+    titles = spark.createDataFrame([("t1",), ("t2",), ("t2",), ("t3",)], "tconst string")
+    got = {(r.tconst, r.position, r.related_tconst, r.people, round(r.score, 9)) for r in relations.related_titles(people, titles).collect()}
+    third = round(1 / 3, 9)
+    assert got == {
+        ("t1", 1, "t2", 2, 1.0), ("t1", 2, "t3", 1, third), ("t2", 1, "t1", 2, 1.0),
+        ("t2", 2, "t3", 1, third), ("t3", 1, "t1", 1, third), ("t3", 2, "t2", 1, third),
+    }
+    assert saved["known-for"].count() == 3
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 2, 3, 7, 50])
+def test_title_pairs_across_batches(monkeypatch, rows_per_batch):
+    monkeypatch.setattr(relations, "PAIRS_PER_BATCH", 4)
+    known = {1: "a", 3: "abcdefgh", 4: "bc", 9: "acd"}
+    rows = pa.RecordBatch.from_pylist([{"p": p, "tconst": t, "n": ord(t)} for p, ts in known.items() for t in ts])
+    batches = [rows.slice(i, rows_per_batch) for i in range(0, len(rows), rows_per_batch)]
+    got = [tuple(r.values()) for b in relations._pairs_per_person(iter(batches)) for r in b.to_pylist()]
+    assert got == [(a, ord(a), b, ord(b)) for ts in known.values() for a, b in combinations(ts, 2)]
+
+
 def test_nobody_acts(spark):
     nobody = spark.createDataFrame([("t", "p", None)], "tconst string, nconst string, category string")
     assert relations.actor_network_rank(nobody).collect() == []
